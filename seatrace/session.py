@@ -25,6 +25,20 @@ DEFAULT_CONF = {
 }
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Grouped-map and map-in-pandas steps run library functions on executors.
+    Registering their module with PySpark's cloudpickle serializes those
+    functions with the task, so executors need no separate install.
+    """
+    import sys
+    from pyspark import cloudpickle
+    module = sys.modules[module_name]
+    if module_name not in cloudpickle.list_registry_pickle_by_value():
+        cloudpickle.register_pickle_by_value(module)
+
+
 def build_session(app: str = "seatrace", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the settings the jobs rely on (UTC, AQE)."""
