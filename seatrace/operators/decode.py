@@ -150,7 +150,8 @@ def accepted_fragments(lines: DataFrame) -> DataFrame:
     return keep_accepted(frags).drop("reject_reason", "stage", "sentence")
 
 
-def assemble_messages(frags: DataFrame, multi: DataFrame | None = None) -> DataFrame:
+def assemble_messages(frags: DataFrame, multi: DataFrame | None = None,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
     """Join the parts of multi-part messages; reject broken runs.
 
     Input: accepted fragments.  A fragment with ``total <= 1`` is a message by
@@ -165,8 +166,10 @@ def assemble_messages(frags: DataFrame, multi: DataFrame | None = None) -> DataF
 
     ``multi`` may supply the multi-part fragments separately (a cheaply
     pre-filtered subset of the same lines), so that only they are shuffled.
+    ``carry`` names extra columns passed through from each message's first
+    fragment.
     """
-    keep = [c for c in ("line_date", "arrived_at") if c in frags.columns]
+    keep = [c for c in ("line_date", "arrived_at") if c in frags.columns] + list(carry)
     single = (frags.filter(F.col("total") <= 1)
               .select("path", "line_no", *keep,
                       F.lit(1).alias("n_parts"), "payload", "channel", "pad_bits",
@@ -208,11 +211,9 @@ def assemble_messages(frags: DataFrame, multi: DataFrame | None = None) -> DataF
     def pick(run_value, own):
         return F.when(is_run, run_value).otherwise(F.col(own))
 
-    cols = {
-        "line_date": F.col("line_date"),
-        "arrived_at": pick(F.when(F.col("_no_arr") == 0, F.col("_arr")), "arrived_at")
-        if "arrived_at" in keep else None,
-    }
+    cols = {c: F.col(c) for c in keep}
+    if "arrived_at" in keep:
+        cols["arrived_at"] = pick(F.when(F.col("_no_arr") == 0, F.col("_arr")), "arrived_at")
     grouped = multi.select(
         "path", "line_no", *[cols[c].alias(c) for c in keep],
         F.when(is_run, F.col("_n").cast("int")).otherwise(1).alias("n_parts"),
