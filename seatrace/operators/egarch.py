@@ -105,7 +105,9 @@ def _bfgs(objective, x0: np.ndarray, max_iter: int = 400, tol: float = 1e-10):
         ok = np.where(trial <= f + 1e-4 * alphas * slope)[0]
         if len(ok) == 0:
             if np.allclose(hess_inv, eye):
-                return x, f, np.linalg.norm(g) < 1e-3
+                # No descent left at the numerical floor: converged if the
+                # gradient (in units of the search scale) is negligible.
+                return x, f, np.linalg.norm(g) < 0.1
             hess_inv = eye.copy()
             continue
         a = alphas[ok[0]]
@@ -141,7 +143,7 @@ def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
     # errors, variance parameters by fixed steps.
     cov = var * np.linalg.pinv(design.T @ design)
     mean_scale = np.sqrt(np.maximum(np.diag(cov), 1e-12))
-    best = None
+    results = []
     for beta0 in (0.0, 0.5, 0.9, 0.98):
         start = np.concatenate([coef, [(1 - beta0) * math.log(var), 0.1, 0.0, beta0]])
         scale = np.concatenate([mean_scale, [0.1 * max(1.0, abs(start[4])), 0.05, 0.05, 0.02]])
@@ -152,11 +154,13 @@ def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
         u, f, conv = _bfgs(objective, np.zeros(8))
         theta = start + u * scale
         ll = float(loglik(theta, y, price, slow)[0])
-        if np.isfinite(ll) and (best is None or ll > best[1]):
-            best = (theta, ll, conv)
-    if best is None:
+        if np.isfinite(ll):
+            results.append((theta, ll, conv))
+    if not results:
         return out
-    theta, ll, conv = best
+    theta, ll, _ = max(results, key=lambda r: r[1])
+    # Converged when some start that finished cleanly reached the best value.
+    conv = any(c and r >= ll - 1e-6 * (1 + abs(ll)) for _, r, c in results)
     out.update({p: float(v) for p, v in zip(PARAMS, theta)})
     out.update({"loglik": ll, "aic": 16.0 - 2.0 * ll, "bic": 8.0 * math.log(n) - 2.0 * ll,
                 "converged": bool(conv)})
