@@ -21,14 +21,16 @@ def read_raw_log(spark: SparkSession, root: str, pattern: str = "*/*/*/*",
     and ``value``.  Only ``\\n`` ends a line, so trailing carriage returns stay
     in ``value`` as they were received.
     """
-    root = _qualified(spark, root.rstrip("/")) + "/"
-    raw = (spark.read.option("lineSep", line_sep).text(f"{root}{pattern}")
+    qualified = _qualified(spark, root.rstrip("/"))
+    raw = (spark.read.option("lineSep", line_sep).text(f"{qualified}/{pattern}")
            .select("value",
                    F.col("_metadata.file_path").alias("_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_seq")))
     w = Window.partitionBy("_file").orderBy("_block", "_seq")
-    rel = F.substr(F.col("_file"), F.locate(root, F.col("_file")) + len(root))
+    # File metadata spells the scheme its own way; match the root's path part.
+    root_path = spark.sparkContext._jvm.java.net.URI(qualified).getPath().rstrip("/") + "/"
+    rel = F.substr(F.col("_file"), F.locate(root_path, F.col("_file")) + len(root_path))
     return (raw.withColumn("line_no", F.row_number().over(w).cast("long"))
             .select(rel.alias("path"), "line_no", "value"))
 
