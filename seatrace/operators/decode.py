@@ -57,9 +57,17 @@ def keep_accepted(df: DataFrame, reason: str = "reject_reason") -> DataFrame:
     the optimizer, so a filter that reads it stays above the projection and
     tests the already computed reason.
     """
+    return filter_once(df, F.col(reason).isNull())
+
+
+def filter_once(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.filter(condition)`` evaluated on the already projected columns.
+
+    See :func:`keep_accepted`: reading the partition id keeps the filter above
+    the projection that defines the columns ``condition`` uses.
+    """
     once = df.withColumn("_partition", F.spark_partition_id())
-    return (once.filter((F.col("_partition") >= 0) & F.col(reason).isNull())
-            .drop("_partition"))
+    return once.filter((F.col("_partition") >= 0) & condition).drop("_partition")
 
 
 def validate_sentences(lines: DataFrame) -> DataFrame:

@@ -191,32 +191,46 @@ def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("arrived_at").isNull()).alias("no_arrival"))
 
 
+def _message_reason(msg_type, payload, pad_bits):
+    """Reject reason of an assembled message: bad payload or, for the decoded
+    types (1-3 and 5), a length other than theirs."""
+    from seatrace.functions.sixbit import PAYLOAD_PATTERN
+    bit_length = 6 * F.length(payload) - pad_bits
+    wrong_length = ((msg_type.isin(1, 2, 3) & (bit_length != 168))
+                    | ((msg_type == 5) & (bit_length != 424)))
+    return (F.when(~F.coalesce(payload.rlike(PAYLOAD_PATTERN), F.lit(False)), "bad_payload")
+            .when(F.coalesce(wrong_length, F.lit(False)), "wrong_length"))
+
+
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every undecodable line with its reason: ``path, line_no, value, line_date, reason``.
 
     Line checks give their own reason; an incomplete run gives each of its
     lines ``incomplete``; a message with a bad payload, or a type 1-3 or type 5
-    message of the wrong length, gives its lines that reason.
+    message of the wrong length, gives its lines that reason.  One pass over
+    all lines settles line checks and single-line messages; only the lines of
+    multi-part messages (a small, pre-filtered share) are assembled.
     """
-    log = _log(spark, tables_dir)
-    lines = D.dated_lines(log)
-    line_level = (D.fragments(lines, keep_rejected=True)
-                  .filter(F.col("reject_reason").isNotNull())
-                  .select("path", "line_no", "value", "line_date",
-                          F.col("reject_reason").alias("reason")))
-    msgs = D.messages(log)
-    incomplete = msgs.filter(F.col("reject_reason") == "incomplete").withColumn(
-        "reason", F.lit("incomplete"))
-    heads = D.decode_headers(msgs)
-    wrong_length = (((F.col("msg_type").isin(1, 2, 3)) & (F.col("bit_length") != 168))
-                    | ((F.col("msg_type") == 5) & (F.col("bit_length") != 424)))
-    bad_msgs = heads.withColumn(
-        "reason", F.when(F.col("reject_reason") == "bad_payload", "bad_payload")
-        .when(F.coalesce(wrong_length, F.lit(False)), "wrong_length"))
-    bad_msgs = bad_msgs.filter(F.col("reason").isNotNull())
-    per_message = incomplete.select("path", "line_date", "reason", "lines").unionByName(
-        bad_msgs.select("path", "line_date", "reason", "lines"))
-    exploded = per_message.select("path", "line_date", "reason", F.inline("lines"))
+    from seatrace.functions.sixbit import char_value
+    lines = D.dated_lines(_log(spark, tables_dir))
+    frags = D.fragments(lines, keep_rejected=True)
+    single_reason = _message_reason(char_value(F.col("payload"), 0), F.col("payload"),
+                                    F.col("pad_bits"))
+    reason = F.coalesce(F.col("reject_reason"),
+                        F.when(F.col("total") <= 1, single_reason))
+    line_level = D.filter_once(
+        frags.select("path", "line_no", "value", "line_date", reason.alias("reason")),
+        F.col("reason").isNotNull())
+    multi = D.accepted_fragments(lines.filter(D.maybe_multipart(F.col("value"))))
+    multi = multi.filter(F.col("total") > 1)
+    msgs = D.assemble_messages(multi.limit(0), multi)
+    per_message = msgs.select(
+        "path", "line_date", "lines",
+        F.coalesce(F.col("reject_reason"),
+                   _message_reason(char_value(F.col("payload"), 0), F.col("payload"),
+                                   F.col("pad_bits"))).alias("reason"))
+    exploded = (D.filter_once(per_message, F.col("reason").isNotNull())
+                .select("path", "line_date", "reason", F.inline("lines")))
     return line_level.unionByName(exploded.select("path", "line_no", "value", "line_date",
                                                   "reason"))
 
