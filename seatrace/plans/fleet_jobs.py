@@ -130,9 +130,12 @@ def fleet_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     if len(names) > 10_000:
         raise ValueError("too many fleet lists to spread over dates")
     reports = raw_reports(spark, tables_dir, ["sog"]).filter(F.col("date").isNotNull())
-    dates = reports.select("date").distinct()
+    # Dates and heard vessels both come from one vessel-day aggregate, whose
+    # shuffle Spark reuses, so the log is decoded once.
+    vessel_days = reports.select("date", "mmsi").distinct()
+    dates = vessel_days.select("date").distinct()
     grid = dates.select("date", F.explode(F.array(*[F.lit(n) for n in names])).alias("list_name"))
-    heard = (reports.select("date", "mmsi").distinct()
+    heard = (vessel_days
              .join(FL.bounded_broadcast(members), "mmsi", "inner")
              .groupBy("list_name", "date").agg(F.count(F.lit(1)).alias("seen")))
     out = (grid.join(F.broadcast(sizes), "list_name", "inner")

@@ -114,11 +114,12 @@ def top_reporting_vessels(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
     The per-vessel counts are partially aggregated before the shuffle; the
     top ``k`` is a bounded take-ordered, and the share divides by the total
-    count as a scalar subquery.
+    of the counts as a scalar subquery.
     """
     reports = raw_reports(spark, tables_dir, ["sog"])
     counts = reports.groupBy("mmsi").agg(F.count(F.lit(1)).alias("reports"))
-    total = reports.agg(F.count(F.lit(1))).scalar()
+    # Summing the per-vessel counts reuses their shuffle instead of decoding again.
+    total = counts.agg(F.sum("reports")).scalar()
     top = counts.orderBy(F.desc("reports"), F.asc("mmsi")).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(F.desc("reports"), F.asc("mmsi")))
