@@ -238,9 +238,9 @@ def forecast_table(inputs: DataFrame, params: DataFrame, causal: bool = False,
         variance   = lag(exp(omega + alpha*(|e| - sqrt(2/pi)) + gamma*|e| + beta*ln v), 1)
         volatility = sqrt(variance)
 
-    As in the original study, the "lagged" term of the mean forecast is the
-    value two rows ahead, so the forecast sees the future; ``causal=True``
-    uses ``y`` one row earlier instead.  ``textbook=True`` scales the residual
+    By default the "lagged" term of the mean forecast is the value two rows
+    ahead (``y_ahead``), so the in-sample forecast sees the future;
+    ``causal=True`` uses ``y`` one row earlier instead.  ``textbook=True`` scales the residual
     by ``sqrt(v)`` and uses the signed ``gamma*e`` term.
     """
     keys = list(by or [])
@@ -250,8 +250,8 @@ def forecast_table(inputs: DataFrame, params: DataFrame, causal: bool = False,
     df = df.withColumn("_resid", F.col("y") - F.col("c") - F.col("phi") * F.lag("y").over(w)
                        - F.col("b1") * F.col("price") - F.col("b2") * F.col("slow"))
     df = df.filter(F.col("y_ahead").isNotNull())
-    driver = F.lag("y").over(w) if causal else F.col("y_ahead")
-    df = df.withColumn("_mean", F.col("c") + F.col("phi") * driver
+    previous = F.lag("y").over(w) if causal else F.col("y_ahead")
+    df = df.withColumn("_mean", F.col("c") + F.col("phi") * previous
                        + F.col("b1") * F.col("price") + F.col("b2") * F.col("slow"))
     rw = w.rowsBetween(1 - window, 0)
     df = df.withColumn("_v", F.when(F.count("y").over(rw) == window, F.var_samp("y").over(rw)))
