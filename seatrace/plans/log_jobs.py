@@ -249,6 +249,6 @@ def write_quarantine(spark: SparkSession, tables_dir: str, out_path: str) -> Dat
     computed from the written table.
     """
     rejected = rejected_lines(spark, tables_dir)
-    rejected.write.mode("overwrite").partitionBy("reason").parquet(out_path)
+    rejected.write.mode("errorifexists").partitionBy("reason").parquet(out_path)
     stored = spark.read.parquet(out_path)
     return stored.groupBy("line_date", "reason").agg(F.count(F.lit(1)).alias("lines"))

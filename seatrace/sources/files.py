@@ -1,8 +1,9 @@
 """CSV and JSON sources and sinks for series exports and id lists.
 
 Exports are written as part files by the executors (no single-file funnel
-through the driver).  Readers bind columns by name and cast them to declared
-types, so column order in a file never matters.
+through the driver) into a new folder: an export never replaces an existing
+path.  Readers bind columns by name and cast them to declared types, so
+column order in a file never matters.
 """
 
 from __future__ import annotations
@@ -14,22 +15,23 @@ from pyspark.sql.types import StructType
 
 def write_id_list(fleet: DataFrame, path: str, col: str = "mmsi") -> None:
     """Write ids as text, one per line."""
-    fleet.select(F.col(col).cast("string").alias("value")).write.mode("overwrite").text(path)
+    fleet.select(F.col(col).cast("string").alias("value")).write.mode("errorifexists").text(path)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               sort_within: list[str] | None = None) -> None:
     """Write a table as CSV part files with a header line.
 
-    With ``partition_by`` each key gets its own folder; ``sort_within`` orders
-    the rows inside every file (e.g. by date) without a global sort.
+    With ``partition_by`` each key gets its own folder, with one file per key
+    (these exports are per-series tables); ``sort_within`` orders the rows
+    inside every file (e.g. by date) without a global sort.
     """
     out = df
     if partition_by:
         out = out.repartition(*partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*((partition_by or []) + sort_within))
-    writer = out.write.mode("overwrite").option("header", True)
+    writer = out.write.mode("errorifexists").option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -37,7 +39,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write one JSON object per row (JSON Lines part files)."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("errorifexists").json(path)
 
 
 def read_series_csv(spark: SparkSession, path: str, schema: StructType,
