@@ -225,34 +225,77 @@ def residual_paths(inputs: DataFrame, params: DataFrame, y: str = "y",
     return joined.groupBy(*keys).applyInPandas(path, schema)
 
 
-def forecast_table(inputs: DataFrame, params: DataFrame, causal: bool = False,
-                   textbook: bool = False, window: int = 80,
-                   by: list[str] | None = None) -> DataFrame:
-    """In-sample mean and volatility forecasts, complete rows only.
-
-    Over the rows with a known ``y_ahead``, in date order::
-
-        forecast   = lag(c + phi*y_ahead + b1*price + b2*slow, 1)
-        v          = trailing sample variance of y over ``window`` rows
-        e          = residual / v
-        variance   = lag(exp(omega + alpha*(|e| - sqrt(2/pi)) + gamma*|e| + beta*ln v), 1)
-        volatility = sqrt(variance)
-
-    By default the "lagged" term of the mean forecast is the value two rows
-    ahead (``y_ahead``), so the in-sample forecast sees the future;
-    ``causal=True`` uses ``y`` one row earlier instead.  ``textbook=True`` scales the residual
-    by ``sqrt(v)`` and uses the signed ``gamma*e`` term.
+def model_inputs(activity: DataFrame, prices: DataFrame, activity_lead: int = 1,
+                 price_lead: int = 10, by: list[str] | None = None) -> DataFrame:
+    """The shifted, aligned and complete table for the volatility model.
+
+    ``activity`` has ``(*by, date, market, avg_speed, slow_count, fast_count)``
+    and ``prices`` ``(market, date, adjusted_price)``.  On each series' rows
+    in date order: ``y`` is the moving count ``activity_lead`` rows later,
+    ``speed_ahead`` the mean speed as far ahead, ``y_ahead`` the moving count
+    one row further, ``slow`` the idle count.  On the prices of the market
+    named on the series' latest row, ``price`` is the price ``price_lead`` rows
+    later.  Rows are the price dates that have activity values; rows with a
+    missing price, ``y``, ``speed_ahead`` or ``slow`` are left out (``y_ahead``
+    may be missing).
     """
     keys = list(by or [])
     w = Window.partitionBy(*keys).orderBy("date")
+    shifted = activity.select(
+        *keys, "date",
+        F.lead("fast_count", activity_lead).over(w).alias("y"),
+        F.lead("avg_speed", activity_lead).over(w).alias("speed_ahead"),
+        F.lead("fast_count", activity_lead + 1).over(w).alias("y_ahead"),
+        F.col("slow_count").alias("slow"))
+    market = activity.groupBy(*keys).agg(F.max_by("market", "date").alias("market"))
+    pw = Window.partitionBy("market").orderBy("date")
+    led = prices.select("market", "date",
+                        F.lead("adjusted_price", price_lead).over(pw).alias("price"))
+    out = (market.join(led, "market", "inner").join(shifted, [*keys, "date"], "inner")
+           .na.drop(subset=["price", "y", "speed_ahead", "slow"]))
+    return out.select(*keys, "date", "price", "y", "slow", "speed_ahead", "y_ahead")
+
+
+def _scoring_rows(inputs: DataFrame, params: DataFrame, keys: list[str]):
+    """Inputs with their series' parameters and fitted residual, on the rows
+    that have ``y_ahead`` (the rows the forecasts are scored on)."""
+    w = Window.partitionBy(*keys).orderBy("date")
     p = params.filter(F.col("omega").isNotNull()).select(*keys, *PARAMS)
     df = inputs.join(p, keys, "inner")
     df = df.withColumn("_resid", F.col("y") - F.col("c") - F.col("phi") * F.lag("y").over(w)
                        - F.col("b1") * F.col("price") - F.col("b2") * F.col("slow"))
-    df = df.filter(F.col("y_ahead").isNotNull())
+    return df.filter(F.col("y_ahead").isNotNull()), w
+
+
+def forecast_mean(inputs: DataFrame, params: DataFrame, causal: bool = False,
+                  by: list[str] | None = None) -> DataFrame:
+    """In-sample mean forecast, moved one row later: ``(*by, date, forecast)``.
+
+    ``forecast = lag(c + phi*y_ahead + b1*price + b2*slow, 1)``.  By default
+    the "lagged" term is the value two rows ahead (``y_ahead``), so the
+    in-sample forecast sees the future; ``causal=True`` uses ``y`` one row
+    earlier instead.
+    """
+    keys = list(by or [])
+    df, w = _scoring_rows(inputs, params, keys)
     previous = F.lag("y").over(w) if causal else F.col("y_ahead")
     df = df.withColumn("_mean", F.col("c") + F.col("phi") * previous
                        + F.col("b1") * F.col("price") + F.col("b2") * F.col("slow"))
+    return df.select(*keys, "date", F.lag("_mean").over(w).alias("forecast"))
+
+
+def forecast_variance(inputs: DataFrame, params: DataFrame, textbook: bool = False,
+                      window: int = 80, by: list[str] | None = None) -> DataFrame:
+    """In-sample variance forecast, moved one row later: ``(*by, date, variance)``.
+
+    With ``v`` the trailing sample variance of ``y`` over ``window`` rows and
+    ``e = residual / v``: ``variance = lag(exp(omega + alpha*(|e| - sqrt(2/pi))
+    + gamma*|e| + beta*ln v), 1)``.  ``textbook=True`` scales the residual by
+    ``sqrt(v)`` and uses the signed ``gamma*e`` term.  A flat stretch
+    (``v = 0``) gives null rather than an error.
+    """
+    keys = list(by or [])
+    df, w = _scoring_rows(inputs, params, keys)
     rw = w.rowsBetween(1 - window, 0)
     df = df.withColumn("_v", F.when(F.count("y").over(rw) == window, F.var_samp("y").over(rw)))
     if textbook:
@@ -264,6 +307,21 @@ def forecast_table(inputs: DataFrame, params: DataFrame, causal: bool = False,
     log_v = F.when(F.col("_v") > 0, F.log("_v"))
     df = df.withColumn("_var", F.exp(F.col("omega") + F.col("alpha") * (F.abs(e) - SQRT_2_OVER_PI)
                                      + asym + F.col("beta") * log_v))
-    out = df.select(*keys, "date", F.lag("_mean").over(w).alias("forecast"),
-                    F.sqrt(F.lag("_var").over(w)).alias("volatility"))
+    return df.select(*keys, "date", F.lag("_var").over(w).alias("variance"))
+
+
+def forecast_table(mean: DataFrame, variance: DataFrame,
+                   by: list[str] | None = None) -> DataFrame:
+    """Final ``(*by, date, forecast, volatility)`` table, complete rows only."""
+    keys = list(by or [])
+    out = mean.join(variance, [*keys, "date"], "inner")
+    out = out.select(*keys, "date", "forecast", F.sqrt("variance").alias("volatility"))
     return out.na.drop(subset=["forecast", "volatility"])
+
+
+def score_forecasts(inputs: DataFrame, params: DataFrame, causal: bool = False,
+                    textbook: bool = False, window: int = 80,
+                    by: list[str] | None = None) -> DataFrame:
+    """Mean and volatility forecasts of fitted series in one table."""
+    return forecast_table(forecast_mean(inputs, params, causal, by),
+                          forecast_variance(inputs, params, textbook, window, by), by)

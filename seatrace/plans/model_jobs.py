@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from seatrace.operators import egarch as E
 from seatrace.plans.series_jobs import activity_series_clean, price_series_clean
@@ -12,30 +11,10 @@ from seatrace.sources.files import write_csv
 
 def egarch_model_inputs(spark: SparkSession, tables_dir: str, activity_lead: int = 1,
                         price_lead: int = 10) -> DataFrame:
-    """Each fleet's shifted, aligned and complete table for the volatility model.
-
-    On the fleet's activity rows in date order: ``y`` is the moving count one
-    row later, ``speed_ahead`` the mean speed one row later, ``y_ahead`` the
-    moving count two rows later, ``slow`` the idle count.  On the prices of
-    the market named on the fleet's latest row, ``price`` is the price ten
-    rows later.  Rows are the price dates that have activity values.
-    """
-    act = activity_series_clean(spark, tables_dir)
-    w = Window.partitionBy("fleet").orderBy("date")
-    shifted = act.select(
-        "fleet", "date",
-        F.lead("fast_count", activity_lead).over(w).alias("y"),
-        F.lead("avg_speed", activity_lead).over(w).alias("speed_ahead"),
-        F.lead("fast_count", activity_lead + 1).over(w).alias("y_ahead"),
-        F.col("slow_count").alias("slow"))
-    market = act.groupBy("fleet").agg(F.max_by("market", "date").alias("market"))
-    px = price_series_clean(spark, tables_dir)
-    pw = Window.partitionBy("market").orderBy("date")
-    prices = px.select("market", "date", F.lead("adjusted_price", price_lead).over(pw)
-                       .alias("price"))
-    out = (market.join(prices, "market", "inner").join(shifted, ["fleet", "date"], "inner")
-           .na.drop(subset=["price", "y", "speed_ahead", "slow"]))
-    return out.select("fleet", "date", "price", "y", "slow", "speed_ahead", "y_ahead")
+    """Each fleet's shifted, aligned and complete table for the volatility model."""
+    return E.model_inputs(activity_series_clean(spark, tables_dir),
+                          price_series_clean(spark, tables_dir), activity_lead, price_lead,
+                          by=["fleet"])
 
 
 def egarch_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +41,7 @@ def egarch_forecast_job(spark: SparkSession, tables_dir: str, causal: bool = Fal
                         textbook: bool = False) -> DataFrame:
     """The whole forecast script per fleet: inputs, fit, in-sample forecasts."""
     inputs, params = _fitted(spark, tables_dir)
-    return E.forecast_table(inputs, params, causal=causal, textbook=textbook, by=["fleet"])
+    return E.score_forecasts(inputs, params, causal=causal, textbook=textbook, by=["fleet"])
 
 
 def run_egarch_forecast(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:

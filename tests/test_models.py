@@ -135,7 +135,7 @@ def test_forecast_with_fixed_parameters(spark):
     theta = dict(zip(E.PARAMS, (10.0, 0.5, 1.0, 0.2, 0.3, 0.1, -0.05, 0.8)))
     params = spark.createDataFrame([("F", *theta.values())],
                                    "fleet string, " + ", ".join(f"{p} double" for p in E.PARAMS))
-    got = spark_rows(E.forecast_table(inputs, params, by=["fleet"]))
+    got = spark_rows(E.score_forecasts(inputs, params, by=["fleet"]))
     pdf = pd.DataFrame(rows, columns=["fleet", "date", "price", "y", "slow", "y_ahead"])
     t = theta
     pdf["resid"] = pdf.y - t["c"] - t["phi"] * pdf.y.shift(1) - t["b1"] * pdf.price - t["b2"] * pdf.slow
