@@ -70,109 +70,64 @@ def loglik(theta: np.ndarray, y, price, slow, clip: float | None = None) -> np.n
     return ll
 
 
-def _bfgs_many(objective, starts: np.ndarray, max_iter: int = 500, tol: float = 1e-10):
-    """Minimise ``objective`` from several starting points at once.
+def _bfgs(objective, x0: np.ndarray, max_iter: int = 400, tol: float = 1e-10):
+    """Minimise ``objective`` (batched: rows of points -> values) from ``x0``.
 
-    ``objective`` maps a batch of points (rows) to values.  Every start runs
-    its own BFGS (central-difference gradients, backtracking line search),
-    but all starts share each batch evaluation, so many starts cost about as
-    much as one.  Returns ``(points, values, converged)`` per start.
+    Central-difference gradients and a backtracking line search are each
+    evaluated as one batch of points.  Returns ``(x, f, converged)``.
     """
-    k, dim = starts.shape
+    dim = len(x0)
     step = 1e-5
     eye = np.eye(dim)
-    alphas = 0.5 ** np.arange(0, 40)
 
-    def value_grad(xs):
-        pts = np.concatenate([xs[:, None, :], xs[:, None, :] + step * eye,
-                              xs[:, None, :] - step * eye], axis=1).reshape(-1, dim)
-        vals = objective(pts).reshape(k, 2 * dim + 1)
-        return vals[:, 0], (vals[:, 1:dim + 1] - vals[:, dim + 1:]) / (2 * step)
+    def value_grad(x):
+        pts = np.vstack([x, x + step * eye, x - step * eye])
+        vals = objective(pts)
+        grad = (vals[1:dim + 1] - vals[dim + 1:]) / (2 * step)
+        return vals[0], grad
 
-    x = starts.copy()
+    x = x0.copy()
     f, g = value_grad(x)
-    h = np.repeat(eye[None], k, axis=0)
-    active = np.isfinite(f) & np.isfinite(g).all(axis=1)
-    converged = np.zeros(k, bool)
-    calm = np.zeros(k, int)
+    if not np.isfinite(f):
+        return x, f, False
+    hess_inv = eye.copy()
+    alphas = 0.5 ** np.arange(0, 20)
+    calm = 0
     for _ in range(max_iter):
-        if not active.any():
-            break
-        d = -np.einsum("kij,kj->ki", h, g)
-        slope = np.einsum("ki,ki->k", g, d)
-        uphill = slope >= 0
-        h[uphill] = eye
-        d[uphill] = -g[uphill]
-        slope[uphill] = -np.einsum("ki,ki->k", g[uphill], g[uphill])
-        trial = objective((x[:, None, :] + alphas[None, :, None] * d[:, None, :])
-                          .reshape(-1, dim)).reshape(k, len(alphas))
-        ok = trial <= f[:, None] + 1e-4 * alphas[None, :] * slope[:, None]
-        found = ok.any(axis=1) & active
-        stalled = active & ~found
-        # A start with no descent left: converged if its gradient (in units of
-        # the search scale) is negligible, otherwise retry from steepest descent.
-        reset = stalled & ~np.all(np.isclose(h, eye), axis=(1, 2))
-        h[reset] = eye
-        done = stalled & ~reset
-        converged[done] = np.linalg.norm(g[done], axis=1) < 0.1
-        active &= ~done
-        if not found.any():
+        if not np.isfinite(g).all():
+            return x, f, False
+        direction = -hess_inv @ g
+        slope = g @ direction
+        if slope >= 0:
+            hess_inv = eye.copy()
+            direction, slope = -g, -(g @ g)
+        trial = objective(x + alphas[:, None] * direction)
+        ok = np.where(trial <= f + 1e-4 * alphas * slope)[0]
+        if len(ok) == 0:
+            if np.allclose(hess_inv, eye):
+                # No descent left at the numerical floor: converged if the
+                # gradient (in units of the search scale) is negligible.
+                return x, f, np.linalg.norm(g) < 0.1
+            hess_inv = eye.copy()
             continue
-        a = np.where(found, alphas[np.argmax(ok, axis=1)], 0.0)
-        x_new = x + a[:, None] * d
+        a = alphas[ok[0]]
+        x_new = x + a * direction
         f_new, g_new = value_grad(x_new)
-        good = found & np.isfinite(f_new) & np.isfinite(g_new).all(axis=1)
-        s_vec, y_vec = x_new - x, g_new - g
-        sy = np.einsum("ki,ki->k", s_vec, y_vec)
-        for i in np.where(good & (sy > 1e-12))[0]:
-            rho = 1.0 / sy[i]
-            v = eye - rho * np.outer(s_vec[i], y_vec[i])
-            h[i] = v @ h[i] @ v.T + rho * np.outer(s_vec[i], s_vec[i])
-        small = np.abs(f - f_new) <= tol * (1 + np.abs(f))
-        calm = np.where(good & small, calm + 1, np.where(good, 0, calm))
-        x[good], f[good], g[good] = x_new[good], f_new[good], g_new[good]
-        finished = good & ((calm >= 3) | (np.linalg.norm(g, axis=1) < 1e-8))
-        converged[finished] = True
-        active &= ~finished
-    return x, f, converged
-
-
-def _compass(objective, x: np.ndarray, f: float, max_iter: int = 300):
-    """Derivative-free polish: move to the best of ``x +- delta * e_i`` over a
-    ladder of step sizes, evaluated as one batch, until nothing improves.
-
-    It gets past kinks of the likelihood (from ``|z|``) where finite-difference
-    gradients stop a quasi-Newton search.
-    """
-    dim = len(x)
-    deltas = 3.0 ** -np.arange(0, 12)
-    moves = np.concatenate([np.eye(dim), -np.eye(dim)])
-    steps = (deltas[:, None, None] * moves[None]).reshape(-1, dim)
-    for _ in range(max_iter):
-        vals = objective(x + steps)
-        best = int(np.argmin(vals))
-        if not vals[best] < f - 1e-10 * (1 + abs(f)):
-            break
-        x, f = x + steps[best], float(vals[best])
-    return x, f
-
-
-# Starting points of the variance equation, as (alpha, gamma, beta); omega is
-# set so that the start's unconditional log variance matches the data.
-VARIANCE_STARTS = [
-    (0.1, 0.0, 0.0), (0.1, 0.0, 0.5), (0.1, 0.0, 0.9), (0.1, 0.0, 0.98),
-    (0.3, 0.0, 0.5), (0.3, 0.1, 0.9), (0.3, -0.1, 0.9), (0.05, 0.0, 0.99),
-    (0.5, 0.0, 0.0), (0.2, 0.2, 0.7), (0.2, -0.2, 0.7), (0.0, 0.0, -0.5),
-]
+        s, yv = x_new - x, g_new - g
+        sy = s @ yv
+        if sy > 1e-12:
+            rho = 1.0 / sy
+            v = eye - rho * np.outer(s, yv)
+            hess_inv = v @ hess_inv @ v.T + rho * np.outer(s, s)
+        calm = calm + 1 if abs(f - f_new) <= tol * (1 + abs(f)) else 0
+        x, f, g = x_new, f_new, g_new
+        if calm >= 3 or np.linalg.norm(g) < 1e-8:
+            return x, f, True
+    return x, f, False
 
 
 def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
-    """Maximum-likelihood fit of one series; see the module docstring.
-
-    All starting points are optimised together (one batch per step), then
-    the best optimum is reported; it counts as converged when a start that
-    finished cleanly reached it.
-    """
+    """Maximum-likelihood fit of one series; see the module docstring."""
     n = len(y) - 1
     out = {"n": n, "converged": False, **{p: None for p in PARAMS},
            "loglik": None, "aic": None, "bic": None}
@@ -184,45 +139,31 @@ def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
     var = float(np.mean(resid ** 2))
     if not var > 0:
         return out
-    # Search in scaled units: mean parameters by their least-squares standard
+    # Scale the search: mean parameters by their least-squares standard
     # errors, variance parameters by fixed steps.
     cov = var * np.linalg.pinv(design.T @ design)
-    se = np.sqrt(np.maximum(np.diag(cov), 1e-12))
-    scale = np.concatenate([np.maximum(se, 0.05 * np.abs(coef)),
-                            [0.1 * max(1.0, abs(math.log(var))), 0.05, 0.05, 0.02]])
-    starts = np.array([np.concatenate([coef, [(1 - b) * math.log(var), a, g, b]])
-                       for a, g, b in VARIANCE_STARTS])
-    origin = starts[0]
-
-    def objective(u):
-        return -loglik(origin + u * scale, y, price, slow, clip=50.0)
-
-    u, f, conv = _bfgs_many(objective, (starts - origin) / scale)
-    # Second round: keep the best mean equation, restart the variance
-    # equation from seeded random points (the surface has several optima).
-    rng = np.random.default_rng(len(y))
-    lead = origin + u[int(np.argmin(np.where(np.isfinite(f), f, np.inf)))] * scale
-    again = np.repeat(lead[None], 16, axis=0)
-    again[:, 4] = rng.normal(lead[4], 1.0, 16)
-    again[:, 5] = rng.uniform(0.0, 0.4, 16)
-    again[:, 6] = rng.normal(0.0, 0.2, 16)
-    again[:, 7] = rng.uniform(-0.5, 0.99, 16)
-    u2, f2, conv2 = _bfgs_many(objective, (again - origin) / scale)
-    u, f, conv = np.vstack([u, u2]), np.concatenate([f, f2]), np.concatenate([conv, conv2])
-    # Polish the best few optima without derivatives, then refine once more.
-    order = np.argsort(np.where(np.isfinite(f), f, np.inf))[:3]
-    polished = np.array([_compass(objective, u[i], float(f[i]))[0] for i in order])
-    u3, _, conv3 = _bfgs_many(objective, polished)
-    u, conv = np.vstack([u, u3]), np.concatenate([conv, conv3])
-    thetas = origin + u * scale
-    lls = loglik(thetas, y, price, slow)
-    if not np.isfinite(lls).any():
+    mean_scale = np.sqrt(np.maximum(np.diag(cov), 1e-12))
+    results = []
+    for beta0 in (0.0, 0.5, 0.9, 0.98):
+        start = np.concatenate([coef, [(1 - beta0) * math.log(var), 0.1, 0.0, beta0]])
+        scale = np.concatenate([mean_scale, [0.1 * max(1.0, abs(start[4])), 0.05, 0.05, 0.02]])
+
+        def objective(u, start=start, scale=scale):
+            return -loglik(start + u * scale, y, price, slow, clip=50.0)
+
+        u, f, conv = _bfgs(objective, np.zeros(8))
+        theta = start + u * scale
+        ll = float(loglik(theta, y, price, slow)[0])
+        if np.isfinite(ll):
+            results.append((theta, ll, conv))
+    if not results:
         return out
-    best = int(np.nanargmax(np.where(np.isfinite(lls), lls, -np.inf)))
-    theta, ll = thetas[best], float(lls[best])
+    theta, ll, _ = max(results, key=lambda r: r[1])
+    # Converged when some start that finished cleanly reached the best value.
+    conv = any(c and r >= ll - 1e-6 * (1 + abs(ll)) for _, r, c in results)
     out.update({p: float(v) for p, v in zip(PARAMS, theta)})
     out.update({"loglik": ll, "aic": 16.0 - 2.0 * ll, "bic": 8.0 * math.log(n) - 2.0 * ll,
-                "converged": bool(np.any(conv & (lls >= ll - 1e-6 * (1 + abs(ll)))))})
+                "converged": bool(conv)})
     return out
 
 
