@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatrace.operators import egarch as E
 from seatrace.plans.series_jobs import activity_series_clean, price_series_clean
+from seatrace.session import stored
 from seatrace.sources.files import write_csv
 
 
@@ -27,7 +28,7 @@ def _fitted(spark: SparkSession, tables_dir: str):
     inputs = egarch_model_inputs(spark, tables_dir)
     # The fit is the expensive step; checkpoint its small result so the
     # scoring that joins it back does not refit.
-    params = E.fit_arx_egarch(inputs, by=["fleet"]).checkpoint(eager=True)
+    params = stored(E.fit_arx_egarch(inputs, by=["fleet"]))
     return inputs, params
 
 

@@ -9,11 +9,10 @@ folder is created for the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -58,25 +58,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     on a cluster an unset value is an error.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getCheckpointDir()
     if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
         return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "that all executors can reach")
-    root = tempfile.mkdtemp(prefix="seatrace-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "that all executors can reach")
+        root = tempfile.mkdtemp(prefix="seatrace-ckpt-")
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows in the shared checkpoint folder.
+
+    Later uses read the stored rows, which survive lost executors.  Spark
+    deletes them once nothing refers to them any more if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root."""
-    root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, uniquely named path under the checkpoint root; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

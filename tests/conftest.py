@@ -25,8 +25,6 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g"}
     session = build_session("seatrace-tests", "local[4]", conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="seatrace-test-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
