@@ -30,6 +30,8 @@ MAX_REPEATS = 3
 STEP_BITS = 10
 #: Refinement steps; together they resolve STEP_BITS * STEPS bits of the hash.
 STEPS = 4
+#: Most sources whose plan is broadcast.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -37,13 +39,17 @@ def word_count(text: str = "text") -> F.Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _place() -> F.Column:
+    """Where a document lies in the range of hashes."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - STEP_BITS * STEPS)
+
+
 def sized(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source``, ``size`` and the hash that decides, computed once and stored.
 
     The rows go to the checkpoint folder, so the texts are read a single time.
     """
-    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - STEP_BITS * STEPS)
-    return stored(docs.select("doc_id", "source", word_count().alias("size"), place.alias("place")))
+    return stored(docs.select("doc_id", "source", word_count().alias("size"), _place().alias("place")))
 
 
 def targets(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -108,26 +114,39 @@ def thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     return state.select("source", F.col("low").alias("threshold"))
 
 
-def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """One row per document: its ``size``, its source's ``source_size`` and ``target``, and ``repeats``."""
-    rows = sized(docs)
+def source_plan(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """Per source: size, target, how often all its documents are taken, and the threshold for once more."""
     goal = stored(targets(rows, weights, max_repeats))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
     goal = goal.withColumn("whole", whole.cast("long"))
     cut = thresholds(rows, goal.select("source", (F.col("target") - F.col("whole") * F.col("source_size"))
                                        .alias("budget")))
-    per_source = (goal.join(cut.withColumnRenamed("source", "_cut"),
-                            F.col("source").eqNullSafe(F.col("_cut"))).drop("_cut")
-                  .withColumnRenamed("source", "_source"))
-    more = (F.col("place") < F.col("threshold")).cast("long")
-    return (rows.join(per_source, F.col("source").eqNullSafe(F.col("_source")))
-            .select("doc_id", "source", "size", "source_size", "target",
-                    F.least(F.col("whole") + more, F.lit(max_repeats)).alias("repeats")))
+    return stored(goal.join(cut.withColumnRenamed("source", "_cut"), F.col("source").eqNullSafe(F.col("_cut")))
+                  .select(F.struct("source", "source_size", "target", "whole", "threshold").alias("_plan")))
+
+
+def _repeats(max_repeats: int) -> F.Column:
+    more = (_place() < F.col("_plan.threshold")).cast("long")
+    return F.least(F.col("_plan.whole") + more, F.lit(max_repeats))
+
+
+def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """One row per document: its ``size``, its source's ``source_size`` and ``target``, and ``repeats``."""
+    rows = sized(docs)
+    return (rows.join(source_plan(rows, weights, max_repeats), F.col("source").eqNullSafe(F.col("_plan.source")))
+            .select("doc_id", "source", "size", "_plan.source_size", "_plan.target",
+                    _repeats(max_repeats).alias("repeats")))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, columns unchanged."""
-    plan = plan_mix(docs, weights, max_repeats).select(F.col("doc_id").alias("_id"), "repeats")
-    copies = F.explode(F.expr("sequence(1, int(repeats))"))
-    return (docs.join(plan.filter("repeats > 0"), F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", copies).select(*docs.columns))
+    """The mixed corpus: every document as often as the mix takes it, columns unchanged.
+
+    Documents need only their source's row of the plan.  Up to ``BROADCAST_SOURCES``
+    of them are sent to every task, so texts stay where they are; more are joined.
+    """
+    plan = source_plan(sized(docs), weights, max_repeats)
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
+    copies = F.explode(F.sequence(F.lit(1), _repeats(max_repeats).cast("int")))
+    return (docs.join(plan, F.col("source").eqNullSafe(F.col("_plan.source"))).filter(_repeats(max_repeats) > 0)
+            .select(*docs.columns, copies.alias("_copy")).drop("_copy"))

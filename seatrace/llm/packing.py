@@ -229,14 +229,17 @@ def _at_powers_of_two(pieces: list[tuple[int, int, int, int, int]], total: int)
 SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str, max_tokens: int = MAX_TOKENS,
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens: int = MAX_TOKENS,
                    max_segments: int = MAX_SEGMENTS, max_loss: int = MAX_LOSS_TOKENS,
                    with_ids: bool = False) -> DataFrame:
     """One row per piece: where it lies in its document and in its sequence.
 
     ``with_ids`` adds the token ids themselves as ``ids``; otherwise a checksum
-    of them (CRC-32 over little-endian 32-bit ids) stands for the piece.
+    of them (CRC-32 over little-endian 32-bit ids) stands for the piece.  The
+    tokenizer's folder defaults to the ``TOKENIZER_DIR`` environment variable.
     """
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_dir)
         sequences = TaskContext.get().partitionId() << 32

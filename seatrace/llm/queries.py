@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatrace.llm import html_text, jaccard_join, mixing, packing, quality, repeats, toxicity, url_trust
+from seatrace.llm import hamming_search, html_text, jaccard_join, language_model, mixing, packing, quality, repeats, toxicity, url_trust
 from seatrace.sources.tables import read_table
 
 #: Host rules of the page filter: host and path prefix, and what they decide.
@@ -36,7 +34,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as training sequences of at most 2048 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"))
 
 
 def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +66,18 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that occur more than once in the corpus."""
     return repeats.repeat_report(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, by a model that never saw the seventh held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    trie, counts = language_model.train_model(docs.filter(fold(7) != 2))
+    return (language_model.score_texts(docs, trie, counts)
+            .select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                    F.lit(trie.total).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every fiftieth one, by the distance of their sign codes."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return hamming_search.nearest_codes(vectors, vectors.filter("vec_id % 50 = 0"))

@@ -193,11 +193,11 @@ def _segments(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in batches:
-            batch = batch.filter(batch.column(2).is_valid())
+            batch = batch.filter(batch.column(batch.num_columns - 2).is_valid())
             for piece in tb.steps(batch, "text"):
                 data, offsets = tb.as_bytes(piece.column(1))
-                shared = np.unique(piece.column(2).flatten().to_numpy(zero_copy_only=False)).astype(np.int64).view(np.uint64)
-                common = np.unique(piece.column(3).flatten().to_numpy(zero_copy_only=False)).astype(np.int64).view(np.uint64)
+                shared, common = (np.unique(piece.column(piece.num_columns - back).flatten().to_numpy(
+                    zero_copy_only=False)).astype(np.int64).view(np.uint64) for back in (2, 1))
                 first, last, place, anchor = anchored_runs(data, offsets)
                 keep = np.isin(anchor, shared)
                 first, last, place, anchor = first[keep], last[keep], place[keep], anchor[keep]
@@ -302,17 +302,21 @@ def _portions(table: pa.Table) -> Iterator[pa.Table]:
         begin = end
 
 
-def with_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and ``spans``: repeated byte ranges of each text, which may overlap (null: none)."""
-    texts = docs.select("doc_id", "text")
-    shared = stored(with_group_heads(_anchors(texts)).select("gram", "id"))
+def with_repeats(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``doc_id, text`` and ``spans``: repeated byte ranges of each text, which may overlap (null: none).
+
+    ``keep`` names columns to carry along, as fields of a struct ``rest``.  Both joins
+    below read the same rows of the same exchange, so the texts are shuffled once.
+    """
+    texts = docs.select("doc_id", "text", *([F.struct(*keep).alias("rest")] if keep else []))
+    shared = stored(with_group_heads(_anchors(docs.select("doc_id", "text"))).select("gram", "id"))
     common = shared.groupBy("gram").count().filter(F.col("count") > COMMON).select("gram", F.col("gram").alias("common"))
     per_text = (shared.distinct().join(common, "gram", "left").groupBy(F.col("id").alias("_id"))
                 .agg(F.collect_list("gram").alias("shared"), F.collect_list("common").alias("common")))
-    wanted = texts.join(per_text, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "shared", "common")
+    wanted = texts.join(per_text, F.col("doc_id") == F.col("_id"), "left").drop("_id")
     spans = (_index_groups(_segments(wanted)).groupBy(F.col("id").alias("_id"))
              .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
-    return texts.join(spans, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
+    return texts.join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
 
 
 def merged(spans) -> np.ndarray:
@@ -351,11 +355,16 @@ def repeat_report(docs: DataFrame) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``text`` that is left without repeats; a cut character is kept whole."""
+    """``docs`` with repeats cut out of ``text``; other columns stay, and so do all rows.
+
+    A character of which only a part is in a repeat is kept whole.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for text, spans in zip(batch.column(1).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
                 if spans:
                     raw = text.encode()
                     tail = np.append((np.frombuffer(raw, np.uint8) & 0xC0) == 0x80, False)
@@ -367,6 +376,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                             row[1] -= 1
                     text = without(raw, spans).decode()
                 texts.append(text)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc_id", "text"])
+            columns = [batch.column(0), pa.array(texts, pa.string()), *batch.columns[2:-1]]
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
 
-    return with_repeats(docs).mapInArrow(run, "doc_id long, text string")
+    rows = with_repeats(docs, others)
+    cut = rows.mapInArrow(run, rows.drop("spans").schema)
+    return cut.select(*[F.col(f"rest.`{c}`").alias(c) if c in others else c for c in docs.columns])
