@@ -87,7 +87,7 @@ class RunLengthIndex:
     ``symbols`` and ``lengths`` give the transform itself.  ``heads`` are the text
     positions at run starts, with the length of their match with the suffix before
     them; ``tails`` are those at run ends, with the match with the suffix after.
-    Both are sorted by text position.
+    Both are sorted by text position.  Matches far shorter than ``LENGTH`` count as 0.
     """
 
     size: int
@@ -112,17 +112,30 @@ class RunLengthIndex:
         key = np.zeros(n, np.uint64)
         for k in range(pad):
             key[:n - k] |= text[k:] << np.uint64(9 * (pad - 1 - k))
+        # A rank is the place of the first suffix with the same beginning.  Each round
+        # doubles the length that is compared, and sorts only suffixes that still tie.
+        rank, open_places = np.empty(n, np.int64), at
         levels, step = [], pad
+        group = np.zeros(n, np.int64)
         while True:
             order = np.argsort(key)
-            ranked = np.zeros(n, np.int64)
-            np.cumsum(key[order][1:] != key[order][:-1], out=ranked[1:])
-            rank = np.empty(n, np.int64)
-            rank[order] = ranked
+            places, ordered = open_places[order], key[order]
+            first = np.append(True, ordered[1:] != ordered[:-1])
+            within = np.arange(len(order))
+            opening = np.maximum.accumulate(np.where(first, within, 0))
+            begins = np.append(True, group[order][1:] != group[order][:-1])
+            base = np.maximum.accumulate(np.where(begins, within, 0))
+            rank[places] = group[order] + opening - base
             levels.append((step, rank.astype(np.int32)))
-            if step > lengths.max():
+            ties = ~first
+            ties[:-1] |= ~first[1:]
+            open_places = places[ties]
+            open_places = open_places[open_places < close[open_places]]
+            if step > lengths.max() or not len(open_places):
                 break
-            key = (rank.astype(np.uint64) << np.uint64(32)) | rank[np.minimum(at + step, close)].astype(np.uint64)
+            group = rank[open_places]
+            after = rank[np.minimum(open_places + step, close[open_places])]
+            key = (group.astype(np.uint64) << np.uint64(32)) | after.astype(np.uint64)
             step *= 2
         # Equal suffixes keep the order of their segments; closing symbols come first and are left out.
         order = np.argsort((rank.astype(np.uint64) << np.uint64(32)) | at.astype(np.uint64))
@@ -145,7 +158,10 @@ class RunLengthIndex:
 
         def sampled(rows: np.ndarray, neighbour: int) -> tuple[np.ndarray, np.ndarray]:
             other = rows + neighbour
-            real = (other >= 0) & (other < len(order))
+            real = np.flatnonzero((other >= 0) & (other < len(order)))
+            # Most neighbours differ early; only those alike for long are compared to the end.
+            _, ranks = max((level for level in levels if level[0] <= LENGTH), key=lambda level: level[0])
+            real = real[ranks[order[rows[real]]] == ranks[order[other[real]]]]
             value = np.zeros(len(rows), np.int64)
             value[real] = match(order[rows[real]], order[other[real]])
             by_place = np.argsort(order[rows])
