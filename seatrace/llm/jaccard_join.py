@@ -39,6 +39,8 @@ WORDS = 5
 THRESHOLD = (3, 4)
 #: Slots of the hashed frequency table, as a power of two, and slices that are summed apart.
 TABLE_BITS, SLICES = 20, 64
+#: Bits of the bitmap that drops texts before a join, as a power of two.
+FILTER_BITS = 24
 
 
 def gram_hashes(column, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -193,8 +195,9 @@ def overlap_bound(x: np.ndarray, y: np.ndarray, depth: int = 3) -> int:
             + overlap_bound(x[middle + 1:], y[at + same:], depth - 1))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFrame:
-    """The pairs ``a, b`` whose whole texts reach the threshold."""
+def verified(pairs: DataFrame, docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """The pairs ``a, b`` whose whole texts in ``docs`` reach the threshold."""
+    texts = only_ids(docs, stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other"))
 
@@ -219,6 +222,30 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int = WORDS) -> DataFram
             .mapInArrow(run, "a long, b long"))
 
 
+def only_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``doc_id`` is in ``ids``, without shuffling most of the others.
+
+    A bitmap of hashed ids, of fixed size whatever their number, first drops rows at
+    the scan.  It keeps some rows by chance; the join drops those.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)) + 1
+    parts = (ids.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part"))
+             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect())
+    found = {part: bytes(bits) for part, bits in parts}
+    # Bucket p holds the slots from 32768 * (p - 1) + 1 to 32768 * p.
+    size = len(next(iter(found.values()), bytes(4096)))
+    table = b"".join(found.get(p, bytes(size)) for p in range((1 << FILTER_BITS) // (8 * size) + 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(table, np.uint8)
+        for batch in batches:
+            at = batch.column(2).to_numpy() - 1 + 8 * size
+            yield batch.filter(pa.array((bits[at >> 3] >> (at & 7)) & 1 == 1)).select(["doc_id", "text"])
+
+    near = texts.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, text string")
+    return near.join(ids, "doc_id", "left_semi")
+
+
 def link_components(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
@@ -230,10 +257,12 @@ def link_components(docs: DataFrame, words: int = WORDS) -> DataFrame:
     equal = sets.filter("size > 0 and id != h_id").select(F.col("id").alias("a"), F.col("h_id").alias("b"))
     shared = rows.filter("position >= 0")
 
-    candidates = stored(texts.join(shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
-    pairs = (shared.filter("id != h_id").filter(can_link("size", "position", "h_size", "h_position"))
-             .select(F.col("id").alias("a"), F.col("h_id").alias("b")).distinct())
-    links = stored(verified(pairs, candidates, words).unionByName(equal))
+    # Each document is first compared with the one that heads most of its groups.
+    pairs = stored(shared.filter("id != h_id").filter(can_link("size", "position", "h_size", "h_position"))
+                   .groupBy(F.col("id").alias("a"), F.col("h_id").alias("b")).agg(F.count("*").alias("n"))
+                   .groupBy("a").agg(F.max(F.struct("n", -F.col("b"))).alias("most"))
+                   .select("a", (-F.col("most.col2")).alias("b")))
+    links = stored(verified(pairs, texts, words).unionByName(equal))
     found = connected_components(links)
 
     # What may still link: members of one group that lie in different components.
@@ -246,7 +275,7 @@ def link_components(docs: DataFrame, words: int = WORDS) -> DataFrame:
             .filter(can_link("size", "position", "o_size", "o_position"))
             .select(F.col("id").alias("a"), F.col("o_id").alias("b")).distinct()
             .join(pairs.select(F.col("a").alias("b"), F.col("b").alias("a")).unionByName(pairs), ["a", "b"], "left_anti"))
-    late = stored(verified(more, candidates, words))
+    late = stored(verified(stored(more), texts, words))
     if not late.isEmpty():
         found = connected_components(links.unionByName(late))
     return (sets.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"))
