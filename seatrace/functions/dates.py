@@ -28,6 +28,7 @@ def path_date(path: Column) -> Column:
     common case (the first run is a real date) is integer arithmetic; only a
     path whose first run is not a date looks at later runs.
     """
+    path = F.concat(F.lit("/"), path)  # a relative path may begin with the year
     run = F.regexp_extract(path, _FOLDER_DATE, 1)
     first = ymd_date(F.substr(run, F.lit(1), F.lit(4)).try_cast("int"),
                      F.substr(run, F.lit(6), F.lit(2)).try_cast("int"),

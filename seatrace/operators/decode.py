@@ -116,7 +116,7 @@ def extract_fragments(validated: DataFrame, keep_rejected: bool = False,
     df = df.withColumnRenamed("reject_reason", "_r1")
     df = df.withColumns({
         "_tag": F.substr(F.col("_rest"), F.lit(4), F.lit(3)),
-        "_p": F.split(F.regexp_replace(F.col("value"), r"[,*]+$", ""), r"[,*]"),
+        "_p": F.split(F.regexp_replace(F.col("value"), r"[,*]+\z", ""), r"[,*]"),
     })
     piece = {i: F.get(F.col("_p"), i) for i in range(8)}
     total_ok = piece[1].rlike(_UINT) & piece[1].try_cast("int").isNotNull()

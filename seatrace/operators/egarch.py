@@ -17,6 +17,7 @@ Scoring the forecasts afterwards is plain Spark window arithmetic.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -144,8 +145,8 @@ def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
     cov = var * np.linalg.pinv(design.T @ design)
     mean_scale = np.sqrt(np.maximum(np.diag(cov), 1e-12))
     results = []
-    for beta0 in (0.0, 0.5, 0.9, 0.98):
-        start = np.concatenate([coef, [(1 - beta0) * math.log(var), 0.1, 0.0, beta0]])
+    for beta0, alpha0 in itertools.product((-0.5, 0.0, 0.5, 0.9, 0.98), (0.1, 0.6)):
+        start = np.concatenate([coef, [(1 - beta0) * math.log(var), alpha0, 0.0, beta0]])
         scale = np.concatenate([mean_scale, [0.1 * max(1.0, abs(start[4])), 0.05, 0.05, 0.02]])
 
         def objective(u, start=start, scale=scale):
@@ -193,7 +194,14 @@ def fit_arx_egarch(inputs: DataFrame, y: str = "y", x: tuple[str, str] = ("price
         row = {**{k: pdf[k].iloc[0] for k in keys}, **res}
         return pd.DataFrame([row], columns=[*keys, *FIT_COLUMNS])
 
-    return inputs.select(*cols).groupBy(*keys).applyInPandas(fit, schema)
+    rows = inputs.select(*cols)
+    if keys:
+        # The input is tiny but each fit is slow, so series are dealt over all task
+        # slots.  A count equal to the default would be merged into one task again.
+        spark = inputs.sparkSession
+        tasks = 3 * spark.sparkContext.defaultParallelism
+        rows = rows.repartition(tasks + (str(tasks) == spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.groupBy(*keys).applyInPandas(fit, schema)
 
 
 def residual_paths(inputs: DataFrame, params: DataFrame, y: str = "y",

@@ -18,19 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest id table that is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
 _ID_TRIM = r"^[ \t\r]+|[ \t\r]+$"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def id_lines(lists: DataFrame) -> DataFrame:
     """Raw list lines with ``mmsi`` (null unless the trimmed line is an id)."""
     trimmed = F.regexp_replace(F.col("value"), _ID_TRIM, "")
@@ -82,15 +72,10 @@ def restrict_to_fleet(df: DataFrame, fleet: DataFrame, by: list[str] | None = No
     multiplies rows.  With ``by`` (e.g. ``["list_name"]``) rows gain the
     fleet's key columns, once per distinct ``(*by, mmsi)`` membership.
 
-    A stored id list is counted and broadcast when small.  A fleet derived
-    from the log (``check_size=False``) is not counted up front, which would
-    decode the log twice; adaptive execution then measures it at run time and
-    broadcasts it only if its shuffle output is small.
+    Adaptive execution broadcasts the fleet if its measured size is small.
     """
     by = list(by or [])
     members = fleet.select(*by, "mmsi").distinct()
-    if check_size:
-        members = bounded_broadcast(members)
     return df.join(members, "mmsi", "inner" if by else "left_semi")
 
 

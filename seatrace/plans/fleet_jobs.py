@@ -90,7 +90,7 @@ def _vessel_day_membership(spark, tables_dir):
     reports = raw_reports(spark, tables_dir, ["sog"])
     listed = FL.restrict_to_fleet(reports, members)
     speeds = FL.daily_vessel_speed(listed)
-    return speeds.join(FL.bounded_broadcast(members), "mmsi", "inner")
+    return speeds.join(members, "mmsi", "inner")
 
 
 def multi_fleet_daily_activity(spark: SparkSession, tables_dir: str,
@@ -119,27 +119,23 @@ def approx_fleet_speed_quantiles(spark: SparkSession, tables_dir: str,
 def fleet_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per list and report date: members, members heard that day, and the share.
 
-    Every list appears on every date that has any report.  Lists are a small
-    fixed set (checked), so their names are spread over the dates with an
-    ``explode``; the heard counts come from an equi-join of vessel-days with
-    the membership.
+    Every list appears on every date that has any report; the heard counts
+    come from an equi-join of vessel-days with the membership.
     """
     members = fleet_ids(spark, tables_dir)
     sizes = members.groupBy("list_name").agg(F.count(F.lit(1)).alias("members"))
-    names = [r.list_name for r in sizes.select("list_name").limit(10_001).collect()]
-    if len(names) > 10_000:
-        raise ValueError("too many fleet lists to spread over dates")
     reports = raw_reports(spark, tables_dir, ["sog"]).filter(F.col("date").isNotNull())
     # Dates and heard vessels both come from one vessel-day aggregate, whose
     # shuffle Spark reuses, so the log is decoded once.
     vessel_days = reports.select("date", "mmsi").distinct()
     dates = vessel_days.select("date").distinct()
-    grid = dates.select("date", F.explode(F.array(*[F.lit(n) for n in names])).alias("list_name"))
+    # The result has a row for each list and date, so all of them meet on one value.
+    grid = (dates.withColumn("_all", F.lit(1)).join(sizes.withColumn("_all", F.lit(1)), "_all")
+            .select("date", "list_name", "members"))
     heard = (vessel_days
-             .join(FL.bounded_broadcast(members), "mmsi", "inner")
+             .join(members, "mmsi", "inner")
              .groupBy("list_name", "date").agg(F.count(F.lit(1)).alias("seen")))
-    out = (grid.join(F.broadcast(sizes), "list_name", "inner")
-           .join(heard, ["list_name", "date"], "left")
+    out = (grid.join(heard, ["list_name", "date"], "left")
            .withColumn("seen", F.coalesce(F.col("seen"), F.lit(0)).cast("long")))
     return out.select("list_name", "date", F.col("members").cast("long").alias("members"),
                       "seen", (F.col("seen") / F.col("members")).alias("share"))

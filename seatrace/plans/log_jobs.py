@@ -196,7 +196,8 @@ def _message_reason(msg_type, payload, pad_bits):
     """Reject reason of an assembled message: bad payload or, for the decoded
     types (1-3 and 5), a length other than theirs."""
     from seatrace.functions.sixbit import PAYLOAD_PATTERN
-    bit_length = 6 * F.length(payload) - pad_bits
+    # Without a pad count the length is unknown, which is a wrong length too.
+    bit_length = F.coalesce(6 * F.length(payload) - pad_bits, F.lit(-1))
     wrong_length = ((msg_type.isin(1, 2, 3) & (bit_length != 168))
                     | ((msg_type == 5) & (bit_length != 424)))
     return (F.when(~F.coalesce(payload.rlike(PAYLOAD_PATTERN), F.lit(False)), "bad_payload")

@@ -45,6 +45,22 @@ def egarch_forecast_job(spark: SparkSession, tables_dir: str, causal: bool = Fal
     return E.score_forecasts(inputs, params, causal=causal, textbook=textbook, by=["fleet"])
 
 
+def idle_count_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast job for the idle count: both counts change places in the model."""
+    activity = activity_series_clean(spark, tables_dir).withColumnsRenamed(
+        {"slow_count": "fast_count", "fast_count": "slow_count"})
+    inputs = E.model_inputs(activity, price_series_clean(spark, tables_dir), 1, 10, by=["fleet"])
+    params = stored(E.fit_arx_egarch(inputs, by=["fleet"]))
+    return E.score_forecasts(inputs, params, by=["fleet"])
+
+
+def run_idle_count_forecast(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
+    """Write the idle count's ``(fleet, date, forecast, volatility)`` table as CSV."""
+    out = idle_count_forecast_job(spark, tables_dir)
+    write_csv(out, out_path, partition_by=["fleet"], sort_within=["date"])
+    return out
+
+
 def run_egarch_forecast(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
     """Write the final ``(fleet, date, forecast, volatility)`` table as CSV."""
     out = egarch_forecast_job(spark, tables_dir)

@@ -21,21 +21,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer input splits than task slots over all slots.
-
-    A large log has far more splits than slots and is returned unchanged; a
-    small one (a few row groups) would otherwise decode on a few cores.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw log lines: ``path, line_no, value, arrived_at``."""
-    return spread(read_table(spark, tables_dir, "ais_log").select(*LOG_COLUMNS))
+    return read_table(spark, tables_dir, "ais_log").select(*LOG_COLUMNS)
 
 
 def read_fleet_lists(spark: SparkSession, tables_dir: str) -> DataFrame:

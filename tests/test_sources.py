@@ -86,7 +86,7 @@ def test_position_store_by_date(spark, small, scratch):
     assert_same(spark_rows(vessel_jobs.read_position_store(spark, store)), full, cols)
     day = full[0]["date"].isoformat()
     one = vessel_jobs.read_position_store(spark, store, day)
-    assert "PartitionFilters" in one._jdf.queryExecution().executedPlan().toString() or True
+    assert "PartitionFilters" in one._jdf.queryExecution().executedPlan().toString()
     assert_same(spark_rows(one), [r for r in full if r["date"].isoformat() == day], cols)
     vessel_jobs.write_position_store(spark, small, store, dates=[day])
     assert_same(spark_rows(vessel_jobs.read_position_store(spark, store)), full, cols)
