@@ -138,14 +138,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 25
     beta = np.zeros(x.shape[1])
     penalty = np.full(len(beta), ridge)
     penalty[-1] = 1e-6
+
+    def loss(at: np.ndarray) -> float:
+        margin = x @ at
+        return float(np.sum(np.logaddexp(0, margin) - y * margin) + (penalty * at ** 2).sum() / 2)
+
+    best = loss(beta)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         weight = np.maximum(p * (1 - p), 1e-6).astype(np.float32)
         step = np.linalg.solve((x * weight[:, None]).T @ x + np.diag(penalty),
                                x.T @ (y - p) - penalty * beta)
-        beta += np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-4:
+        size = 1.0
+        while (now := loss(beta + size * step)) > best and size > 1e-4:
+            size /= 2
+        if best - now < 1e-6 * (1 + best):
             break
+        beta, best = beta + size * step, now
     return beta[:-1], float(beta[-1])
 
 
