@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatrace.operators import egarch as E
 from seatrace.plans.series_jobs import activity_series_clean, price_series_clean
@@ -47,8 +48,9 @@ def egarch_forecast_job(spark: SparkSession, tables_dir: str, causal: bool = Fal
 
 def idle_count_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forecast job for the idle count: both counts change places in the model."""
-    activity = activity_series_clean(spark, tables_dir).withColumnsRenamed(
-        {"slow_count": "fast_count", "fast_count": "slow_count"})
+    activity = activity_series_clean(spark, tables_dir).select(
+        "fleet", "market", "date", "avg_speed", F.col("slow_count").alias("fast_count"),
+        F.col("fast_count").alias("slow_count"))
     inputs = E.model_inputs(activity, price_series_clean(spark, tables_dir), 1, 10, by=["fleet"])
     params = stored(E.fit_arx_egarch(inputs, by=["fleet"]))
     return E.score_forecasts(inputs, params, by=["fleet"])
