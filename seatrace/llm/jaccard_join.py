@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from seatrace.llm import textbytes as tb
 from seatrace.llm.components import connected_components
-from seatrace.session import stored
+from seatrace.session import new_work_dir, stored
 
 #: Words in an n-gram.
 WORDS = 5
@@ -246,13 +246,24 @@ def only_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return near.join(ids, "doc_id", "left_semi")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Rows kept as a compressed table in the shared folder.
+
+    Sorted groups repeat most values of the row before, so they take a fraction
+    of the space that a checkpoint of plain rows needs.
+    """
+    path = new_work_dir(rows.sparkSession, "shared-grams")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def link_components(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
     The component id is the smallest id that links lead to, the document's own included.
     """
     texts = docs.select("doc_id", "text")
-    rows = stored(with_group_heads(prefix_rows(texts, frequency_levels(texts, words), words)))
+    rows = written(with_group_heads(prefix_rows(texts, frequency_levels(texts, words), words)))
     sets = rows.filter("position < 0")
     equal = sets.filter("size > 0 and id != h_id").select(F.col("id").alias("a"), F.col("h_id").alias("b"))
     shared = rows.filter("position >= 0")
@@ -269,7 +280,7 @@ def link_components(docs: DataFrame, words: int = WORDS) -> DataFrame:
     placed = (shared.join(found.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
               .select("gram", "id", "size", "position", F.coalesce("component", "id").alias("part")))
     mixed = placed.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    open_rows = stored(placed.join(mixed.select("gram"), "gram"))
+    open_rows = written(placed.join(mixed.select("gram"), "gram"))
     other = open_rows.select("gram", *[F.col(c).alias(f"o_{c}") for c in ("id", "size", "position", "part")])
     more = (open_rows.join(other, "gram").filter("part < o_part")
             .filter(can_link("size", "position", "o_size", "o_position"))
