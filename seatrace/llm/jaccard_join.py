@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatrace.llm import textbytes as tb
@@ -279,8 +279,10 @@ def link_components(docs: DataFrame, words: int = WORDS) -> DataFrame:
     # What may still link: members of one group that lie in different components.
     placed = (shared.join(found.withColumnRenamed("id", "_id"), F.col("id") == F.col("_id"), "left")
               .select("gram", "id", "size", "position", F.coalesce("component", "id").alias("part")))
-    mixed = placed.groupBy("gram").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    open_rows = written(placed.join(mixed.select("gram"), "gram"))
+    # A window moves these rows once; an aggregate joined back would move them twice.
+    group = Window.partitionBy("gram")
+    open_rows = written(placed.withColumns({"low": F.min("part").over(group), "high": F.max("part").over(group)})
+                        .filter("low < high").drop("low", "high"))
     other = open_rows.select("gram", *[F.col(c).alias(f"o_{c}") for c in ("id", "size", "position", "part")])
     more = (open_rows.join(other, "gram").filter("part < o_part")
             .filter(can_link("size", "position", "o_size", "o_position"))
