@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatrace.operators.decode import LAT_NA, LNG_NA, SOG_NA
+
 _ID_TRIM = r"^[ \t\r]+|[ \t\r]+$"
 
 
@@ -171,3 +173,62 @@ def idle_spells(speeds: DataFrame, threshold: float = 1.0) -> DataFrame:
     return spells.select(
         "mmsi", "first_date", "last_date",
         (F.datediff("last_date", "first_date") + 1).cast("int").alias("days"), "avg_speed")
+
+
+def available_vessel_days(reports: DataFrame) -> DataFrame:
+    """Exact sums of each vessel-day, with and without not-available codes.
+
+    ``sog_sum`` and ``n_reports`` hold every report; ``known_<field>`` and
+    ``n_<field>`` are the sum and count of the values that are available.
+    """
+    codes = {"sog": SOG_NA, "lat": LAT_NA, "lng": LNG_NA}
+    aggs = [F.sum(F.col("sog").cast("long")).alias("sog_sum"), F.count(F.lit(1)).alias("n_reports")]
+    for field, code in codes.items():
+        known = F.when(F.col(field) != code, F.col(field).cast("long"))
+        aggs += [F.sum(known).alias(f"known_{field}"), F.count(known).alias(f"n_{field}")]
+    return reports.filter(F.col("date").isNotNull()).groupBy("date", "mmsi").agg(*aggs)
+
+
+def trips(vessel_days: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Trips of each vessel between two idle spells, with their end points.
+
+    Two successive idle days with moving days between them bound a trip; silent
+    days alone make none.  Takes ``available_vessel_days``.
+    """
+    w = Window.partitionBy("mmsi").orderBy("date")
+    days = vessel_days.select(
+        "mmsi", "date", F.row_number().over(w).alias("_p"), _is_slow(threshold).alias("_idle"),
+        *[(F.col(f"known_{c}") / (F.col(f"n_{c}") * 600000.0)).alias(c) for c in ("lat", "lng")])
+    idle = days.filter("_idle").select(
+        "*", *[F.lag(c).over(w).alias(f"from_{c}") for c in ("date", "_p", "lat", "lng")])
+    out = idle.filter(F.col("_p") - F.col("from__p") > 1).select(
+        "mmsi", F.col("from_date").alias("depart_date"), F.col("date").alias("arrive_date"),
+        (F.col("_p") - F.col("from__p") - 1).cast("long").alias("moving_days"),
+        "from_lat", "from_lng", F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"))
+    return out.withColumn("distance_km", great_circle_km("from_lat", "from_lng", "to_lat", "to_lng"))
+
+
+def great_circle_km(lat: str, lng: str, other_lat: str, other_lng: str, radius: float = 6371.0) -> F.Column:
+    """Haversine distance of two points in degrees; null if a coordinate is null."""
+    a, b = F.radians(lat), F.radians(other_lat)
+    half = (F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b)
+            * F.pow(F.sin((F.radians(other_lng) - F.radians(lng)) / 2), 2))
+    # ``least`` skips nulls, so the upper bound may only apply to a known value.
+    return F.when(half.isNotNull(), 2 * radius * F.asin(F.sqrt(F.least(half, F.lit(1.0)))))
+
+
+def idle_grid(vessel_days: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Idle vessel-days per month and one-degree cell, from ``available_vessel_days``.
+
+    Means are compared and rounded down as fractions of whole numbers, so a mean
+    on a cell's edge falls in that cell.
+    """
+    def cell(field):
+        total, unit = F.col(f"known_{field}"), F.col(f"n_{field}") * 600000
+        return F.when(unit > 0, F.try_divide(total - F.pmod(total, F.greatest(unit, F.lit(1))), unit)).cast("int")
+
+    idle = vessel_days.filter((F.col("known_sog") <= F.col("n_sog") * (threshold * 10.0))
+                              & (F.col("n_lat") > 0) & (F.col("n_lng") > 0))
+    return idle.groupBy(F.trunc("date", "month").alias("month"), cell("lat").alias("lat_cell"),
+                        cell("lng").alias("lng_cell")).agg(
+        F.count(F.lit(1)).alias("idle_days"), F.countDistinct("mmsi").alias("vessels"))

@@ -155,3 +155,83 @@ def var_diagnostics(df: DataFrame, cols: list[str], by: list[str] | None = None)
                                               "resid_corr"])
 
     return moments.mapInPandas(solve, schema)
+
+
+def var_outlook(df: DataFrame, cols: list[str], steps: int = 10, by: list[str] | None = None) -> DataFrame:
+    """Forecasts of the ``steps`` rows after each series' end: ``(*by, step, last_date)``
+    and, for every column, its forecast ``<col>`` and standard error ``<col>_se``.
+
+    The error covariance grows by ``P_h = S + A P_(h-1) A'`` from ``P_0 = 0``.
+    Series that ``fit_var`` leaves out are left out.
+    """
+    keys = list(by or [])
+    last = df.groupBy(*keys).agg(F.max("date").alias("last_date"), *[
+        F.max_by(F.col(c).cast("double"), "date").alias(f"end_{c}") for c in cols])
+    joined = var_moments(df, cols, keys).join(last, keys)
+    names = [*keys, "step", "last_date", *[n for c in cols for n in (c, f"{c}_se")]]
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in joined.schema.fields if f.name in keys]
+                       + ["step int", "last_date date"] + [f"{n} double" for n in names[len(keys) + 2:]])
+
+    def project(batches):
+        for pdf in batches:
+            rows = []
+            for rec in pdf.to_dict("records"):
+                fit = _solve_var(rec, len(cols))
+                if fit is None:
+                    continue
+                lag = fit["slopes"].T
+                noise = fit["eps"] / (fit["n"] - fit["m"])
+                value, spread = np.array([rec[f"end_{c}"] for c in cols]), np.zeros_like(noise)
+                for step in range(1, steps + 1):
+                    value, spread = fit["const"] + lag @ value, noise + lag @ spread @ lag.T
+                    error = np.sqrt(np.diag(spread).clip(0))
+                    rows.append([*[rec[c] for c in keys], step, rec["last_date"],
+                                 *np.column_stack([value, error]).ravel()])
+            yield pd.DataFrame(rows, columns=names)
+
+    return joined.mapInPandas(project, schema)
+
+
+def one_step_errors(y: np.ndarray, x: np.ndarray, first: int) -> np.ndarray:
+    """Errors of three one-step predictions of ``y`` at each row from ``first`` (0-based) on.
+
+    Columns: least squares on the previous ``y`` and ``x``, on the previous ``y``
+    alone, and the previous ``y`` itself.  Each row has its own fit on the rows
+    before it.  Rows whose regressors are linearly dependent are skipped.
+    """
+    errors = []
+    for t in range(first, len(y)):
+        target, past = y[1:t], np.column_stack([y[:t - 1], x[:t - 1]])
+        centre, now = past.mean(0), np.array([y[t - 1], x[t - 1]])
+        scale = np.abs(past - centre).max(0)
+        if (scale <= 1e-12 * np.abs(past).max(0)).any():
+            continue
+        z, ahead = (past - centre) / scale, (now - centre) / scale
+        if np.linalg.matrix_rank(z) < 2:
+            continue
+        own = z[:, :1]
+        predicted = [target.mean() + ahead[:k] @ np.linalg.lstsq(r, target - target.mean(), rcond=None)[0]
+                     for k, r in ((2, z), (1, own))]
+        errors.append([y[t] - predicted[0], y[t] - predicted[1], y[t] - y[t - 1]])
+    return np.array(errors).reshape(-1, 3)
+
+
+def backtest(df: DataFrame, y: str, x: str, by: list[str], history: int = 100) -> DataFrame:
+    """Per series, root mean squared errors of predictions from the data known at the time.
+
+    ``n`` rows after the first ``history`` are predicted from the previous row's
+    ``y`` and ``x`` (``rmse_full``), its ``y`` (``rmse_own``) and as unchanged
+    (``rmse_naive``).  Series without a predicted row are left out.
+    """
+    rows = df.select(*by, "date", F.col(y).cast("double").alias("_y"), F.col(x).cast("double").alias("_x"))
+    names = [*by, "n", "rmse_full", "rmse_own", "rmse_naive"]
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in by]
+                       + ["n bigint", "rmse_full double", "rmse_own double", "rmse_naive double"])
+
+    def test(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        errors = one_step_errors(pdf["_y"].to_numpy(), pdf["_x"].to_numpy(), history)
+        found = [[*key, len(errors), *np.sqrt((errors ** 2).mean(0))]] if len(errors) else []
+        return pd.DataFrame(found, columns=names)
+
+    return rows.groupBy(*by).applyInPandas(test, schema)

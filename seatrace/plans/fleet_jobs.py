@@ -198,6 +198,23 @@ def idle_spells(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_F
     return FL.idle_spells(FL.daily_vessel_speed(fleet_reports), threshold)
 
 
+def _available_fleet_days(spark, tables_dir, list_name):
+    reports = raw_reports(spark, tables_dir, ["sog", "lat", "lng"])
+    return FL.available_vessel_days(FL.restrict_to_fleet(reports, _members(spark, tables_dir, list_name)))
+
+
+def tanker_trips(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_FLEET,
+                 threshold: float = 1.0) -> DataFrame:
+    """Trips of each fleet vessel between two idle spells, with end points and distance."""
+    return FL.trips(_available_fleet_days(spark, tables_dir, list_name), threshold)
+
+
+def idle_tanker_map(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_FLEET,
+                    threshold: float = 1.0) -> DataFrame:
+    """Where the fleet lies idle: vessel-days per month and one-degree cell."""
+    return FL.idle_grid(_available_fleet_days(spark, tables_dir, list_name), threshold)
+
+
 def map_frames_export(spark: SparkSession, tables_dir: str,
                       list_name: str = DEFAULT_FLEET) -> DataFrame:
     """One map frame per day: the fleet's vessel positions sorted by id."""

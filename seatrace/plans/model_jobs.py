@@ -9,6 +9,7 @@ from seatrace.operators import egarch as E
 from seatrace.plans.series_jobs import activity_series_clean, price_series_clean
 from seatrace.session import stored
 from seatrace.sources.files import write_csv
+from seatrace.sources.tables import read_table
 
 
 def egarch_model_inputs(spark: SparkSession, tables_dir: str, activity_lead: int = 1,
@@ -46,12 +47,32 @@ def egarch_forecast_job(spark: SparkSession, tables_dir: str, causal: bool = Fal
     return E.score_forecasts(inputs, params, causal=causal, textbook=textbook, by=["fleet"])
 
 
-def idle_count_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The forecast job for the idle count: both counts change places in the model."""
+def idle_model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model table of the idle count, in which both counts change places."""
     activity = activity_series_clean(spark, tables_dir).select(
         "fleet", "market", "date", "avg_speed", F.col("slow_count").alias("fast_count"),
         F.col("fast_count").alias("slow_count"))
-    inputs = E.model_inputs(activity, price_series_clean(spark, tables_dir), 1, 10, by=["fleet"])
+    return E.model_inputs(activity, price_series_clean(spark, tables_dir), 1, 10, by=["fleet"])
+
+
+def saved_model_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of both counts by each fleet's latest complete saved model."""
+    saved = (read_table(spark, tables_dir, "volatility_models")
+             .filter(F.col("target").isin("fast_count", "slow_count")).na.drop(subset=E.PARAMS))
+    latest = (saved.groupBy("fleet", "target").agg(F.max_by(F.struct("saved_at", *E.PARAMS), "saved_at").alias("m"))
+              .select("fleet", "target", "m.*"))
+    inputs = (egarch_model_inputs(spark, tables_dir).withColumn("target", F.lit("fast_count"))
+              .unionByName(idle_model_inputs(spark, tables_dir).withColumn("target", F.lit("slow_count"))))
+    keys = ["fleet", "target"]
+    scored = E.score_forecasts(inputs, latest.drop("saved_at"), by=keys)
+    finite = [F.abs(c) < F.lit(float("inf")) for c in ("forecast", "volatility")]
+    return (scored.filter(finite[0] & finite[1]).join(latest.select(*keys, "saved_at"), keys)
+            .select(*keys, "date", "saved_at", "forecast", "volatility"))
+
+
+def idle_count_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast job for the idle count: both counts change places in the model."""
+    inputs = idle_model_inputs(spark, tables_dir)
     params = stored(E.fit_arx_egarch(inputs, by=["fleet"]))
     return E.score_forecasts(inputs, params, by=["fleet"])
 

@@ -15,6 +15,8 @@ from seatrace.operators import correlation as C
 from seatrace.operators import series as S
 from seatrace.operators import var as V
 from seatrace.operators.frames import chart_series
+from seatrace.plans.fleet_jobs import multi_fleet_daily_activity
+from seatrace.session import stored
 from seatrace.sources.files import write_csv
 from seatrace.sources.tables import read_fleet_activity, read_price_quotes
 
@@ -171,3 +173,33 @@ def var_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit statistics of each fleet's VAR(1)."""
     return V.var_diagnostics(var_inputs(spark, tables_dir), ["adjusted_price", "fast_count"],
                              ["fleet"])
+
+
+def var_outlook(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
+    """Price and moving count of each fleet for the rows after its data end."""
+    out = V.var_outlook(var_inputs(spark, tables_dir), ["adjusted_price", "fast_count"], steps, ["fleet"])
+    return out.withColumnsRenamed({"adjusted_price": "price", "adjusted_price_se": "price_se"})
+
+
+def activity_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the previous price helps to predict each fleet's moving count."""
+    return V.backtest(var_inputs(spark, tables_dir), "fast_count", "adjusted_price", ["fleet"])
+
+
+def log_price_correlogram(spark: SparkSession, tables_dir: str, max_lead: int = 30) -> DataFrame:
+    """Correlation of every market's returns with each fleet list's later activity in the log."""
+    activity = (multi_fleet_daily_activity(spark, tables_dir).filter("slow_count > 0 and fast_count > 0"))
+    # Lists and markets are paired on purpose: each pair is a part of the result.
+    activity = stored(activity.withColumn("_all", F.lit(1)))
+    prices = price_series_clean(spark, tables_dir).select("market", "date", (F.col("returns") * 100).alias("ret"))
+    markets = prices.select("market", F.lit(1).alias("_all")).distinct()
+    paired = activity.join(markets, "_all").join(prices, ["market", "date"], "left")
+    return C.cross_correlogram(paired, "ret", METRICS, max_lead, ["list_name", "market"]).select(
+        "list_name", "market", "metric", F.col("lead").cast("int").alias("lead"), "r", "n")
+
+
+def run_log_price_correlogram(spark: SparkSession, tables_dir: str, activity_path: str) -> DataFrame:
+    """Write each list's daily activity as CSV with a header; return the correlogram."""
+    write_csv(multi_fleet_daily_activity(spark, tables_dir).filter("slow_count > 0 and fast_count > 0"),
+              activity_path, partition_by=["list_name"], sort_within=["date"])
+    return log_price_correlogram(spark, tables_dir)
