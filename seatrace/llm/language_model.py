@@ -1,20 +1,18 @@
 """Language-model scores from an n-gram trie in Elias-Fano coded levels.
 
-Word counts cover the whole training corpus.  The trie holds the words, word
-pairs and triples that make up at least ``SHARE`` of all tokens, so each level
-has at most ``1 / SHARE`` entries, however large the corpus.  Their probabilities
-are discounted, and what is left goes to the shorter context; words outside the
-trie get their exact add-one probability from the count table, by a join.
-
-In the trie, a pair is found by its first word and its second.  A triple is
-found by its first pair and by the rank of its last word among the successors
-of the middle one, which keeps the stored numbers small.  Levels are monotone
-sequences in Elias-Fano form with log probabilities and backoff weights on a
-grid of ``1 / GRID``; tasks map them from a file instead of holding them.
-
-To count pairs and triples without shuffling all of them, the first pass also
-adds them up in hashed tables of fixed size.  The second pass counts only those
-whose table slot reaches the limit; no frequent one can be missed.
+Word counts cover the whole training corpus, and so do the word pairs and triples
+that occur at least ``LEAST`` times, however large the corpus.  The probabilities
+of pairs and triples are discounted, and what is left goes to the shorter context;
+single words have their add-one probability.
+
+The log probability of a text is a sum over its words, pairs and triples: a pair
+or triple of the trie adds what its context changes against the shorter context.
+So each n-gram is looked up on its own, and no task needs the whole trie.  It is
+split into parts by a hash of the last two words.  In a part, a pair is found by
+its hash, and a triple by the number of its last pair and the hash of its first
+word.  Both levels are monotone sequences in Elias-Fano form.  Parts lie in the
+shared checkpoint folder; the n-grams of texts are sent to their part, for
+counting as for look-up, in compressed blocks that name each word once.
 
 Texts are lower-cased (A-Z); each ends with an end token.  A null or empty text
 is the end token alone.  Without training texts every token has probability 1.
@@ -22,34 +20,34 @@ is the end token alone.  Without training texts every token has probability 1.
 
 from __future__ import annotations
 
-import copy
-import mmap
-import tempfile
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatrace.llm import textbytes as tb
 from seatrace.llm.elias_fano import EliasFano
 from seatrace.session import stored
 
-#: Least share of all tokens that an entry of the trie makes up.
+#: Occurrences from which a pair or triple is in the trie.
+LEAST = 2
+#: Least share of all tokens of a word that tasks hold in memory; others are joined.
 SHARE = 2.0 ** -18
 #: Taken off each count in the trie, and given to the shorter context.
 DISCOUNT = 0.5
-#: Steps per unit of a stored log10 probability.
-GRID = 4096
-#: Slots of the hashed tables, as a power of two, and slices that are summed apart.
-TABLE_BITS, SLICES = 20, 64
-#: Hash of the end token.
-END = np.uint64(0x1F83D9ABFB41BD6B)
+#: Hash of the end token, and what stands before the opening token.
+END, NOTHING = np.uint64(0x1F83D9ABFB41BD6B), np.uint64(0)
 #: Distinct entries that a task counts before it sends them on.
 HELD = 1 << 21
+#: Training tokens per part of the trie, and tokens that a task splits into blocks at once.
+PART_TOKENS, BLOCK_TOKENS = 1 << 21, 1 << 20
+#: Bits of the numbers in both levels, and of a word's number in a block.
+KEY_BITS, WORD_BITS = 62, 32
 
 
 def token_hashes(column) -> tuple[np.ndarray, np.ndarray]:
@@ -63,112 +61,39 @@ def token_hashes(column) -> tuple[np.ndarray, np.ndarray]:
     return tokens, out_offsets
 
 
-def _own_windows(offsets: np.ndarray, width: int) -> np.ndarray:
-    """Which windows of ``width`` tokens lie in one text."""
-    owner = tb.owners(offsets)
-    return owner[:max(len(owner) - width + 1, 0)] == owner[width - 1:]
-
-
-def _slot(windows: np.ndarray) -> np.ndarray:
-    return (windows >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
 class _Counter:
     """Counts per key that are compacted as they grow."""
 
     def __init__(self) -> None:
         self.keys, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
-        counts = np.ones(len(keys), np.int64) if counts is None else counts
-        keys, counts = np.append(self.keys, keys), np.append(self.counts, counts)
+    def add(self, keys: np.ndarray) -> None:
+        keys, counts = np.append(self.keys, keys), np.append(self.counts, np.ones(len(keys), np.int64))
         order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
         self.keys = keys[first]
         self.counts = np.add.reduceat(counts[order], first) if len(first) else first
 
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        out = self.keys, self.counts
+    def take(self) -> pa.RecordBatch:
+        out = pa.RecordBatch.from_arrays([pa.array(self.keys, pa.int64()), pa.array(self.counts, pa.int64())], ["key", "n"])
         self.__init__()
         return out
 
 
-_COUNTS = "key long, n long, table binary"
-
-
-def _count_rows(keys: np.ndarray, counts: np.ndarray, tables: list | None = None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys, pa.int64()), pa.array(counts, pa.int64()),
-         pa.array(tables, pa.binary()) if tables else pa.nulls(len(keys), pa.binary())], ["key", "n", "table"])
-
-
 def count_tokens(train: DataFrame) -> DataFrame:
-    """Counts of all tokens, and hashed tables of pairs and triples in slices.
-
-    Rows with a null ``table`` are tokens; others are slices, numbered by ``key``.
-    """
-    width = (1 << TABLE_BITS) // SLICES
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, tables = _Counter(), np.zeros((2, 1 << TABLE_BITS), np.int64)
-        for batch in batches:
-            for piece in tb.steps(batch, "text"):
-                tokens, offsets = token_hashes(piece.column(0))
-                counted = np.ones(len(tokens), bool)
-                counted[offsets[:-1]] = False
-                found.add(tokens[counted].view(np.int64))
-                for k in (2, 3):
-                    windows = tb.window_hashes(tokens, k)[_own_windows(offsets, k)]
-                    tables[k - 2] += np.bincount(_slot(windows), minlength=1 << TABLE_BITS)
-                if len(found.keys) > HELD:
-                    yield _count_rows(*found.take())
-        yield _count_rows(*found.take())
-        slices = tables.reshape(2 * SLICES, width).astype("<u8")
-        yield _count_rows(np.arange(2 * SLICES), np.zeros(2 * SLICES, np.int64), [s.tobytes() for s in slices])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, tables = _Counter(), {}
-        for batch in batches:
-            sliced = batch.column(2).is_valid()
-            words = batch.filter(pc.invert(sliced))
-            found.add(words.column(0).to_numpy(), words.column(1).to_numpy())
-            own = batch.filter(sliced)
-            for key, table in zip(own.column(0).to_pylist(), own.column(2).to_pylist()):
-                tables[key] = tables.get(key, 0) + np.frombuffer(table, "<u8")
-        yield _count_rows(*found.take())
-        if tables:
-            yield _count_rows(np.array(list(tables)), np.zeros(len(tables), np.int64),
-                              [t.astype("<u8").tobytes() for t in tables.values()])
-
-    return stored(train.select("text").mapInArrow(count, _COUNTS).repartition("key").mapInArrow(add, _COUNTS))
-
-
-def count_ngrams(train: DataFrame, words: np.ndarray, heavy: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs and triples of ``words`` that occur at least ``least`` times, as packed word numbers."""
+    """Counts ``key, n`` of all tokens."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _Counter()
         for batch in batches:
             for piece in tb.steps(batch, "text"):
                 tokens, offsets = token_hashes(piece.column(0))
-                for k in (2, 3):
-                    windows = tb.window_hashes(tokens, k)
-                    at = np.flatnonzero(_own_windows(offsets, k))
-                    at = at[heavy[k - 2][_slot(windows[at])]]
-                    key = np.full(len(at), k - 2, np.int64)
-                    good = np.ones(len(at), bool)
-                    for j in range(k):
-                        number = look_up(words, tokens[at + j])
-                        good &= number >= 0
-                        key = (key << 20) | number
-                    found.add(key[good])
+                found.add(np.delete(tokens, offsets[:-1]).view(np.int64))
                 if len(found.keys) > HELD:
-                    yield _count_rows(*found.take())
-        yield _count_rows(*found.take())
+                    yield found.take()
+        yield found.take()
 
-    rows = (train.select("text").mapInArrow(count, _COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
-            .filter(F.col("n") >= least).toPandas().sort_values("key"))
-    return rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    return stored(train.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
 
 
 def look_up(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -179,131 +104,300 @@ def look_up(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_values[at] == wanted, at, -1)
 
 
-def _coded(log10: np.ndarray) -> np.ndarray:
-    """Log probabilities from -15 to 1 on the stored grid."""
-    return np.round((np.clip(log10, -14.9, 0.9) + 15) * GRID).astype(np.uint16)
+def _packed(**arrays: np.ndarray) -> bytes:
+    """Named arrays as compressed bytes."""
+    file = io.BytesIO()
+    np.savez(file, **arrays)
+    return len(file.getbuffer()).to_bytes(8, "little") + pa.compress(file.getvalue(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> dict[str, np.ndarray]:
+    size = int.from_bytes(data[:8], "little")
+    with np.load(io.BytesIO(pa.decompress(data[8:], size, "zstd", asbytes=True))) as arrays:
+        return dict(arrays)
+
+
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """Numbers below 2**32 as four rows of bytes each, which compress well."""
+    return np.ascontiguousarray(np.moveaxis(numbers.astype("<u4")[..., None].view(np.uint8), -1, 0))
+
+
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.moveaxis(planes, 0, -1)).view("<u4")[..., 0].astype(np.int64)
+
+
+def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return tb.mix(first * tb.BASE + second)
+
+
+def part_of(pairs: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the trie that holds a pair, from the low half of its hash."""
+    return (((pairs & np.uint64(0xFFFFFFFF)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+
+
+def _merged(blocks: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """One block with the distinct n-grams of all and their counts, ordered by their last two words."""
+    words, place = np.unique(np.concatenate([b["words"] for b in blocks]), return_inverse=True)
+    begins = np.cumsum([0, *(len(b["words"]) for b in blocks)])
+    first, second, third = place[np.concatenate([b["codes"] + k for b, k in zip(blocks, begins)], axis=1)]
+    pairs, pair = np.unique(second << WORD_BITS | third, return_inverse=True)
+    grams, gram = np.unique(pair << WORD_BITS | first, return_inverse=True)
+    n = np.bincount(gram, np.concatenate([b["n"] for b in blocks]), len(grams)).astype(np.int64)
+    low, pair = (1 << WORD_BITS) - 1, pairs[grams >> WORD_BITS]
+    return {"words": words, "codes": np.stack([grams & low, pair >> WORD_BITS, pair & low]), "n": n}
+
+
+def _blocks(tokens: np.ndarray, offsets: np.ndarray, parts: int) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """Per part its n-grams: distinct ``words``, three word numbers each in ``codes``, and the ``owner`` text."""
+    words, number = np.unique(np.append(tokens, NOTHING), return_inverse=True)
+    at = np.delete(np.arange(len(tokens)), offsets[:-1])
+    before = at - 2
+    before[np.isin(at - 1, offsets[:-1])] = len(tokens)
+    owner = tb.owners(offsets)[at]
+    part = part_of(pair_hashes(tokens[at - 1], tokens[at]), parts)
+    order = np.argsort(part, kind="stable")
+    codes = np.stack([number[before], number[at - 1], number[at]])[:, order]
+    owner, ends = owner[order], np.searchsorted(part[order], np.arange(parts + 1))
+    for k in np.flatnonzero(np.diff(ends)):
+        own = slice(ends[k], ends[k + 1])
+        used, local = np.unique(codes[:, own], return_inverse=True)
+        yield int(k), {"words": words[used], "codes": local.reshape(3, -1), "owner": owner[own]}
+
+
+_PARTS = "part int, is_text boolean, data binary"
+
+
+def _part_rows(parts: list[int], is_text: bool, data: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([is_text] * len(parts), pa.bool_()),
+                                       pa.array(data, pa.binary())], ["part", "is_text", "data"])
+
 
+def text_blocks(docs: DataFrame, parts: int, counted: bool) -> DataFrame:
+    """The n-grams of all texts in blocks for their parts: ``counted``, or with the ``doc_id`` of each."""
+    def send(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        ids = table.column(0).to_numpy()
+        numbers, data = [], []
+        for part, block in _blocks(*token_hashes(table.column(1)), parts):
+            owner = block.pop("owner")
+            if counted:
+                block = _merged([block | {"n": np.ones(len(owner), np.int64)}])
+                block["n"] = _planes(block["n"])
+            else:
+                texts, size = np.unique(owner, return_counts=True)
+                block |= {"ids": ids[texts], "size": _planes(size)}
+            numbers.append(part)
+            data.append(_packed(**block | {"codes": _planes(block["codes"])}))
+        return _part_rows(numbers, True, data)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for piece in tb.steps(batch, "text"):
+                held.append(piece)
+                size += piece.num_rows + tb.as_bytes(piece.column(1))[1][-1] // 6
+                if size > BLOCK_TOKENS:
+                    yield send(held)
+                    held, size = [], 0
+        if held:
+            yield send(held)
+
+    return docs.select("doc_id", "text").mapInArrow(run, _PARTS)
 
-def _decoded(codes: np.ndarray) -> np.ndarray:
-    return codes / GRID - 15
+
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """Rows of sorted batches, part by part; they stream."""
+    rows = (row for batch in batches for row in zip(*(batch.column(k).to_pylist() for k in range(batch.num_columns))))
+    return groupby(rows, key=lambda row: row[0])
+
+
+def count_ngrams(train: DataFrame, parts: int, least: int = LEAST) -> DataFrame:
+    """Pairs and triples ``u, v, w, n`` that occur at least ``least`` times; ``u`` is 0 for pairs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_part(batches):
+            held, size = [], 0
+            for _, _, data in rows:
+                block = _unpacked(data)
+                held.append(block | {"codes": _numbers(block["codes"]), "n": _numbers(block["n"])})
+                size += len(held[-1]["n"])
+                if size > 2 * len(held[0]["n"]) + HELD:
+                    held, size = [_merged(held)], 0
+            block = _merged(held)
+            words, (u, v, w), n = block["words"].view(np.int64), block["codes"], block["n"]
+            first = np.flatnonzero(np.append(True, (v[1:] != v[:-1]) | (w[1:] != w[:-1])))
+            total = np.add.reduceat(n, first)
+            pairs, triples = first[total >= least], np.flatnonzero((n >= least) & (words[u] != 0))
+            at = np.append(pairs, triples)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(np.zeros(len(pairs), np.int64), words[u[triples]])), pa.array(words[v[at]]),
+                 pa.array(words[w[at]]), pa.array(np.append(total[total >= least], n[triples]))], ["u", "v", "w", "n"])
+
+    blocks = text_blocks(train, parts, True).repartition("part").sortWithinPartitions("part")
+    return stored(blocks.mapInArrow(count, "u long, v long, w long, n long"))
+
+
+def _backoff(taken: F.Column, covered: F.Column) -> F.Column:
+    """Log weight of the shorter context, from the shares that its longer one takes and covers."""
+    return F.log10(F.greatest(1 - taken, F.lit(1e-9)) / F.greatest(1 - covered, F.lit(1e-9)))
+
+
+def weigh_ngrams(ngrams: DataFrame, counts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """What each pair and triple adds to a text (``u, v, w, gain``), and backoff weights ``key, backoff`` of words."""
+    left = F.col("n") - DISCOUNT
+    single = (F.col("n_w") + 1) / size
+    pairs = (ngrams.filter("u = 0").join(counts.select(F.col("key").alias("w"), F.col("n").alias("n_w")), "w")
+             .select("v", "w", "n", single.alias("single")))
+    contexts = stored(pairs.groupBy("v").agg(F.sum(left).alias("taken"), F.sum("single").alias("covered"))
+                      .join(counts.select(F.col("key").alias("v"), F.col("n").alias("n_v")), "v")
+                      .select("v", "n_v", _backoff(F.col("taken") / F.col("n_v"), F.col("covered")).alias("backoff")))
+    pairs = stored(pairs.join(contexts, "v").select(
+        "v", "w", "n", F.log10(left / F.col("n_v")).alias("log"), (F.log10("single") + F.col("backoff")).alias("shorter")))
+    same = Window.partitionBy("u", "v")
+    triples = (ngrams.filter("u != 0").join(pairs.select("v", "w", "log"), ["v", "w"])
+               .join(pairs.select(F.col("v").alias("u"), F.col("w").alias("v"), F.col("n").alias("n_uv")), ["u", "v"])
+               .withColumn("p", left / F.col("n_uv"))
+               .withColumn("backoff", _backoff(F.sum("p").over(same), F.sum(F.pow(F.lit(10.0), "log")).over(same))))
+    triples = stored(triples.select("u", "v", "w", (F.log10("p") - F.col("backoff") - F.col("log")).alias("gain"), "backoff"))
+    after = triples.groupBy(F.col("u").alias("v"), F.col("v").alias("w")).agg(F.first("backoff").alias("backoff"))
+    gain = F.col("log") - F.col("shorter") + F.coalesce("backoff", F.lit(0.0))
+    return (pairs.join(after, ["v", "w"], "left").select(F.lit(0).cast("long").alias("u"), "v", "w", gain.alias("gain"))
+            .unionByName(triples.drop("backoff"))), contexts.select(F.col("v").alias("key"), "backoff")
 
 
 @dataclass
-class NgramTrie:
-    """Frequent words, pairs and triples with their probabilities and backoff weights."""
+class TriePart:
+    """The pairs of one part, the triples that end in them, and what each adds to a text."""
 
-    total: int
-    distinct: int
-    words: np.ndarray
-    word_counts: np.ndarray
-    word_backoff: np.ndarray
     pairs: EliasFano
-    first_pair: EliasFano
-    pair_log: np.ndarray
-    pair_backoff: np.ndarray
-    most: int
+    pair_gain: np.ndarray
     triples: EliasFano
-    triple_log: np.ndarray
+    triple_gain: np.ndarray
+
+    @staticmethod
+    def _below(pair: np.ndarray, first: np.ndarray, n_pairs: int) -> np.ndarray:
+        """Number of a triple: that of its last pair, then the hash of its first word."""
+        bits = KEY_BITS - n_pairs.bit_length()
+        return pair << bits | (tb.mix(first) >> np.uint64(64 - bits)).astype(np.int64)
+
+    @classmethod
+    def build(cls, first: np.ndarray, pair: np.ndarray, gain: np.ndarray) -> TriePart:
+        """From first words (0 for pairs), hashes of the last two words, and gains."""
+        pair = (pair >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+        is_pair = first == NOTHING
+        order = np.argsort(pair[is_pair])
+        keys = pair[is_pair][order]
+        below = cls._below(np.searchsorted(keys, pair[~is_pair]), first[~is_pair], len(keys))
+        down = np.argsort(below)
+        return cls(EliasFano.encode(keys, 1 << KEY_BITS), gain[is_pair][order],
+                   EliasFano.encode(below[down], 1 << KEY_BITS), gain[~is_pair][down])
+
+    def to_bytes(self) -> bytes:
+        levels = {f"{name}_{key}": np.asarray(value) for name in ("pairs", "triples")
+                  for key, value in vars(getattr(self, name)).items()}
+        return _packed(pair_gain=self.pair_gain, triple_gain=self.triple_gain, **levels)
 
     @classmethod
-    def build(cls, total: int, distinct: int, words: np.ndarray, counts: np.ndarray,
-              keys: np.ndarray, ngram_counts: np.ndarray) -> NgramTrie:
-        """From sorted word hashes, and packed pairs and triples with their counts."""
-        low = (1 << 20) - 1
-        n = len(words)
-        is_pair = keys < (1 << 40)
-        pair, pair_count = keys[is_pair], ngram_counts[is_pair]
-        triple, triple_count = keys[~is_pair] & ((1 << 60) - 1), ngram_counts[~is_pair]
-        single = (counts + 1) / (total + distinct + 1)
-
-        u, v = pair >> 20, pair & low
-        p = (pair_count - DISCOUNT) / counts[u]
-        kept, covered = np.bincount(u, p, n), np.bincount(u, single[v], n)
-        backoff = np.maximum(1 - kept, 1e-9) / np.maximum(1 - covered, 1e-9)
-
-        first, second = look_up(pair, triple >> 20), look_up(pair, triple & ((1 << 40) - 1))
-        good = (first >= 0) & (second >= 0)
-        first, second, triple_count = first[good], second[good], triple_count[good]
-        q = (triple_count - DISCOUNT) / pair_count[first]
-        kept, covered = np.bincount(first, q, len(pair)), np.bincount(first, p[second], len(pair))
-        pair_backoff = np.maximum(1 - kept, 1e-9) / np.maximum(1 - covered, 1e-9)
-        begin = np.searchsorted(u, np.arange(n + 1))
-        most = int(np.diff(begin).max(initial=1))
-        rank = second - begin[v[first]]
-        place = first * most + rank
-        order = np.argsort(place)
-        return cls(total, distinct, words, counts, _coded(np.log10(backoff)),
-                   EliasFano.encode(u * n + v, n * n + 1), EliasFano.encode(begin, len(pair) + 1),
-                   _coded(np.log10(p)), _coded(np.log10(pair_backoff)), most,
-                   EliasFano.encode(place[order], len(pair) * most + 1), _coded(np.log10(q))[order])
-
-    def mapped(self) -> NgramTrie:
-        """The same trie with its arrays in a memory-mapped file that vanishes when it is closed."""
-        out = copy.copy(self)
-        for level in ("pairs", "first_pair", "triples"):
-            setattr(out, level, copy.copy(getattr(self, level)))
-        holders = (out, out.pairs, out.first_pair, out.triples)
-        arrays = [(holder, name, value) for holder in holders for name, value in vars(holder).items()
-                  if isinstance(value, np.ndarray)]
-        with tempfile.TemporaryFile() as file:
-            begins = []
-            for _, _, value in arrays:
-                begins.append(file.tell())
-                file.write(value.tobytes())
-                file.write(b"\0" * (8 - file.tell() % 8))
-            file.flush()
-            view = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        for begin, (holder, name, value) in zip(begins, arrays):
-            setattr(holder, name, np.frombuffer(view, value.dtype, len(value), begin))
+    def from_bytes(cls, data: bytes) -> TriePart:
+        arrays = _unpacked(data)
+        pairs, triples = (EliasFano(int(arrays[f"{name}_size"]), int(arrays[f"{name}_low_bits"]), arrays[f"{name}_low"],
+                                    arrays[f"{name}_high"], arrays[f"{name}_zeros"]) for name in ("pairs", "triples"))
+        return cls(pairs, arrays["pair_gain"], triples, arrays["triple_gain"])
+
+    def gains(self, words: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """What each n-gram of a block adds to its text."""
+        low = (1 << WORD_BITS) - 1
+        pairs, pair = np.unique(codes[1] << WORD_BITS | codes[2], return_inverse=True)
+        hashes = pair_hashes(words[pairs >> WORD_BITS], words[pairs & low])
+        found = self.pairs.find((hashes >> np.uint64(64 - KEY_BITS)).astype(np.int64))
+        out = np.where(found >= 0, np.append(self.pair_gain, 0)[found], 0.0)[pair]
+        at = np.flatnonzero((found[pair] >= 0) & (words[codes[0]] != NOTHING))
+        triple = self.triples.find(self._below(found[pair[at]], words[codes[0][at]], self.pairs.size))
+        out[at[triple >= 0]] += self.triple_gain[triple[triple >= 0]]
         return out
 
-    def score(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its word number (or -1), its add-one log10 probability, and what its context adds.
-
-        Words outside the trie have probability 0 here (log10), to be added from the count table.
-        """
-        number = look_up(self.words, tokens)
-        known = number >= 0
-        scale = np.log10(self.total + self.distinct + 1)
-        logs = np.append(np.log10(self.word_counts + 1.0) - scale, 0.0)
-        single = logs[number]
-        gain = np.zeros(len(tokens))
-        has_before = np.ones(len(tokens), bool)
-        has_before[offsets[:-1]] = False
-        at = np.flatnonzero(has_before & np.append(False, known[:-1]))
-        gain[at] = _decoded(self.word_backoff)[number[at - 1]]
-        pair = np.full(len(tokens), -1)
-        both = at[known[at]]
-        pair[both] = self.pairs.find(number[both - 1] * len(self.words) + number[both])
-        hit = both[pair[both] >= 0]
-        gain[hit] = _decoded(self.pair_log)[pair[hit]] - single[hit]
-        # Longer contexts: the two words before are a pair of the trie.
-        longer = 1 + np.flatnonzero((pair[:-1] >= 0) & has_before[1:])
-        gain[longer] += _decoded(self.pair_backoff)[pair[longer - 1]]
-        longer = longer[pair[longer] >= 0]
-        begins = self.first_pair.get(np.arange(len(self.words)))
-        rank = pair[longer] - begins[number[longer - 1]]
-        triple = self.triples.find(pair[longer - 1] * self.most + rank)
-        full = longer[triple >= 0]
-        gain[full] = _decoded(self.triple_log)[triple[triple >= 0]] - single[full]
-        return number, single, gain
+
+def build_parts(gains: DataFrame, parts: int) -> DataFrame:
+    """The trie, one row per part, in the shared checkpoint folder."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            u, v, w = (batch.column(k).to_numpy().view(np.uint64) for k in range(3))
+            pair = pair_hashes(v, w)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part_of(pair, parts), pa.int32()), pa.array(u.view(np.int64)), pa.array(pair.view(np.int64)),
+                 batch.column(3)], ["part", "u", "pair", "gain"])
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def finish() -> pa.RecordBatch:
+            u, pair, gain = (np.concatenate(column) for column in zip(*held))
+            return _part_rows([part], False, [TriePart.build(u.view(np.uint64), pair.view(np.uint64), gain).to_bytes()])
+
+        part, held = None, []
+        for batch in batches:
+            numbers, *columns = (column.to_numpy() for column in batch.columns)
+            cuts = np.flatnonzero(np.diff(numbers)) + 1
+            for begin, end in zip(np.append(0, cuts), np.append(cuts, len(numbers))):
+                if begin == end:
+                    continue
+                if held and numbers[begin] != part:
+                    yield finish()
+                    held = []
+                part = int(numbers[begin])
+                held.append([column[begin:end] for column in columns])
+        if held:
+            yield finish()
+
+    placed = gains.select("u", "v", "w", F.col("gain").cast("float")).mapInArrow(place, "part int, u long, pair long, gain float")
+    return stored(placed.repartition("part").sortWithinPartitions("part").mapInArrow(build, _PARTS))
+
+
+@dataclass
+class NgramTrie:
+    """Sizes of the training corpus, its frequent words, and the trie's parts."""
+
+    total: int
+    distinct: int
+    words: np.ndarray
+    word_counts: np.ndarray
+    word_backoff: np.ndarray
+    n_parts: int
+    parts: DataFrame
 
 
 def train_model(train: DataFrame, share: float = SHARE) -> tuple[NgramTrie, DataFrame]:
-    """The trie, and the table of all word counts (``key``, ``n``)."""
-    rows = count_tokens(train)
-    counts = rows.filter("table is null").select("key", "n")
+    """The trie, and the table of all words (``key``, ``n``, ``backoff``)."""
+    counts = count_tokens(train)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(2, int(np.ceil(total * share)))
-    frequent = counts.filter(F.col("n") >= least).toPandas()  # at most 1 / share rows
+    n_parts = total // PART_TOKENS + 1
+    if "doc_id" not in train.columns:
+        train = train.withColumn("doc_id", F.lit(0).cast("long"))
+    gains, backoff = weigh_ngrams(count_ngrams(train, n_parts), counts, total + distinct + 1)
+    parts = build_parts(gains, n_parts)
+    counts = stored(counts.join(backoff, "key", "left").select("key", "n", F.coalesce("backoff", F.lit(0.0)).alias("backoff")))
+    frequent = counts.filter(F.col("n") >= total * share).toPandas()  # at most 1 / share rows
     words = frequent["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    words, word_counts = words[order], frequent["n"].to_numpy(np.int64)[order]
-    heavy = np.zeros((2 * SLICES, (1 << TABLE_BITS) // SLICES), bool)
-    for key, table in rows.filter("table is not null").select("key", "table").collect():
-        heavy[key] = np.frombuffer(table, "<u8") >= least
-    keys, ngram_counts = count_ngrams(train, words, heavy.reshape(2, -1), least)
-    return NgramTrie.build(total, distinct, words, word_counts, keys, ngram_counts), counts
+    return NgramTrie(total, distinct, words[order], frequent["n"].to_numpy(np.int64)[order],
+                     frequent["backoff"].to_numpy(float)[order], n_parts, parts), counts
+
+
+def score_ngrams(docs: DataFrame, trie: NgramTrie) -> DataFrame:
+    """``doc_id, gain``: what the pairs and triples of each part add to a document."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in _by_part(batches):
+            part = None
+            for _, is_text, data in rows:
+                if not is_text:
+                    part = TriePart.from_bytes(data)
+                elif part:
+                    block = _unpacked(data)
+                    gain = part.gains(block["words"], _numbers(block["codes"]))
+                    size = _numbers(block["size"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(block["ids"], pa.int64()), pa.array(np.add.reduceat(gain, np.cumsum(size) - size))],
+                        ["doc_id", "gain"])
+
+    rows = trie.parts.unionByName(text_blocks(docs, trie.n_parts, False))
+    return rows.repartition("part").sortWithinPartitions("part", "is_text").mapInArrow(run, "doc_id long, gain double")
 
 
 def score_texts(docs: DataFrame, trie: NgramTrie, counts: DataFrame) -> DataFrame:
@@ -311,22 +405,23 @@ def score_texts(docs: DataFrame, trie: NgramTrie, counts: DataFrame) -> DataFram
 
     ``base_score`` takes each token alone, ``score`` in its context.
     """
+    scale = float(np.log10(trie.total + trie.distinct + 1))
+    words, logs = trie.words, np.append(np.log10(trie.word_counts + 1.0) - scale, 0.0)
+    backoff = np.append(trie.word_backoff, 0.0)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = trie.mapped()
         for batch in batches:
             for piece in tb.steps(batch, "text"):
                 tokens, offsets = token_hashes(piece.column(1))
-                number, single, gain = model.score(tokens, offsets)
-                gain[offsets[:-1]] = single[offsets[:-1]] = 0  # the opening token is context only
-                n = np.diff(offsets) - 1
-                owner = tb.owners(offsets)
-                first = offsets[:-1]
-                base = np.add.reduceat(single, first)
-                lm = base + np.add.reduceat(gain, first)
-                known = tb.per_text(number >= 0, offsets) - (number[first] >= 0)
+                # Each token is predicted once and is the context of another once; the end token opens its text.
+                tokens, offsets = np.delete(tokens, offsets[:-1]), offsets - np.arange(len(offsets))
+                number = look_up(words, tokens)
+                n, owner, first = np.diff(offsets), tb.owners(offsets), offsets[:-1]
+                base = np.add.reduceat(logs[number], first)
+                lm = base + np.add.reduceat(backoff[number], first)
+                known = tb.per_text(number >= 0, offsets)
                 # One row per text with its sums, and one per rare word and text.
                 rare = np.flatnonzero(number < 0)
-                rare = rare[np.isin(rare, first, invert=True)] if len(trie.words) == 0 else rare
                 key = tb.mix(tokens[rare] + tb.mix(owner[rare]))
                 _, at, times = np.unique(key, return_index=True, return_counts=True)
                 rare, m = rare[at], len(n)
@@ -343,9 +438,13 @@ def score_texts(docs: DataFrame, trie: NgramTrie, counts: DataFrame) -> DataFram
 
     rows = docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, word long, times long, n_tokens long, n_known long, base double, lm double")
-    scale = float(np.log10(trie.total + trie.distinct + 1))
     rare = F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) - scale)
-    return (rows.join(counts.withColumnRenamed("key", "word"), "word", "left").groupBy("doc_id")
-            .agg(F.sum("n_tokens").alias("n_tokens"),
-                 F.sum(F.col("n_known") + F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
-                 F.sum(F.col("base") + rare).alias("base_score"), F.sum(F.col("lm") + rare).alias("score")))
+    none = F.lit(0).cast("long")
+    single = rows.join(counts.withColumnRenamed("key", "word"), "word", "left").select(
+        "doc_id", "n_tokens", (F.col("n_known") + F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
+        (F.col("base") + rare).alias("base_score"),
+        (F.col("lm") + rare + F.col("times") * F.coalesce("backoff", F.lit(0.0))).alias("score"))
+    context = score_ngrams(docs, trie).select(
+        "doc_id", none.alias("n_tokens"), none.alias("n_known"), F.lit(0.0).alias("base_score"), F.col("gain").alias("score"))
+    return single.unionByName(context).groupBy("doc_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))

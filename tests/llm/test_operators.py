@@ -108,6 +108,42 @@ def test_language_model_prefers_seen_text(docs, empty, rows):
     assert all(r.score == 0 for r in language_model.score_texts(docs, nothing, none).collect())
 
 
+def test_language_model_keeps_what_occurs_twice(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 1000)
+    pick = random.Random(5)
+    texts = [" ".join(f"w{int(pick.paretovariate(0.7)) % 300}" for _ in range(60)) for _ in range(200)] + ["rare pair here"] * 2
+    docs = spark.createDataFrame(list(enumerate([*texts, "w1 unseen rare pair w2"])), "doc_id long, text string").repartition(3)
+    # With this share no word of the pair is frequent; it counts all the same.
+    trie, counts = language_model.train_model(docs.filter(f"doc_id < {len(texts)}"), share=0.01)
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, trie, counts).collect()}
+
+    one, two, three = Counter(), Counter(), Counter()
+    for text in texts:
+        t = ["", *text.split(), ""]
+        one.update(t[1:])
+        two.update(zip(t, t[1:]))
+        three.update(zip(t, t[1:], t[2:]))
+    two, three = ({k: n for k, n in c.items() if n >= 2} for c in (two, three))
+    after = {}
+    for gram in [*two, *three]:
+        after.setdefault(gram[:-1], []).append(gram[-1])
+
+    def chance(word, context):
+        if not context:
+            return (one[word] + 1) / (sum(one.values()) + len(one) + 1)
+        counted, whole = (two, one[context[0]]) if len(context) == 1 else (three, two.get(context))
+        if (*context, word) in counted:
+            return (counted[*context, word] - 0.5) / whole
+        kept = after.get(context, [])
+        rest = 1 - sum((counted[*context, w] - 0.5) / whole for w in kept)
+        return rest / (1 - sum(chance(w, context[1:]) for w in kept)) * chance(word, context[1:])
+
+    for i in (0, 7, len(texts) - 1, len(texts)):
+        t = ["", *([*texts, "w1 unseen rare pair w2"][i]).split(), ""]
+        expected = sum(np.log10(chance(t[k], tuple(t[max(k - 2, 0):k]))) for k in range(1, len(t)))
+        assert found[i] == pytest.approx(expected, abs=1e-3)
+
+
 def test_elias_fano_round_trip():
     values = np.sort(np.random.default_rng(1).integers(0, 90_000, 3000))
     coded = EliasFano.encode(values, 90_001)
