@@ -25,8 +25,9 @@ from seatrace.session import stored
 
 #: Share of the score that a step passes on along the edges.
 DAMPING = 0.85
-#: Steps of the walk; what is left out weighs less than DAMPING ** STEPS.
-STEPS = 8
+#: The walk ends when no host's score changes by more than this share of it in ``STEPS`` steps.
+TOLERANCE = 1e-5
+STEPS = 6
 #: Share of distrust above which a host is blocked.
 BLOCK_SHARE = 0.5
 
@@ -82,20 +83,25 @@ def host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
     return edges.join(total, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank ``walk, host, score`` of every walk in ``seeds``.
+def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """Personalised PageRank ``walk, host, score`` of every walk in ``seeds``, repeated until it is settled.
 
     ``edges`` has ``walk, src, dst, weight`` and ``seeds`` has ``walk, host,
-    score``.  All walks advance in the same joins.
+    score``.  All walks advance in the same joins.  The change is measured
+    against each host's own score, so a host that was just reached keeps the
+    walk going, however far it is from the seeds and however small its score.
     """
     start = seeds.select("walk", "host", (F.col("score") * (1 - damping)).alias("score"))
-    state = seeds
-    for step in range(steps):
-        moved = (edges.join(state.withColumnRenamed("host", "src"), ["walk", "src"])
-                 .select("walk", F.col("dst").alias("host"), (F.col("score") * F.col("weight") * damping).alias("score")))
-        state = moved.unionByName(start).groupBy("walk", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 3:
-            state = stored(state)
+    state, change = seeds, 1.0
+    while change > tolerance:
+        before = state.withColumnRenamed("score", "before")
+        for _ in range(STEPS):
+            moved = (edges.join(state.withColumnRenamed("host", "src"), ["walk", "src"])
+                     .select("walk", F.col("dst").alias("host"), (F.col("score") * F.col("weight") * damping).alias("score")))
+            state = moved.unionByName(start).groupBy("walk", "host").agg(F.sum("score").alias("score"))
+        state = stored(state)
+        share = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))) / F.col("score")
+        change = state.join(before, ["walk", "host"], "left").agg(F.coalesce(F.max(share), F.lit(0.0))).first()[0]
     return state
 
 
@@ -111,7 +117,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, block_share: float = BLOCK_SH
              .groupBy("host", "r.verdict").agg(F.count("*").cast("double").alias("score")))
     seeds = stored(ruled.select(F.col("verdict").alias("walk"), "host", "score"))
     totals = seeds.groupBy("walk").agg(F.sum("score").alias("total"))
-    seeds = seeds.join(totals, "walk").select("walk", "host", (F.col("score") / F.col("total")).alias("score"))
+    seeds = stored(seeds.join(totals, "walk").select("walk", "host", (F.col("score") / F.col("total")).alias("score")))
     forward = stored(host_edges(pages, hosts))
     back = forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     into = back.groupBy("src").agg(F.sum("weight").alias("total"))

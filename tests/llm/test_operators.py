@@ -183,6 +183,23 @@ def test_page_text(spark):
     assert [r.text for r in html_text.extract_text(pages).orderBy("page_id").collect()] == ["A & B\nTwo words\nEnd", ""]
 
 
+def test_trust_walks_until_settled(spark):
+    # Each host links to the next; only the last is known to be bad.
+    pages = spark.createDataFrame([(k, f"http://h{k}/", f"<a href='http://h{k + 1}/'>") for k in range(15)],
+                                  "page_id long, url string, html string")
+    rules = spark.createDataFrame([("h14/", "block")], "rule string, verdict string")
+    assert {r.verdict for r in url_trust.judge_urls(pages, rules).collect()} == {"block"}
+
+    numbers = np.random.default_rng(2)
+    weights = numbers.random((12, 12)) * (numbers.random((12, 12)) < 0.3) + np.roll(np.eye(12), 1, 1)
+    weights /= weights.sum(1, keepdims=True)
+    edges = [("a", str(i), str(j), float(weights[i, j])) for i, j in zip(*np.nonzero(weights))]
+    found = url_trust.spread(spark.createDataFrame(edges, "walk string, src string, dst string, weight double"),
+                             spark.createDataFrame([("a", "0", 1.0)], "walk string, host string, score double"))
+    settled = np.linalg.solve(np.eye(12) - 0.85 * weights.T, 0.15 * np.eye(12)[0])
+    assert {int(r.host): r.score for r in found.collect()} == pytest.approx(dict(enumerate(settled)), rel=1e-4)
+
+
 def test_url_rules_and_links(spark):
     pages = spark.createDataFrame(
         [(1, "http://Good.org/a", "<a href='http://friend.net/x'>"), (2, "http://bad.com/", ""), (3, "http://friend.net", ""),
