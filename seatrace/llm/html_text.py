@@ -35,27 +35,48 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Elements that hold an article, and those that hold what surrounds it.
 _ARTICLE = {"article", "main"}
 _AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-#: Words in class, id and role attributes that name what surrounds an article.
+#: Words in class, id and role attributes that name what surrounds an article.  Those
+#: of the second group also name parts of articles.
 _AROUND_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|header|footer|sidebar|"
-    r"comments?|replies|disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
-    r"login|search|complementary|contentinfo|navigation)(?=$|[\s_-])", re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+    r"(?:^|[\s_-])(?:(ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|footer|sidebar|"
+    r"comments?|replies|disqus|cookies?|consent|popup|modal|newsletter|subscribe|login|complementary|contentinfo)|"
+    r"(banner|header|notice|share|social|related|search))(?=$|[\s_-])", re.I)
+_NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+#: Elements whose id is an anchor for links: always, and inside an article.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_ANCHORS = _HEADINGS | {"section", "p", "li", "dt", "figure", "table"}
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
-            "in_article", "in_surroundings")
+            "in_article", "in_surroundings", "named")
 
 
-def blocks(page: str) -> list[tuple[str, float, float, int]]:
-    """``(text, share of linked words, kind of element, label)`` of each text block.
+def _name_of_surroundings(name: str, attributes: str, in_article: bool) -> int:
+    """2 if an element is named like surroundings, 1 if the name also fits parts of articles, else 0."""
+    if name in ("html", "body"):
+        return 0
+    anchor = name in (_ANCHORS if in_article else _HEADINGS)
+    return max((2 if word[1] else 1 for m in _NAMED.finditer(attributes) if not (anchor and m[1].lower() == "id")
+                for word in _AROUND_NAMES.finditer(m[2].strip("\"'"))), default=0)
+
+
+def blocks(page: str) -> list[tuple[str, float, int, int, int]]:
+    """``(text, share of linked words, kind of element, name, label)`` of each text block.
 
     The kind is 1 in an article, -1 in its surroundings, else 0; the innermost
-    such element counts.  The label is the value of a ``data-main`` attribute.
+    such element counts.  The name is that of ``_name_of_surroundings``, the
+    highest of all elements around the block up to its article.  Elements that
+    hold the page's title or article and more than half of its words are
+    wrappers, whose names describe the layout; they do not count.  The label is
+    the value of a ``data-main`` attribute.
     """
-    out: list[tuple[str, float, float, int]] = []
+    out: list[tuple[str, float, int, tuple[int, ...], int, int]] = []
     text: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, int, int]] = [("", 0, 0)]
+    # Name, kind, numbers of the named elements around, the first of them that counts, label.
+    open_elements: list[tuple[str, int, tuple[int, ...], int, int]] = [("", 0, (), 0, 0)]
+    names: list[int] = []
+    sizes: list[int] = []
+    titled: set[int] = set()
     in_link = False
 
     def close_block() -> None:
@@ -63,6 +84,8 @@ def blocks(page: str) -> list[tuple[str, float, float, int]]:
         if words:
             n_linked = len(html.unescape(" ".join(linked)).split())
             out.append((" ".join(words), min(1.0, n_linked / len(words)), *open_elements[-1][1:]))
+            for number in open_elements[-1][2]:
+                sizes[number] += len(words)
         text.clear()
         linked.clear()
 
@@ -99,26 +122,38 @@ def blocks(page: str) -> list[tuple[str, float, float, int]]:
         elif name not in _VOID and not tag[3].endswith("/"):
             if name == "p" and open_elements[-1][0] == "p":
                 open_elements.pop()
-            _, kind, label = open_elements[-1]
+            _, kind, around, since, label = open_elements[-1]
+            if name in _ARTICLE or name == "h1":
+                titled.update(around)
             if name in _ARTICLE:
-                kind = 1
-            elif name in _AROUND or any(_AROUND_NAMES.search(m[1].strip("\"'")) for m in _NAMED.finditer(tag[3])):
+                kind, since = 1, len(names)
+            elif name in _AROUND:
                 kind = -1
+            elif named := _name_of_surroundings(name, tag[3], kind == 1):
+                around += (len(names),)
+                names.append(named)
+                sizes.append(0)
             if "data-main" in tag[3]:
                 label = int('data-main="1"' in tag[3])
-            open_elements.append((name, kind, label))
+            open_elements.append((name, kind, around, since, label))
     if position < len(page):
         text.append(page[position:])
     close_block()
-    return out
+    half = sum(text.count(" ") + 1 for text, *_ in out) / 2
+    for number in titled:
+        if sizes[number] > half:
+            names[number] = 0
+    return [(text, links, kind, max((names[k] for k in around if k >= since), default=0), label)
+            for text, links, kind, around, since, label in out]
 
 
-def features(page_blocks: list[tuple[str, float, float, int]]) -> np.ndarray:
+def features(page_blocks: list[tuple[str, float, int, int, int]]) -> np.ndarray:
     """One row per block with the columns of ``FEATURES``; neighbours past the ends are empty."""
     own = np.zeros((len(page_blocks) + 2, 2))
-    own[1:-1] = [(text.count(" ") + 1, links) for text, links, _, _ in page_blocks]
-    kind = np.array([k for _, _, k, _ in page_blocks])
-    return np.column_stack([own[1:-1], own[:-2], own[2:], kind == 1, kind == -1]).astype(float)
+    own[1:-1] = [(text.count(" ") + 1, links) for text, links, *_ in page_blocks]
+    kind, named = np.array([block[2:4] for block in page_blocks]).T
+    around = (kind == -1) | ((kind == 0) & (named > 0))
+    return np.column_stack([own[1:-1], own[:-2], own[2:], kind == 1, around, named]).astype(float)
 
 
 def train_tree(x: np.ndarray, y: np.ndarray, depth: int = 6) -> list[tuple[int, float, int, int, int]]:

@@ -183,6 +183,20 @@ def test_page_text(spark):
     assert [r.text for r in html_text.extract_text(pages).orderBy("page_id").collect()] == ["A & B\nTwo words\nEnd", ""]
 
 
+def test_page_text_keeps_parts_with_names_of_surroundings(spark):
+    long = "The keeper of the museum showed us {} old maps, which had been drawn by hand long before the first road was built."
+    article = ("<article><h1 id='banner'>Maps</h1><h2 id='search'>Search</h2><p>" + long.format("ten") + "</p><h2 id='related-work'>"
+               "Related work</h2><section class='related'><p>" + long.format("six") + "</p></section>"
+               "<div class='comments'><p>" + long.format("no") + "</p></div></article>")
+    wrapped = ("<body class='has-sidebar'><div class='with-header'><h1>Maps</h1><p>" + long.format("ten") + "</p><p>" + long.format("six")
+               + "</p><div class='sidebar'><p>" + long.format("no") + "</p></div></div></body>")
+    plain = wrapped.replace("has-sidebar", "").replace("with-header", "")
+    pages = spark.createDataFrame([(1, "u", article), (2, "u", wrapped), (3, "u", plain)], "page_id long, url string, html string")
+    found = [r.text.split("\n") for r in html_text.extract_text(pages).orderBy("page_id").collect()]
+    assert found[0] == ["Maps", "Search", long.format("ten"), "Related work", long.format("six")]
+    assert found[1] == found[2] and found[1][-2:] == [long.format("ten"), long.format("six")]
+
+
 def test_trust_walks_until_settled(spark):
     # Each host links to the next; only the last is known to be bad.
     pages = spark.createDataFrame([(k, f"http://h{k}/", f"<a href='http://h{k + 1}/'>") for k in range(15)],
