@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatrace.llm import hamming_search, html_text, jaccard_join, language_model, mixing, packing, quality, repeats, toxicity, url_trust
+from seatrace.llm import (hamming_search, html_text, jaccard_join, language_model, licenses, mixing, packing, phrases,
+                          quality, repeats, toxicity, url_trust)
 from seatrace.sources.tables import read_table
 
 #: Host rules of the page filter: host and path prefix, and what they decide.
@@ -81,3 +82,13 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every fiftieth one, by the distance of their sign codes."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return hamming_search.nearest_codes(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most above chance."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    return licenses.license_labels(licenses.find_notices(read_table(spark, tables_dir, "documents")))

@@ -104,13 +104,16 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix(sums + lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def words(data: np.ndarray, offsets: np.ndarray):
-    """Start and end of every word, and the ``len + 1`` word offsets of the texts."""
+def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE):
+    """Start and end of every word, and the ``len + 1`` word offsets of the texts.
+
+    ``space`` says for each byte value whether it separates words.
+    """
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    inside = ~SPACE[data]
+    inside = ~space[data]
     cut = offsets[(offsets > 0) & (offsets < n)]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -133,6 +136,15 @@ def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
     return mix(out)
 
 
+def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The segments ``data[start:end]``, which may overlap, as a binary column."""
+    lengths = ends - starts
+    offsets = np.append(0, np.cumsum(lengths))
+    source = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[source])])
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For every item, the index of the text that it belongs to."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
