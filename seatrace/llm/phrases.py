@@ -18,7 +18,7 @@ as empty.  Without frequent phrases the result is empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,11 @@ LONGEST, LEAST = 5, 100
 #: Phrases reported per language.
 TOP = 2000
 #: Words that a chunk shares with the next one, and words between two triggers on average.
-OVERLAP, SPACING = LONGEST - 1, 24
+OVERLAP, SPACING = LONGEST - 1, 48
 #: Text per part of the chunk dictionary, and distinct keys that a task counts before it sends them on.
-PART_BYTES, HELD = 32 << 20, 1 << 21
+PART_BYTES, HELD = 16 << 20, 1 << 22
+#: Keys are whole numbers below this.
+KEYS = 1 << 48
 
 _STOP = np.zeros(256, bool)
 _STOP[list(b".,;:!?\n\v\f\r")] = True
@@ -148,15 +150,37 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
+def _packed(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, the first one sorted, as compressed bytes."""
+    table = np.stack([np.diff(columns[0], prepend=0), *columns[1:]]).astype("<i8")
+    planes = np.moveaxis(table.view(np.uint8).reshape(*table.shape, 8), 2, 1).tobytes()
+    return table.nbytes.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True), np.uint8)
+    table = np.ascontiguousarray(np.moveaxis(planes.reshape(columns, 8, -1), 1, 2)).view("<i8")[:, :, 0]
+    return np.concatenate([np.cumsum(table[:1], axis=1), table[1:]])
+
+
 def frequent_keys(chunks: DataFrame, least: int) -> DataFrame:
-    """``part, key`` of the words and pairs that occur ``least`` times in all parts together."""
+    """``part, keys``: for each part the keys of its words and pairs that occur ``least`` times in the corpus.
+
+    Counts move in blocks of sorted keys, one per part and range of keys.
+    """
+    ranges = 4 * ((chunks.agg(F.max("part")).first()[0] or 0) + 1)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
         def take() -> Iterator[pa.RecordBatch]:
             for part, (keys, n) in held.items():
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), part, np.int32)), pa.array(keys), pa.array(n)],
-                                                 ["part", "key", "n"])
+                cuts = np.searchsorted(keys, np.arange(ranges + 1) * (KEYS / ranges))
+                own = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own, pa.int32()), pa.array(np.full(len(own), part, np.int32)),
+                     pa.array([_packed(keys[cuts[k]:cuts[k + 1]], n[cuts[k]:cuts[k + 1]]) for k in own], pa.binary())],
+                    ["range", "part", "keys"])
             held.clear()
 
         for batch in batches:
@@ -176,25 +200,28 @@ def frequent_keys(chunks: DataFrame, least: int) -> DataFrame:
         yield from take()
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by key; the last key of a batch waits for the next batch.
-        wait = [np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)]
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                wait = [np.append(a, b.to_numpy()) for a, b in zip(wait, batch.columns)]
-            key, part, n = wait
-            if not len(key):
-                continue
-            ready = np.searchsorted(key, key[-1]) if batch is not None else len(key)
-            wait = [column[ready:] for column in wait]
-            key, part, n = key[:ready], part[:ready], n[:ready]
-            first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:ready])
-            if len(first):
-                kept = np.repeat(np.add.reduceat(n, first) >= least, np.diff(np.append(first, ready)))
-                yield pa.RecordBatch.from_arrays([pa.array(part[kept]), pa.array(key[kept])], ["part", "key"])
-
-    counts = chunks.select("part", "lang", "chunk", "n").mapInArrow(count, "part int, key long, n long")
-    return (counts.select("key", "part", "n").repartition("key").sortWithinPartitions("key")
-            .mapInArrow(keep, "part int, key long"))
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, blocks in groupby(rows, key=lambda row: row[0]):
+            tables: dict[int, list[np.ndarray]] = {}
+            for _, part, data in blocks:
+                tables.setdefault(part, []).append(_unpacked(data, 2))
+            keys, n = _summed(*np.concatenate([t for own in tables.values() for t in own], axis=1))
+            frequent = keys[n >= least]
+            for part, own in tables.items():
+                asked = np.unique(np.concatenate([table[0] for table in own]))
+                asked = asked[_among(frequent, asked)]
+                if len(asked):
+                    yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([_packed(asked)])], ["part", "keys"])
+
+    counts = chunks.select("part", "lang", "chunk", "n").mapInArrow(count, "range int, part int, keys binary")
+    return counts.repartition("range").sortWithinPartitions("range").mapInArrow(keep, "part int, keys binary")
+
+
+def _among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of the wanted numbers are in the sorted ``values``."""
+    if not len(values):
+        return np.zeros(len(wanted), bool)
+    return values[np.minimum(np.searchsorted(values, wanted), len(values) - 1)] == wanted
 
 
 def phrase_counts(chunks: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
@@ -208,9 +235,7 @@ def phrase_counts(chunks: DataFrame, longest: int = LONGEST, least: int = LEAST)
                 if part != current:
                     frequent, current, sealed = [], part, None
                 is_key = rows.column(1).is_valid()
-                keys = rows.filter(is_key).column(1)
-                if len(keys):
-                    frequent.append(keys.to_numpy())
+                frequent += [_unpacked(keys, 1)[0] for keys in rows.filter(is_key).column(1).to_pylist()]
                 texts = rows.filter(pc.invert(is_key))
                 if not texts.num_rows:
                     continue
@@ -221,26 +246,21 @@ def phrase_counts(chunks: DataFrame, longest: int = LONGEST, least: int = LEAST)
 
     none = F.lit(None)
     keys = frequent_keys(chunks, least).select(
-        "part", "key", none.cast("string").alias("lang"), none.cast("binary").alias("chunk"), none.cast("long").alias("n"))
-    rows = keys.unionByName(chunks.select("part", none.cast("long").alias("key"), "lang", "chunk", "n"))
-    return (rows.repartition("part").sortWithinPartitions("part", F.col("key").isNull())
+        "part", "keys", none.cast("string").alias("lang"), none.cast("binary").alias("chunk"), none.cast("long").alias("n"))
+    rows = keys.unionByName(chunks.select("part", none.cast("binary").alias("keys"), "lang", "chunk", "n"))
+    return (rows.repartition("part").sortWithinPartitions("part", F.col("keys").isNull())
             .mapInArrow(count, "lang string, phrase string, size int, n long")
             .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).filter(F.col("n") >= least))
 
 
 def _frequent_phrases(piece: pa.RecordBatch, frequent: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases in some chunks whose words and pairs are all frequent."""
-    if not len(frequent):
-        return
     words = _Words(piece.column(3), piece.column(2), piece.column(4).to_numpy())
     single, pair = words.keys()
 
-    def known(keys: np.ndarray) -> np.ndarray:
-        return frequent[np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)] == keys
-
     joined = words.follows.copy()
-    joined[joined] = known(pair[joined])
-    alive = words.own & known(single)
+    joined[joined] = _among(frequent, pair[joined])
+    alive = words.own & _among(frequent, single)
     for size in range(1, longest + 1):
         at = np.flatnonzero(alive)
         if not len(at):
