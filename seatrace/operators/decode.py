@@ -391,6 +391,22 @@ def decoded_positions(log: DataFrame, check_type: bool = True,
     return _accepted(decode_positions(headers, check_type, fields, null_rejected=False))
 
 
+def speeds_and_ship_types(log: DataFrame) -> DataFrame:
+    """Log to ``line_date, mmsi, sog, ship_type`` of all position and voyage reports.
+
+    A position report has a speed only, a voyage report a ship type only.  Both come
+    from one pass over the decoded headers.
+    """
+    heads = decode_headers(messages(log), null_rejected=False).filter(F.col("reject_reason").isNull())
+    speed, ship = POSITION_FIELDS["sog"], VOYAGE_FIELDS["ship_type"][:2]
+    df = with_char_values(heads, "payload", [*chars_for(*speed), *chars_for(*ship)])
+    is_position = F.col("msg_type").isin(1, 2, 3) & (F.col("bit_length") == 168)
+    is_voyage = (F.col("msg_type") == 5) & (F.col("bit_length") == 424)
+    return _clean(df.withColumns({"sog": F.when(is_position, bits(*speed).cast("int")),
+                                  "ship_type": F.when(is_voyage, bits(*ship).cast("int"))})
+                  .filter(is_position | is_voyage)).select("line_date", "mmsi", "sog", "ship_type")
+
+
 def decoded_voyages(log: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Log to accepted voyage reports, with ``path, line_no, line_date``."""
     headers = decode_headers(messages(log), null_rejected=False)

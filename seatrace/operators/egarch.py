@@ -17,7 +17,6 @@ Scoring the forecasts afterwards is plain Spark window arithmetic.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
@@ -33,6 +32,11 @@ PARAMS = ["c", "phi", "b1", "b2", "omega", "alpha", "gamma", "beta"]
 SQRT_2_OVER_PI = math.sqrt(2.0 / math.pi)
 LOG_2PI = math.log(2.0 * math.pi)
 MIN_ROWS = 30
+#: Log variances are held within these bounds while searching.
+CLIP = 50.0
+#: Climbs that run at once, and how far copies of the best are moved in each later round.
+STARTS, LEADERS = 128, 16
+WIDTHS = (8.0, 4.0, 2.0, 1.0, 0.5, 0.2)
 
 
 def residuals(theta: np.ndarray, y, price, slow) -> np.ndarray:
@@ -71,64 +75,97 @@ def loglik(theta: np.ndarray, y, price, slow, clip: float | None = None) -> np.n
     return ll
 
 
-def _bfgs(objective, x0: np.ndarray, max_iter: int = 400, tol: float = 1e-10):
-    """Minimise ``objective`` (batched: rows of points -> values) from ``x0``.
+def loglik_gradient(theta: np.ndarray, y, price, slow, clip: float = CLIP) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of each parameter row and its derivatives by all parameters.
 
-    Central-difference gradients and a backtracking line search are each
-    evaluated as one batch of points.  Returns ``(x, f, converged)``.
+    Derivatives run forward through the variance recursion along with its values.
     """
-    dim = len(x0)
-    step = 1e-5
-    eye = np.eye(dim)
-
-    def value_grad(x):
-        pts = np.vstack([x, x + step * eye, x - step * eye])
-        vals = objective(pts)
-        grad = (vals[1:dim + 1] - vals[dim + 1:]) / (2 * step)
-        return vals[0], grad
-
-    x = x0.copy()
-    f, g = value_grad(x)
-    if not np.isfinite(f):
-        return x, f, False
-    hess_inv = eye.copy()
-    alphas = 0.5 ** np.arange(0, 20)
-    calm = 0
-    for _ in range(max_iter):
-        if not np.isfinite(g).all():
-            return x, f, False
-        direction = -hess_inv @ g
-        slope = g @ direction
-        if slope >= 0:
-            hess_inv = eye.copy()
-            direction, slope = -g, -(g @ g)
-        trial = objective(x + alphas[:, None] * direction)
-        ok = np.where(trial <= f + 1e-4 * alphas * slope)[0]
-        if len(ok) == 0:
-            if np.allclose(hess_inv, eye):
-                # No descent left at the numerical floor: converged if the
-                # gradient (in units of the search scale) is negligible.
-                return x, f, np.linalg.norm(g) < 0.1
-            hess_inv = eye.copy()
+    e = residuals(theta, y, price, slow).T
+    by_mean = -np.column_stack([np.ones(len(y) - 1), y[:-1], price[1:], slow[1:]])
+    n, runs = e.shape
+    m = min(75, n)
+    w = 0.94 ** np.arange(m)
+    omega, alpha, gamma, beta = theta[:, 4:].T
+    h, dh = np.empty((n, runs)), np.zeros((n, runs, 8))
+    with np.errstate(all="ignore"):
+        weighted = w[:, None] * e[:m]
+        total = np.sum(weighted * e[:m], axis=0)
+        h[0] = np.clip(np.log(total / w.sum()), -clip, clip)
+        dh[0, :, :4] = 2 * (weighted.T @ by_mean[:m]) / total[:, None]
+        direct = np.ones((runs, 8))
+        for t in range(1, n):
+            before, slope = h[t - 1], dh[t - 1]
+            unit = np.exp(-before / 2)
+            z = e[t - 1] * unit
+            size = np.abs(z)
+            tilt = alpha * np.sign(z) + gamma
+            value = omega + alpha * (size - SQRT_2_OVER_PI) + gamma * z + beta * before
+            direct[:, :4] = (tilt * unit)[:, None] * by_mean[t - 1]
+            direct[:, 5], direct[:, 6], direct[:, 7] = size - SQRT_2_OVER_PI, z, before
+            inside = np.abs(value) < clip
+            h[t] = np.clip(value, -clip, clip)
+            dh[t] = (direct + (beta - tilt * z / 2)[:, None] * slope) * inside[:, None]
+        unit = np.exp(-h)
+        square = e ** 2 * unit
+        ll = -0.5 * np.sum(LOG_2PI + h + square, axis=0)
+        slope = -0.5 * np.einsum("tr,trk->rk", 1 - square, dh)
+        slope[:, :4] -= (e * unit).T @ by_mean
+    ll[~np.isfinite(ll) | (np.abs(beta) >= 1)] = -np.inf
+    return ll, slope
+
+
+def _climb(theta: np.ndarray, scale: np.ndarray, data, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
+    """Raise the likelihood of every parameter row by BFGS steps, all rows at once."""
+    runs, eye = len(theta), np.eye(8)
+    lengths = 0.5 ** np.arange(0, 16, 1.5)
+    curve = np.repeat(eye[None], runs, axis=0)
+    fresh = np.ones(runs, bool)
+    value, slope = loglik_gradient(theta, *data)
+    active = np.isfinite(value) & np.isfinite(slope).all(1)
+    for _ in range(steps):
+        at = np.flatnonzero(active)
+        if not len(at):
+            break
+        up = slope[at] * scale
+        way = np.einsum("rij,rj->ri", curve[at], up)
+        gain = np.sum(way * up, axis=1)
+        trial = theta[at, None] + lengths[:, None] * (way * scale)[:, None]
+        reached = loglik(trial.reshape(-1, 8), *data, CLIP).reshape(len(at), -1)
+        good = reached >= value[at, None] + 1e-4 * lengths * gain[:, None]
+        moved, pick = good.any(1), np.argmax(good, axis=1)
+        # A row that is stuck starts again along its slope, and stops if that fails too.
+        stuck = at[~moved]
+        active[stuck[fresh[stuck]]] = False
+        curve[stuck], fresh[stuck] = eye, True
+        at, up, rows = at[moved], up[moved], np.flatnonzero(moved)
+        if not len(at):
             continue
-        a = alphas[ok[0]]
-        x_new = x + a * direction
-        f_new, g_new = value_grad(x_new)
-        s, yv = x_new - x, g_new - g
-        sy = s @ yv
-        if sy > 1e-12:
-            rho = 1.0 / sy
-            v = eye - rho * np.outer(s, yv)
-            hess_inv = v @ hess_inv @ v.T + rho * np.outer(s, s)
-        calm = calm + 1 if abs(f - f_new) <= tol * (1 + abs(f)) else 0
-        x, f, g = x_new, f_new, g_new
-        if calm >= 3 or np.linalg.norm(g) < 1e-8:
-            return x, f, True
-    return x, f, False
+        step = trial[rows, pick[moved]] - theta[at]
+        now, turned = loglik_gradient(theta[at] + step, *data)
+        s, d = step / scale, up - turned * scale
+        bend = np.sum(s * d, axis=1)
+        sound = np.isfinite(turned).all(1)
+        curved = sound & (bend > 1e-12)
+        r = np.where(curved, 1 / np.where(curved, bend, 1), 0)[:, None, None]
+        turn = eye - r * s[:, :, None] * d[:, None, :]
+        curve[at] = np.where(curved[:, None, None],
+                             turn @ curve[at] @ turn.transpose(0, 2, 1) + r * s[:, :, None] * s[:, None, :], curve[at])
+        fresh[at] = False
+        small = now - value[at] < 1e-7
+        theta[at], value[at], slope[at] = theta[at] + step, now, turned
+        active[at[small & ~sound]] = False
+        again = at[small & sound]
+        curve[again], fresh[again] = eye, True
+    return theta, value
 
 
 def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
-    """Maximum-likelihood fit of one series; see the module docstring."""
+    """Maximum-likelihood fit of one series; see the module docstring.
+
+    The likelihood has kinks and many local maxima, so ``STARTS`` climbs run at once,
+    first from parameters spread over the plausible range and then from changed copies
+    of the best ones.  ``converged`` tells that several climbs ended at the best value.
+    """
     n = len(y) - 1
     out = {"n": n, "converged": False, **{p: None for p in PARAMS},
            "loglik": None, "aic": None, "bic": None}
@@ -140,31 +177,40 @@ def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
     var = float(np.mean(resid ** 2))
     if not var > 0:
         return out
-    # Scale the search: mean parameters by their least-squares standard
-    # errors, variance parameters by fixed steps.
-    cov = var * np.linalg.pinv(design.T @ design)
-    mean_scale = np.sqrt(np.maximum(np.diag(cov), 1e-12))
-    results = []
-    for beta0, alpha0 in itertools.product((-0.5, 0.0, 0.5, 0.9, 0.98), (0.1, 0.6)):
-        start = np.concatenate([coef, [(1 - beta0) * math.log(var), alpha0, 0.0, beta0]])
-        scale = np.concatenate([mean_scale, [0.1 * max(1.0, abs(start[4])), 0.05, 0.05, 0.02]])
-
-        def objective(u, start=start, scale=scale):
-            return -loglik(start + u * scale, y, price, slow, clip=50.0)
-
-        u, f, conv = _bfgs(objective, np.zeros(8))
-        theta = start + u * scale
-        ll = float(loglik(theta, y, price, slow)[0])
-        if np.isfinite(ll):
-            results.append((theta, ll, conv))
-    if not results:
+    # Search on centred regressors, whose coefficients hardly depend on each other.
+    centre = np.array([y[:-1].mean(), price[1:].mean(), slow[1:].mean()])
+    data = (y, price - centre[1], slow - centre[2])
+    spread = np.sqrt(np.maximum(var / np.maximum(np.sum((design[:, 1:] - centre) ** 2, axis=0), 1e-12), 1e-12))
+    scale = np.concatenate([[math.sqrt(var / n)], spread, [0.1, 0.05, 0.05, 0.02]])
+    shifted = np.concatenate([[coef[0] + coef[2:] @ centre[1:]], coef[1:]])
+
+    pick = np.random.default_rng(0)
+    # Half the climbs begin where large residuals calm a lasting variance: the highest maxima
+    # often lie there, but are narrow.
+    calm = np.arange(STARTS) % 2 == 0
+    beta = np.where(calm, pick.uniform(0.93, 0.99, STARTS), pick.uniform(-0.98, 0.98, STARTS))
+    alpha = np.where(calm, pick.uniform(-0.25, -0.1, STARTS), pick.uniform(-0.2, 0.8, STARTS))
+    theta = np.column_stack([
+        shifted + scale[:4] * pick.normal(0, 2, (STARTS, 4)), (1 - beta) * (math.log(var) + pick.normal(0, 0.3, STARTS)),
+        alpha, pick.normal(0, 0.1, STARTS), beta])
+    theta, value = _climb(theta, scale, data)
+    for width in WIDTHS:
+        # Copies are changed in some parameters each; the best rows stay as they are.
+        changed = theta[np.argsort(-value)[np.arange(STARTS) % LEADERS]]
+        part = pick.random((STARTS, 8)) < 0.5
+        changed[LEADERS:] += (width * scale * pick.normal(0, 1, (STARTS, 8)) * part)[LEADERS:]
+        changed[:, 7] = np.clip(changed[:, 7], -0.999, 0.999)
+        theta, value = _climb(changed, scale, data)
+    if not np.isfinite(value).any():
+        return out
+    best = theta[np.argmax(value)].copy()
+    best[0] -= best[2:4] @ centre[1:]
+    ll = float(loglik(best, y, price, slow)[0])
+    if not np.isfinite(ll):
         return out
-    theta, ll, _ = max(results, key=lambda r: r[1])
-    # Converged when some start that finished cleanly reached the best value.
-    conv = any(c and r >= ll - 1e-6 * (1 + abs(ll)) for _, r, c in results)
-    out.update({p: float(v) for p, v in zip(PARAMS, theta)})
+    out.update({p: float(v) for p, v in zip(PARAMS, best)})
     out.update({"loglik": ll, "aic": 16.0 - 2.0 * ll, "bic": 8.0 * math.log(n) - 2.0 * ll,
-                "converged": bool(conv)})
+                "converged": bool(np.sum(value > value.max() - 0.01) >= 3)})
     return out
 
 
@@ -320,11 +366,12 @@ def forecast_variance(inputs: DataFrame, params: DataFrame, textbook: bool = Fal
 
 def forecast_table(mean: DataFrame, variance: DataFrame,
                    by: list[str] | None = None) -> DataFrame:
-    """Final ``(*by, date, forecast, volatility)`` table, complete rows only."""
+    """Final ``(*by, date, forecast, volatility)`` table, rows with two finite values only."""
     keys = list(by or [])
     out = mean.join(variance, [*keys, "date"], "inner")
     out = out.select(*keys, "date", "forecast", F.sqrt("variance").alias("volatility"))
-    return out.na.drop(subset=["forecast", "volatility"])
+    endless = F.lit(float("inf"))  # above it there is only NaN
+    return out.filter((F.abs("forecast") < endless) & (F.abs("volatility") < endless))
 
 
 def score_forecasts(inputs: DataFrame, params: DataFrame, causal: bool = False,

@@ -1,12 +1,12 @@
-"""First-order vector autoregression per series, by least squares.
+"""Vector autoregression per series, by least squares.
 
-For ``K`` variables and one lag, every equation regresses ``y_t`` on
-``[1, y_(t-1)]`` over consecutive rows.  The sufficient statistics are the
-means and centred cross-products of the regressors and targets, which are
-ordinary grouped aggregates (map-side combinable, one pass); only the small
-``K x K`` solves run in Python, one row per series.
+For ``K`` variables and ``p`` lags (one unless told otherwise), every equation
+regresses ``y_t`` on ``[1, y_(t-1), ..., y_(t-p)]`` over consecutive rows.  The
+sufficient statistics are the means and centred cross-products of the regressors
+and targets, which are ordinary grouped aggregates (map-side combinable, one
+pass); only the small solves run in Python, one row per series.
 
-With ``n`` usable rows and ``m = K + 1`` regressors (Lütkepohl, 2005):
+With ``n`` usable rows and ``m = K * p + 1`` regressors (Lütkepohl, 2005):
 ``B = (Z'Z)^-1 Z'Y``, ``S = E'E / (n - m)``, ``se_ij = sqrt((Z'Z)^-1_ii S_jj)``,
 ``L = ln det(E'E / n)``, ``loglik = -(n/2)(K ln 2pi + L + K)``, and the AIC,
 BIC, HQIC and FPE criteria built on ``L``.  P-values are two-sided normal.
@@ -26,21 +26,22 @@ from seatrace.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 
-def var_moments(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
-    """Per key: ``n``, means and centred cross-products for a VAR(1) fit.
+def var_moments(df: DataFrame, cols: list[str], by: list[str] | None = None, lags: int = 1) -> DataFrame:
+    """Per key: ``n``, means and centred cross-products for a fit with ``lags`` lags.
 
     Targets ``y_j`` are the columns at row ``t``, regressors ``x_i`` the same
-    columns one row earlier, over rows ``t = 2..N`` in date order.  Centring
+    columns one row earlier, then two, and so on, over the rows in date order
+    that have all of them.  Centring
     uses the means over those rows, which keeps the sums well conditioned.
     """
     keys = list(by or [])
     w = Window.partitionBy(*keys).orderBy("date")
     pairs = df.select(*keys, "date",
                       *[F.col(c).cast("double").alias(f"_y{j}") for j, c in enumerate(cols)],
-                      *[F.lag(F.col(c).cast("double")).over(w).alias(f"_x{j}")
-                        for j, c in enumerate(cols)])
-    pairs = pairs.filter(F.col("_x0").isNotNull())
-    names = [f"_y{j}" for j in range(len(cols))] + [f"_x{j}" for j in range(len(cols))]
+                      *[F.lag(F.col(c).cast("double"), back + 1).over(w).alias(f"_x{back * len(cols) + j}")
+                        for back in range(lags) for j, c in enumerate(cols)])
+    pairs = pairs.filter(F.col(f"_x{len(cols) * (lags - 1)}").isNotNull())
+    names = [f"_y{j}" for j in range(len(cols))] + [f"_x{j}" for j in range(len(cols) * lags)]
     whole = Window.partitionBy(*keys)
     centred = pairs.select(*keys, *[(F.col(v) - F.avg(v).over(whole)).alias(v) for v in names],
                            *[F.avg(v).over(whole).alias(f"m{v}") for v in names])
@@ -51,26 +52,28 @@ def var_moments(df: DataFrame, cols: list[str], by: list[str] | None = None) ->
     return centred.groupBy(*keys).agg(*aggs)
 
 
-def _solve_var(rec: dict, k: int):
-    """Coefficients, standard errors and residual cross-products of one series."""
+def _solve_var(rec: dict, k: int, lags: int = 1):
+    """Coefficients, standard errors and residual cross-products of one series.
+
+    Moments for more lags than ``lags`` will do; the further ones are not used.
+    """
     n = int(rec["n"])
-    m = k + 1
+    q = k * lags
+    m = q + 1
     if n <= m:
         return None
-    names = [f"_y{j}" for j in range(k)] + [f"_x{j}" for j in range(k)]
 
-    def s(a, b):
-        return rec[f"s{a}{b}"] if f"s{a}{b}" in rec else rec[f"s{b}{a}"]
+    def block(a: str, rows: int, b: str, columns: int) -> np.ndarray:
+        return np.array([[rec[f"s{a}{i}{b}{j}"] if f"s{a}{i}{b}{j}" in rec else rec[f"s{b}{j}{a}{i}"]
+                          for j in range(columns)] for i in range(rows)], float)
 
-    sxx = np.array([[s(f"_x{i}", f"_x{j}") for j in range(k)] for i in range(k)], float)
-    sxy = np.array([[s(f"_x{i}", f"_y{j}") for j in range(k)] for i in range(k)], float)
-    syy = np.array([[s(f"_y{i}", f"_y{j}") for j in range(k)] for i in range(k)], float)
-    del names
-    if not np.isfinite(sxx).all() or np.linalg.matrix_rank(sxx) < k:
+    sxx, sxy, syy = block("_x", q, "_x", q), block("_x", q, "_y", k), block("_y", k, "_y", k)
+    size = np.sqrt(np.diag(sxx))
+    if not np.isfinite(sxx).all() or not (size > 0).all() or np.linalg.matrix_rank(sxx / np.outer(size, size)) < q:
         return None
     inv_sxx = np.linalg.inv(sxx)
-    slopes = inv_sxx @ sxy                                  # k x k: regressor i -> eq j
-    mx = np.array([rec[f"m_x{i}"] for i in range(k)], float)
+    slopes = inv_sxx @ sxy                                  # q x k: regressor i -> eq j
+    mx = np.array([rec[f"m_x{i}"] for i in range(q)], float)
     my = np.array([rec[f"m_y{j}"] for j in range(k)], float)
     const = my - mx @ slopes
     eps = syy - sxy.T @ slopes                              # E'E, k x k
@@ -82,27 +85,39 @@ def _solve_var(rec: dict, k: int):
             "inv_diag": inv_diag, "sigma": sigma}
 
 
-def fit_var(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
-    """VAR(1) coefficients: one row per ``(*by, equation, term)``.
+def _criteria(fit: dict, k: int) -> dict | None:
+    """Information criteria of a fit; nothing for a perfect one."""
+    n, m = fit["n"], fit["m"]
+    sign, big_l = np.linalg.slogdet(fit["eps"] / n)
+    if sign <= 0:
+        return None
+    big_l, km = float(big_l), k * m
+    return {"loglik": -(n / 2.0) * (k * math.log(2 * math.pi) + big_l + k), "aic": big_l + 2.0 * km / n,
+            "bic": big_l + km * math.log(n) / n, "hqic": big_l + 2.0 * km * math.log(math.log(n)) / n,
+            "fpe": ((n + m) / (n - m)) ** k * math.exp(big_l)}
+
+
+def fit_var(df: DataFrame, cols: list[str], by: list[str] | None = None, lags: int = 1) -> DataFrame:
+    """Coefficients: one row per ``(*by, equation, term)``.
 
-    Terms are ``const`` and ``L1.<col>``; columns ``coef, se, t, p``.  Series
-    with ``n <= K + 1`` rows or a singular regressor matrix are left out.
+    Terms are ``const``, ``L1.<col>`` and so on; columns ``coef, se, t, p``.  Series
+    with no more rows than regressors or a singular regressor matrix are left out.
     """
     keys = list(by or [])
-    moments = var_moments(df, cols, keys)
+    moments = var_moments(df, cols, keys, lags)
     key_types = {f.name: f.dataType.simpleString() for f in moments.schema.fields
                  if f.name in keys}
     schema = ", ".join([f"{c} {key_types[c]}" for c in keys]
                        + ["equation string", "term string", "coef double", "se double",
                           "t double", "p double"])
     k = len(cols)
-    terms = ["const"] + [f"L1.{c}" for c in cols]
+    terms = ["const"] + [f"L{back}.{c}" for back in range(1, lags + 1) for c in cols]
 
     def solve(batches):
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                fit = _solve_var(rec, k)
+                fit = _solve_var(rec, k, lags)
                 if fit is None:
                     continue
                 coefs = np.vstack([fit["const"], fit["slopes"]])   # (k+1) x k
@@ -119,10 +134,10 @@ def fit_var(df: DataFrame, cols: list[str], by: list[str] | None = None) -> Data
     return moments.mapInPandas(solve, schema)
 
 
-def var_diagnostics(df: DataFrame, cols: list[str], by: list[str] | None = None) -> DataFrame:
-    """VAR(1) fit statistics per key: n, log-likelihood, AIC, BIC, HQIC, FPE, residual r."""
+def var_diagnostics(df: DataFrame, cols: list[str], by: list[str] | None = None, lags: int = 1) -> DataFrame:
+    """Fit statistics per key: n, log-likelihood, AIC, BIC, HQIC, FPE, residual r."""
     keys = list(by or [])
-    moments = var_moments(df, cols, keys)
+    moments = var_moments(df, cols, keys, lags)
     key_types = {f.name: f.dataType.simpleString() for f in moments.schema.fields
                  if f.name in keys}
     schema = ", ".join([f"{c} {key_types[c]}" for c in keys]
@@ -134,22 +149,14 @@ def var_diagnostics(df: DataFrame, cols: list[str], by: list[str] | None = None)
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                fit = _solve_var(rec, k)
+                fit = _solve_var(rec, k, lags)
                 if fit is None:
                     continue
-                n, m, eps = fit["n"], fit["m"], fit["eps"]
-                sign, logdet = np.linalg.slogdet(eps / n)
-                if sign <= 0:
+                found, eps = _criteria(fit, k), fit["eps"]
+                if found is None:
                     continue
-                big_l = float(logdet)
-                loglik = -(n / 2.0) * (k * math.log(2 * math.pi) + big_l + k)
-                km = k * m
                 denom = math.sqrt(eps[0, 0] * eps[1, 1]) if k >= 2 else 0.0
-                rows.append({**{c: rec[c] for c in keys}, "n": n, "loglik": loglik,
-                             "aic": big_l + 2.0 * km / n,
-                             "bic": big_l + km * math.log(n) / n,
-                             "hqic": big_l + 2.0 * km * math.log(math.log(n)) / n,
-                             "fpe": ((n + m) / (n - m)) ** k * math.exp(big_l),
+                rows.append({**{c: rec[c] for c in keys}, "n": fit["n"], **found,
                              "resid_corr": float(eps[0, 1] / denom) if denom > 0 else None})
             yield pd.DataFrame(rows, columns=[*keys, "n", "loglik", "aic", "bic", "hqic", "fpe",
                                               "resid_corr"])
@@ -157,6 +164,35 @@ def var_diagnostics(df: DataFrame, cols: list[str], by: list[str] | None = None)
     return moments.mapInPandas(solve, schema)
 
 
+def lag_order(df: DataFrame, cols: list[str], most: int = 10, by: list[str] | None = None) -> DataFrame:
+    """Information criteria for 1 to ``most`` lags: one row per ``(*by, lags)``.
+
+    All lags are fitted to the same target rows, so that their criteria compare.  The
+    ``best_`` columns mark the least value of each, with the fewest lags if equal.
+    Series that leave less than two rows beyond the regressors of ``most`` lags, or whose
+    regressors depend on each other, are left out.
+    """
+    keys, names, k = list(by or []), ("aic", "bic", "hqic", "fpe"), len(cols)
+    moments = var_moments(df, cols, keys, most)
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in moments.schema.fields if f.name in keys]
+                       + ["lags int", "n bigint", *(f"{c} double" for c in names), *(f"best_{c} boolean" for c in names)])
+
+    def compare(batches):
+        for pdf in batches:
+            rows = []
+            for rec in pdf.to_dict("records"):
+                fits = [_solve_var(rec, k, lags) for lags in range(most, 0, -1)] if rec["n"] > k * most + 2 else [None]
+                found = [_criteria(fit, k) for fit in reversed(fits) if fit]
+                if len(found) < most or None in found:
+                    continue
+                best = {c: min(range(most), key=lambda i: found[i][c]) for c in names}
+                rows += [[*(rec[c] for c in keys), i + 1, int(rec["n"]), *(f[c] for c in names), *(best[c] == i for c in names)]
+                         for i, f in enumerate(found)]
+            yield pd.DataFrame(rows, columns=[*keys, "lags", "n", *names, *(f"best_{c}" for c in names)])
+
+    return moments.mapInPandas(compare, schema)
+
+
 def var_outlook(df: DataFrame, cols: list[str], steps: int = 10, by: list[str] | None = None) -> DataFrame:
     """Forecasts of the ``steps`` rows after each series' end: ``(*by, step, last_date)``
     and, for every column, its forecast ``<col>`` and standard error ``<col>_se``.

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from seatrace.operators import decode as D
 from seatrace.operators import fleet as FL
 from seatrace.plans.log_jobs import _log, raw_reports
+from seatrace.session import stored
 from seatrace.sources.files import read_merged_csv, write_csv, write_id_list, write_json_records
 from seatrace.sources.tables import read_fleet_lists
+from seatrace.sources.text import read_id_list, read_raw_log
 
 DEFAULT_FLEET = "tankers_2021"
 POSITION_FIELDS = ["sog", "lat", "lng", "cog"]
@@ -148,30 +150,56 @@ def fleet_discovery(spark: SparkSession, tables_dir: str, lo: int = 80,
     return FL.distinct_vessels(FL.filter_ship_type(voyages, lo, hi))
 
 
-def discovered_fleet_activity(spark: SparkSession, tables_dir: str,
-                              threshold: float = 1.0) -> DataFrame:
+def _vessel_days(log: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Speed sums of every vessel-day, and whether the vessel named a ship type in ``[lo, hi)``.
+
+    The log is decoded once; the rows are stored, as the fleet and its speeds both come from them.
+    """
+    found = D.speeds_and_ship_types(log).groupBy(F.col("line_date").alias("date"), "mmsi").agg(
+        F.count("sog").alias("n_reports"), F.sum("sog").alias("sog_sum"),
+        F.coalesce(F.max((F.col("ship_type") >= lo) & (F.col("ship_type") < hi)), F.lit(False)).alias("in_fleet"))
+    return stored(found)
+
+
+def _activity_of(days: DataFrame, fleet: DataFrame, threshold: float) -> DataFrame:
+    days = days.filter("date is not null and n_reports > 0").withColumn(
+        "speed", F.col("sog_sum") / (F.col("n_reports") * 10.0))
+    return FL.daily_activity(FL.restrict_to_fleet(days, fleet), threshold).select("date", "avg_speed", "slow_count", "fast_count")
+
+
+def discovered_fleet_activity(spark: SparkSession, tables_dir: str, threshold: float = 1.0,
+                              lo: int = 80, hi: int = 90) -> DataFrame:
     """Daily activity of exactly the vessels found by ``fleet_discovery``."""
-    fleet = fleet_discovery(spark, tables_dir)
-    reports = raw_reports(spark, tables_dir, ["sog"])
-    speeds = FL.daily_vessel_speed(FL.restrict_to_fleet(reports, fleet, check_size=False))
-    return FL.daily_activity(speeds, threshold).select("date", "avg_speed", "slow_count",
-                                                       "fast_count")
+    days = _vessel_days(_log(spark, tables_dir), lo, hi)
+    return _activity_of(days, FL.distinct_vessels(days.filter("in_fleet")), threshold)
 
 
 def run_discovered_fleet_activity(spark: SparkSession, tables_dir: str, ids_path: str,
                                   out_path: str, threshold: float = 1.0) -> DataFrame:
     """Write the discovered id list, read it back as the fleet, write activity CSV."""
-    from seatrace.sources.text import read_id_list
-    write_id_list(fleet_discovery(spark, tables_dir), ids_path)
+    days = _vessel_days(_log(spark, tables_dir), 80, 90)
+    write_id_list(FL.distinct_vessels(days.filter("in_fleet")), ids_path)
     fleet = FL.fleet_ids(read_id_list(spark, ids_path + "/part-*", "discovered"))
-    reports = raw_reports(spark, tables_dir, ["sog"])
-    speeds = FL.daily_vessel_speed(FL.restrict_to_fleet(reports, fleet))
-    out = FL.daily_activity(speeds, threshold).select("date", "avg_speed", "slow_count",
-                                                      "fast_count")
+    out = _activity_of(days, fleet, threshold)
     write_csv(out, out_path)
     return out
 
 
+def run_log_tree_activity(spark: SparkSession, root: str, fleet: DataFrame, out_path: str,
+                          pattern: str | None = None, threshold: float = 1.0) -> DataFrame:
+    """Daily activity of ``fleet`` from a tree of raw text logs, written as CSV with a header.
+
+    ``root`` holds files in ``yyyy/MM/dd`` folders, at any depth; a line ends at a line
+    feed, a carriage return or both.  Returns the rows as they were written.
+    """
+    log = read_raw_log(spark, root, pattern, line_sep=None)
+    reports = D.decoded_positions(log, fields=["sog"]).withColumnRenamed("line_date", "date")
+    speeds = FL.daily_vessel_speed(FL.restrict_to_fleet(reports, fleet))
+    write_csv(FL.daily_activity(speeds, threshold).select("date", "avg_speed", "slow_count", "fast_count"), out_path)
+    schema = "date date, avg_speed double, slow_count bigint, fast_count bigint"
+    return spark.read.schema(schema).option("header", True).csv(out_path)
+
+
 def ship_type_daily_activity(spark: SparkSession, tables_dir: str,
                              threshold: float = 1.0) -> DataFrame:
     """Idle and moving vessels per ship-type decade and day.

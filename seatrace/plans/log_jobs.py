@@ -73,12 +73,16 @@ def voyage_decoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.decode_voyages(heads).select(*VOYAGE_DECODING_COLUMNS)
 
 
+def reports_of(log: DataFrame, mask_unavailable: bool = False) -> DataFrame:
+    """The dated, scaled position reports of some log lines."""
+    heads = D.decode_headers(D.messages(log), null_rejected=False)
+    return D.position_reports(D.decode_positions(heads, null_rejected=False), mask_unavailable)
+
+
 def position_reports(spark: SparkSession, tables_dir: str,
                      mask_unavailable: bool = False) -> DataFrame:
     """The dated, scaled position report table (see ``decode.position_reports``)."""
-    heads = D.decode_headers(D.messages(_log(spark, tables_dir)), null_rejected=False)
-    positions = D.decode_positions(heads, null_rejected=False)
-    return D.position_reports(positions, mask_unavailable)
+    return reports_of(_log(spark, tables_dir), mask_unavailable)
 
 
 def raw_reports(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:

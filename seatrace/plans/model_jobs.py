@@ -65,8 +65,7 @@ def saved_model_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
               .unionByName(idle_model_inputs(spark, tables_dir).withColumn("target", F.lit("slow_count"))))
     keys = ["fleet", "target"]
     scored = E.score_forecasts(inputs, latest.drop("saved_at"), by=keys)
-    finite = [F.abs(c) < F.lit(float("inf")) for c in ("forecast", "volatility")]
-    return (scored.filter(finite[0] & finite[1]).join(latest.select(*keys, "saved_at"), keys)
+    return (scored.join(latest.select(*keys, "saved_at"), keys)
             .select(*keys, "date", "saved_at", "forecast", "volatility"))
 
 

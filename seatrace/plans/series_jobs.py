@@ -175,6 +175,11 @@ def var_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
                              ["fleet"])
 
 
+def var_lag_order(spark: SparkSession, tables_dir: str, most: int = 10) -> DataFrame:
+    """How many past rows each fleet's autoregression needs, by the usual criteria."""
+    return V.lag_order(var_inputs(spark, tables_dir), ["adjusted_price", "fast_count"], most, ["fleet"])
+
+
 def var_outlook(spark: SparkSession, tables_dir: str, steps: int = 10) -> DataFrame:
     """Price and moving count of each fleet for the rows after its data end."""
     out = V.var_outlook(var_inputs(spark, tables_dir), ["adjusted_price", "fast_count"], steps, ["fleet"])

@@ -8,6 +8,8 @@ column order in a file never matters.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +44,26 @@ def write_json_records(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
+def _by_name(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with header lines, as text columns bound by name.
+
+    Files may order their columns differently: those with the same header are read
+    together.  Columns that a file lacks are null in its rows.
+    """
+    lines = spark.read.text(path).filter("value != ''").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"))
+    headers = (lines.filter("block = 0").groupBy("file").agg(F.min_by("value", "seq").alias("header"))
+               .groupBy("header").agg(F.collect_list("file").alias("files")).collect())
+    if len(headers) <= 1:
+        return spark.read.option("header", True).csv(path)
+    reader = spark.read.option("header", True)
+    if not set(path) & set("*?[{"):
+        reader = reader.option("basePath", path)  # keeps columns that folder names hold
+    tables = [reader.csv(row.files) for row in sorted(headers)]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def read_series_csv(spark: SparkSession, path: str, schema: StructType,
                     date_col: str = "date") -> DataFrame:
     """Load a dated CSV export with a header, binding columns by name.
@@ -50,7 +72,7 @@ def read_series_csv(spark: SparkSession, path: str, schema: StructType,
     do not parse become null.  The date column accepts ``yyyy/MM/dd`` and ISO.
     """
     from seatrace.functions.dates import text_date
-    raw = spark.read.option("header", True).csv(path)
+    raw = _by_name(spark, path)
     cols = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
@@ -69,7 +91,7 @@ def read_merged_csv(spark: SparkSession, path: str, schema: StructType,
     dropped, and the remaining cells are cast by name to ``schema``.
     """
     from seatrace.functions.dates import text_date
-    raw = spark.read.option("header", True).csv(path)
+    raw = _by_name(spark, path)
     raw = raw.filter(F.col(f"`{header_col}`") != header_col)
     cols = []
     for field in schema.fields:
