@@ -148,5 +148,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int =
     if plan.count() <= BROADCAST_SOURCES:
         plan = F.broadcast(plan)
     copies = F.explode(F.sequence(F.lit(1), _repeats(max_repeats).cast("int")))
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("_plan.source"))).filter(_repeats(max_repeats) > 0)
-            .select(*docs.columns, copies.alias("_copy")).drop("_copy"))
+    # The columns travel as one, so none of them can clash with those of the plan.
+    rows = docs.select("doc_id", "source", F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"))
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_plan.source"))).filter(_repeats(max_repeats) > 0)
+            .select("_row", copies).select("_row.*"))

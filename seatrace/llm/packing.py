@@ -15,6 +15,7 @@ empty texts are one end token.  Rows that repeat an id are packed one by one.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seatrace.llm import textbytes as tb
 
@@ -43,14 +45,18 @@ class Encoder:
 
     The tokenizer never joins a word with the white space after it.  A text is
     therefore cut before each run of ASCII white space, and only the distinct
-    pieces are tokenised.  Texts with other white space are one piece.
+    pieces are tokenised.  Texts with other white space, or with the tokenizer's special
+    tokens written out, are one piece.
     """
 
     def __init__(self, folder: str):
         import tiktoken
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as file:
+            self.special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        ranks = {token: rank for token, rank in ranks.items() if rank not in self.special.values()}
+        self.coder = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
         self.newline = self.coder.encode_ordinary("\n")[0]
         self.keys = np.zeros(0, np.uint64)
         self.rows = np.zeros(0, np.int64)
@@ -60,7 +66,7 @@ class Encoder:
     def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with ``END_ID`` at its end, and the offsets between texts."""
         data, offsets = tb.as_bytes(column)
-        starts, ends, plain = _pieces(data, offsets)
+        starts, ends, plain = _pieces(data, offsets, [token.encode() for token in self.special])
         hashes = tb.segment_hashes(data, starts, ends)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         self._learn(data, starts[first], ends[first], plain[first], keys)
@@ -94,7 +100,7 @@ class Encoder:
         if not plain.any():
             lengths = []
         for s, e in zip(starts[~plain], ends[~plain]):
-            parts.append(np.asarray(self.coder.encode_ordinary(data[s:e].tobytes().decode()), np.uint16))
+            parts.append(np.asarray(self.coder.encode(data[s:e].tobytes().decode(), allowed_special="all"), np.uint16))
             lengths.append([len(parts[-1])])
         order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
         rows = np.empty(len(new), np.int64)
@@ -106,7 +112,7 @@ class Encoder:
         self.keys, self.rows = keys[order], rows[order]
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pieces(data: np.ndarray, offsets: np.ndarray, special: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the pieces that the tokenizer handles independently.
 
     The third array tells which pieces stay independent next to a line end:
@@ -128,6 +134,14 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         for text in np.unique(np.searchsorted(offsets, odd[blank], "right") - 1):
             opens[offsets[text]:offsets[text + 1]] = False
             alone[text] = True
+    whole = data.tobytes() if special else b""
+    for token in special:
+        at = whole.find(token)
+        while at >= 0:
+            text = np.searchsorted(offsets, at, "right") - 1
+            opens[offsets[text]:offsets[text + 1]] = False
+            alone[text] = True
+            at = whole.find(token, offsets[text + 1])
     filled = offsets[:-1][np.diff(offsets) > 0]
     opens[filled] = True
     starts = np.flatnonzero(opens)
@@ -165,7 +179,7 @@ def pack(lengths: np.ndarray, prompts: np.ndarray | None = None, max_tokens: int
     demand = np.array(sorted(queues), np.int64).reshape(-1, 2)
     waiting = [queues[tuple(d)] for d in demand.tolist()]
     count = np.array([len(q) for q in waiting])
-    share = demand / (max_tokens, max_loss)
+    share = np.column_stack([demand / (max_tokens, max_loss), np.full(len(demand), 1 / max_segments)])
     offset = segments = lost = 0
     begun = len(pieces)
 
@@ -187,7 +201,7 @@ def pack(lengths: np.ndarray, prompts: np.ndarray | None = None, max_tokens: int
                 held = None
         while left and offset < max_tokens and segments < max_segments and lost < max_loss:
             fits = (count > 0) & (demand[:, 0] <= max_tokens - offset) & (demand[:, 1] <= max_loss - lost)
-            room = ((max_tokens - offset) / max_tokens, (max_loss - lost) / max_loss)
+            room = ((max_tokens - offset) / max_tokens, (max_loss - lost) / max_loss, 1 - segments / max_segments)
             value = np.where(fits, share @ room, -1.0)
             best = int(np.argmax(value))
             if value[best] < 0:
@@ -231,19 +245,21 @@ SCHEMA = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens: int = MAX_TOKENS,
                    max_segments: int = MAX_SEGMENTS, max_loss: int = MAX_LOSS_TOKENS,
-                   with_ids: bool = False) -> DataFrame:
+                   with_ids: bool = False, prompt_tokens: str | None = None) -> DataFrame:
     """One row per piece: where it lies in its document and in its sequence.
 
     ``with_ids`` adds the token ids themselves as ``ids``; otherwise a checksum
     of them (CRC-32 over little-endian 32-bit ids) stands for the piece.  The
     tokenizer's folder defaults to the ``TOKENIZER_DIR`` environment variable.
+    For instruction data, ``prompt_tokens`` names a column that counts the leading tokens
+    of each document that bear no loss (null: none).
     """
     tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_dir)
         sequences = TaskContext.get().partitionId() << 32
-        window: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+        window: list[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
@@ -252,7 +268,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens
             ids = np.concatenate([w[1] for w in window])
             lengths = np.concatenate([np.diff(w[2]) for w in window])
             first = np.cumsum(lengths) - lengths
-            cells = np.array(pack(lengths, None, max_tokens, max_segments, max_loss), np.int64).reshape(-1, 5).T
+            cells = np.array(pack(lengths, np.concatenate([w[3] for w in window]), max_tokens, max_segments, max_loss), np.int64).reshape(-1, 5).T
             item, start, length, sequence, offset = cells
             begin = first[item] + start
             parts = [ids[b:b + n].astype("<u4") for b, n in zip(begin, length)]
@@ -269,7 +285,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens
         for batch in batches:
             for piece in tb.steps(batch, "text"):
                 ids, offsets = encoder.encode(piece.column(1))
-                window.append((piece.column(0), ids, offsets))
+                window.append((piece.column(0), ids, offsets, piece.column(2).to_numpy()))
                 size += len(ids)
                 if size >= WINDOW_TOKENS:
                     yield flush()
@@ -278,4 +294,5 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, {SCHEMA}" + (", ids array<int>" if with_ids else "")
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    prompts = F.coalesce(F.col(prompt_tokens), F.lit(0)) if prompt_tokens else F.lit(0)
+    return docs.select("doc_id", "text", prompts.cast("long").alias("prompts")).mapInArrow(run, schema)

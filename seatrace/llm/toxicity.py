@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatrace.llm import textbytes as tb
+from seatrace.session import stored
 
 #: Most labelled texts that a fit reads.
 SAMPLE_ROWS = 16_000
@@ -35,6 +36,8 @@ GRAMS = (4, 6, 8)
 TABLE_BITS = 20
 #: N-grams that get a weight of their own: those that tell the classes apart best.
 FEATURES = 768
+#: Penalty on the squared weights of the scaled n-grams.
+RIDGE = 1.0
 
 
 def gram_slots(data: np.ndarray, size: int) -> np.ndarray:
@@ -83,56 +86,46 @@ def score_texts(column, weights: np.ndarray, intercept: float) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit_weights(batches: list[tuple[pa.Array, np.ndarray]]) -> tuple[np.ndarray, float]:
-    """Weights per table slot and the intercept, from ``(texts, labels)`` batches.
+def _by_text(texts, column_of: np.ndarray, features: int) -> np.ndarray:
+    """Rate per word of each chosen n-gram in each text; ``column_of`` gives the column of a slot, or -1."""
+    data, offsets, n_words = _framed(texts)
+    owner, n = tb.owners(offsets), len(n_words)
+    cells = np.zeros(n * features)
+    for slots, inside in _grams(data[:-1], offsets):
+        column = column_of[slots]
+        hit = inside & (column >= 0)
+        cells += np.bincount(owner[:len(slots)][hit] * features + column[hit], minlength=len(cells))
+    return (cells.reshape(n, features) / n_words[:, None]).astype(np.float32)
+
+
+def slot_rates(texts, toxic: np.ndarray) -> np.ndarray:
+    """Per table slot the summed rates of clean and of toxic texts, and the summed squares of all."""
+    out = np.zeros((3, 1 << TABLE_BITS))
+    data, offsets, n_words = _framed(texts)
+    owner = tb.owners(offsets)
+    for slots, inside in _grams(data[:-1], offsets):
+        own, slots = owner[:len(slots)][inside], slots[inside]
+        rate = 1.0 / n_words[own]
+        for c in (0, 1):
+            out[c] += np.bincount(slots, rate * (toxic[own] == c), out.shape[1])
+        out[2] += np.bincount(slots, rate ** 2, out.shape[1])
+    return out
+
+
+def fit_weights(x: np.ndarray, toxic: np.ndarray, ratio: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of the rates ``x`` (texts by n-grams) and the intercept.
 
-    With a single class, or no texts at all, every score is the share of toxic labels.
+    Each rate is scaled by the log-count ratio of its n-gram, so the penalty weighs least
+    on the n-grams that naive Bayes trusts most.
     """
-    labels = np.concatenate([y for _, y in batches]) if batches else np.zeros(0)
-    size = 1 << TABLE_BITS
-    positive = float(labels.sum())
-    if positive in (0, len(labels)):
-        share = (positive + 0.5) / (len(labels) + 1)
-        return np.zeros(size, np.float32), float(np.log(share / (1 - share)))
-
-    rates = np.zeros((2, size))
-    squares = np.zeros(size)
-    for texts, y in batches:
-        data, offsets, n_words = _framed(texts)
-        owner = tb.owners(offsets)
-        for slots, inside in _grams(data[:-1], offsets):
-            own = owner[:len(slots)][inside]
-            rate = 1.0 / n_words[own]
-            for c in (0, 1):
-                of = y[own] == c
-                rates[c] += np.bincount(slots[inside][of], rate[of], size)
-            squares += np.bincount(slots[inside], rate ** 2, size)
-    mean = rates / np.array([[len(labels) - positive], [positive]])
-    spread = np.sqrt(squares / len(labels)) + 1e-5
-    chosen = np.argsort(-np.abs(mean[1] - mean[0]) / spread, kind="stable")[:FEATURES]
-    ratio = np.log((mean[1][chosen] + 1e-5) / (mean[0][chosen] + 1e-5))
-    column_of = np.full(size, -1)
-    column_of[chosen] = np.arange(FEATURES)
-
-    rows = []
-    for texts, y in batches:
-        data, offsets, n_words = _framed(texts)
-        owner = tb.owners(offsets)
-        cells = np.zeros(len(y) * FEATURES)
-        for slots, inside in _grams(data[:-1], offsets):
-            column = column_of[slots]
-            hit = inside & (column >= 0)
-            cells += np.bincount(owner[:len(slots)][hit] * FEATURES + column[hit], minlength=len(cells))
-        rows.append((cells.reshape(len(y), FEATURES) / n_words[:, None] * ratio).astype(np.float32))
-    x = np.concatenate(rows)
-    scale = x.std(0) + 1e-6
-    beta, intercept = _logistic(x / scale, labels)
-    weights = np.zeros(size, np.float32)
-    weights[chosen] = beta / scale * ratio
-    return weights, intercept
-
-
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 25):
+    scaled = x * ratio.astype(np.float32)
+    size = float(np.sqrt(np.mean(scaled ** 2))) or 1.0
+    scaled /= size
+    beta, intercept = _logistic(scaled, toxic, RIDGE)
+    return beta * ratio / size, intercept
+
+
+def _logistic(x: np.ndarray, y: np.ndarray, ridge: float, rounds: int = 25):
     """Ridge-penalised logistic regression by Newton steps."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     beta = np.zeros(x.shape[1])
@@ -175,8 +168,10 @@ class ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic) and the texts of ``docs`` (doc_id, text).
 
-    The sample is bounded, so its ids are safe to broadcast and one task can
-    hold its texts; only the weights return to the driver.
+    The sample's ids are bounded, so they are safe to broadcast.  Its texts are only read
+    where they lie: one pass sums the rates of all n-grams, a second one takes those of the
+    ``FEATURES`` best from each text, and the fit sees that table alone.  With a single class,
+    or no texts at all, every score is the share of toxic labels.
     """
     sample = (labels.filter("toxic is not null and doc_id is not null")
               .groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").cast("int").alias("_toxic"))
@@ -184,19 +179,52 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     texts = (docs.select("doc_id", "text")
              .join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "_toxic"))
 
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        for batch in batches:
+            for piece in tb.steps(batch, "text"):
+                yield piece.column(0), piece.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros((3, 1 << TABLE_BITS)), np.zeros(2)
+        for column, toxic in pieces(batches):
+            total += slot_rates(column, toxic)
+            n += np.bincount(toxic, minlength=2)[:2]
+        slots = np.flatnonzero(total[2])
+        values = np.column_stack([total[:, slots], [*n, 0]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), *map(pa.array, values)],
+                                         ["slot", "clean", "toxic", "squares"])
+
+    rates = stored(texts.mapInArrow(sums, "slot long, clean double, toxic double, squares double")
+                   .groupBy("slot").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "squares"))))
+    clean, toxic = next(((r.clean, r.toxic) for r in rates.filter("slot = -1").collect()), (0.0, 0.0))
+    if not clean or not toxic:
+        share = (toxic + 0.5) / (clean + toxic + 1)
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), float(np.log(share / (1 - share))))
+
+    means = F.col("clean") / clean, F.col("toxic") / toxic
+    spread = F.sqrt(F.col("squares") / (clean + toxic)) + 1e-5
+    chosen = (rates.filter("slot >= 0")
+              .select("slot", F.log((means[1] + 1e-5) / (means[0] + 1e-5)).alias("ratio"),
+                      (F.abs(means[1] - means[0]) / spread).alias("tells"))
+              .orderBy(F.desc("tells"), "slot").limit(FEATURES).toPandas())
+    slots, ratio = chosen.slot.to_numpy(np.int64), chosen.ratio.to_numpy()
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column_of = np.full(1 << TABLE_BITS, -1)
+        column_of[slots] = np.arange(len(slots))
+        for column, toxic in pieces(batches):
+            table = _by_text(column, column_of, len(slots))
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in table], pa.binary()), pa.array(toxic)], ["x", "toxic"])
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(piece.column(0), piece.column(1).to_numpy(zero_copy_only=False).astype(np.int64))
-                 for batch in batches for piece in tb.steps(batch, "text")]
-        weights, intercept = fit_weights(parts)
-        slots = np.flatnonzero(weights)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.append(slots, -1)), pa.array(np.append(weights[slots].astype(float), intercept))],
-            ["slot", "weight"])
-
-    rows = texts.repartition(1).mapInArrow(train, "slot long, weight double").toPandas()
-    own = rows.slot >= 0
-    return ToxicityModel(rows.slot[own].to_numpy(), rows.weight[own].to_numpy(np.float32),
-                         float(rows.weight[~own].iloc[0]) if (~own).any() else 0.0)
+        x, toxic = zip(*((np.frombuffer(b"".join(batch.column(0).to_pylist()), np.float32), batch.column(1).to_numpy())
+                         for batch in batches))
+        weights, intercept = fit_weights(np.concatenate(x).reshape(-1, len(slots)), np.concatenate(toxic), ratio)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(weights, intercept))], ["weight"])
+
+    fitted = (texts.mapInArrow(features, "x binary, toxic long").repartition(1)
+              .mapInArrow(train, "weight double").toPandas().weight.to_numpy())
+    return ToxicityModel(slots, fitted[:-1].astype(np.float32), float(fitted[-1]))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
