@@ -28,6 +28,10 @@ DAMPING = 0.85
 #: The walk ends when no host's score changes by more than this share of it in ``STEPS`` steps.
 TOLERANCE = 1e-5
 STEPS = 6
+#: Edges per task of a walk; a small graph is not spread over many tasks.
+EDGES_PER_TASK = 500_000
+#: Most hosts that are sent to all tasks to judge their pages; more are joined by shuffle.
+HOSTS_IN_MEMORY = 100_000
 #: Share of distrust above which a host is blocked.
 BLOCK_SHARE = 0.5
 
@@ -91,6 +95,8 @@ def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, dam
     against each host's own score, so a host that was just reached keeps the
     walk going, however far it is from the seeds and however small its score.
     """
+    tasks = edges.count() // EDGES_PER_TASK + 1
+    edges, seeds = stored(edges.coalesce(tasks)), stored(seeds.coalesce(tasks))
     start = seeds.select("walk", "host", (F.col("score") * (1 - damping)).alias("score"))
     state, change = seeds, 1.0
     while change > tolerance:
@@ -98,7 +104,8 @@ def spread(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, dam
         for _ in range(STEPS):
             moved = (edges.join(state.withColumnRenamed("host", "src"), ["walk", "src"])
                      .select("walk", F.col("dst").alias("host"), (F.col("score") * F.col("weight") * damping).alias("score")))
-            state = moved.unionByName(start).groupBy("walk", "host").agg(F.sum("score").alias("score"))
+            state = (moved.unionByName(start).coalesce(tasks).groupBy("walk", "host")
+                     .agg(F.sum("score").alias("score")).coalesce(tasks))
         state = stored(state)
         share = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))) / F.col("score")
         change = state.join(before, ["walk", "host"], "left").agg(F.coalesce(F.max(share), F.lit(0.0))).first()[0]
@@ -109,11 +116,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, block_share: float = BLOCK_SH
     """``page_id, host, path``, the deciding ``rule`` (or null) and the ``verdict`` of every page."""
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     hosts = stored(urls.groupBy("host").agg(F.count("*").alias("n_pages")))
+    # A host may hold a large share of all pages: its pages stay where they are while hosts are few.
+    spread_out = F.broadcast if hosts.count() <= HOSTS_IN_MEMORY else (lambda table: table)
     known = stored(hosts.join(rules_by_host(hosts, rules), "host", "left"))
     first = F.expr("get(filter(rules, r -> startswith(path, r.prefix)), 0)")
 
     # Seeds: hosts by their pages that a rule allows or blocks.
-    ruled = (urls.join(known, "host").select("host", first.alias("r")).filter("r is not null")
+    ruled = (urls.join(spread_out(known), "host").select("host", first.alias("r")).filter("r is not null")
              .groupBy("host", "r.verdict").agg(F.count("*").cast("double").alias("score")))
     seeds = stored(ruled.select(F.col("verdict").alias("walk"), "host", "score"))
     totals = seeds.groupBy("walk").agg(F.sum("score").alias("total"))
@@ -122,7 +131,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, block_share: float = BLOCK_SH
     back = forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
     into = back.groupBy("src").agg(F.sum("weight").alias("total"))
     back = back.join(into, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("weight"))
-    edges = stored(forward.withColumn("walk", F.lit("allow")).unionByName(back.withColumn("walk", F.lit("block"))))
+    edges = (forward.withColumn("walk", F.lit("allow")).unionByName(back.withColumn("walk", F.lit("block"))))
     score = (spread(edges, seeds).groupBy("host")
              .agg(F.sum(F.when(F.col("walk") == "allow", F.col("score"))).alias("trust"),
                   F.sum(F.when(F.col("walk") == "block", F.col("score"))).alias("distrust")))
@@ -131,6 +140,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, block_share: float = BLOCK_SH
     judged = known.join(score, "host", "left").select(
         "host", "rules", trust.alias("trust"), distrust.alias("distrust"),
         F.when(distrust > block_share * (trust + distrust), "block").otherwise("allow").alias("by_links"))
-    return (urls.join(judged, "host").withColumn("r", first)
+    return (urls.join(spread_out(judged), "host").withColumn("r", first)
             .select("page_id", "host", "path", F.col("r.rule").alias("rule"),
                     F.coalesce("r.verdict", "by_links").alias("verdict"), "trust", "distrust"))
