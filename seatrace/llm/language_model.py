@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from seatrace.llm import textbytes as tb
 from seatrace.llm.elias_fano import EliasFano
-from seatrace.session import stored
+from seatrace.session import new_work_dir
 
 #: Occurrences from which a pair or triple is in the trie.
 LEAST = 2
@@ -50,6 +50,13 @@ PART_TOKENS, BLOCK_TOKENS = 1 << 21, 1 << 20
 KEY_BITS, WORD_BITS = 62, 32
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as a compressed table in the shared checkpoint folder, computed once."""
+    path = new_work_dir(df.sparkSession, "language-model")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def token_hashes(column) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes of all texts, an end token before and after each, and the offsets between texts."""
     data, offsets = tb.as_bytes(column)
@@ -93,7 +100,7 @@ def count_tokens(train: DataFrame) -> DataFrame:
                     yield found.take()
         yield found.take()
 
-    return stored(train.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    return _kept(train.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
 
 
 def look_up(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -233,7 +240,7 @@ def count_ngrams(train: DataFrame, parts: int, least: int = LEAST) -> DataFrame:
                  pa.array(words[w[at]]), pa.array(np.append(total[total >= least], n[triples]))], ["u", "v", "w", "n"])
 
     blocks = text_blocks(train, parts, True).repartition("part").sortWithinPartitions("part")
-    return stored(blocks.mapInArrow(count, "u long, v long, w long, n long"))
+    return _kept(blocks.mapInArrow(count, "u long, v long, w long, n long"))
 
 
 def _backoff(taken: F.Column, covered: F.Column) -> F.Column:
@@ -247,17 +254,17 @@ def weigh_ngrams(ngrams: DataFrame, counts: DataFrame, size: int) -> tuple[DataF
     single = (F.col("n_w") + 1) / size
     pairs = (ngrams.filter("u = 0").join(counts.select(F.col("key").alias("w"), F.col("n").alias("n_w")), "w")
              .select("v", "w", "n", single.alias("single")))
-    contexts = stored(pairs.groupBy("v").agg(F.sum(left).alias("taken"), F.sum("single").alias("covered"))
+    contexts = _kept(pairs.groupBy("v").agg(F.sum(left).alias("taken"), F.sum("single").alias("covered"))
                       .join(counts.select(F.col("key").alias("v"), F.col("n").alias("n_v")), "v")
                       .select("v", "n_v", _backoff(F.col("taken") / F.col("n_v"), F.col("covered")).alias("backoff")))
-    pairs = stored(pairs.join(contexts, "v").select(
+    pairs = _kept(pairs.join(contexts, "v").select(
         "v", "w", "n", F.log10(left / F.col("n_v")).alias("log"), (F.log10("single") + F.col("backoff")).alias("shorter")))
     same = Window.partitionBy("u", "v")
     triples = (ngrams.filter("u != 0").join(pairs.select("v", "w", "log"), ["v", "w"])
                .join(pairs.select(F.col("v").alias("u"), F.col("w").alias("v"), F.col("n").alias("n_uv")), ["u", "v"])
                .withColumn("p", left / F.col("n_uv"))
                .withColumn("backoff", _backoff(F.sum("p").over(same), F.sum(F.pow(F.lit(10.0), "log")).over(same))))
-    triples = stored(triples.select("u", "v", "w", (F.log10("p") - F.col("backoff") - F.col("log")).alias("gain"), "backoff"))
+    triples = _kept(triples.select("u", "v", "w", (F.log10("p") - F.col("backoff") - F.col("log")).alias("gain"), "backoff"))
     after = triples.groupBy(F.col("u").alias("v"), F.col("v").alias("w")).agg(F.first("backoff").alias("backoff"))
     gain = F.col("log") - F.col("shorter") + F.coalesce("backoff", F.lit(0.0))
     return (pairs.join(after, ["v", "w"], "left").select(F.lit(0).cast("long").alias("u"), "v", "w", gain.alias("gain"))
@@ -347,7 +354,7 @@ def build_parts(gains: DataFrame, parts: int) -> DataFrame:
             yield finish()
 
     placed = gains.select("u", "v", "w", F.col("gain").cast("float")).mapInArrow(place, "part int, u long, pair long, gain float")
-    return stored(placed.repartition("part").sortWithinPartitions("part").mapInArrow(build, _PARTS))
+    return _kept(placed.repartition("part").sortWithinPartitions("part").mapInArrow(build, _PARTS))
 
 
 @dataclass
@@ -372,7 +379,7 @@ def train_model(train: DataFrame, share: float = SHARE) -> tuple[NgramTrie, Data
         train = train.withColumn("doc_id", F.lit(0).cast("long"))
     gains, backoff = weigh_ngrams(count_ngrams(train, n_parts), counts, total + distinct + 1)
     parts = build_parts(gains, n_parts)
-    counts = stored(counts.join(backoff, "key", "left").select("key", "n", F.coalesce("backoff", F.lit(0.0)).alias("backoff")))
+    counts = _kept(counts.join(backoff, "key", "left").select("key", "n", F.coalesce("backoff", F.lit(0.0)).alias("backoff")))
     frequent = counts.filter(F.col("n") >= total * share).toPandas()  # at most 1 / share rows
     words = frequent["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)

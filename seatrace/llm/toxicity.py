@@ -36,6 +36,8 @@ GRAMS = (4, 6, 8)
 TABLE_BITS = 20
 #: N-grams that get a weight of their own: those that tell the classes apart best.
 FEATURES = 768
+#: Tasks that share the texts of a fit, and text that a task handles at once.
+FIT_TASKS, STEP_BYTES = 8, 1 << 20
 #: Penalty on the squared weights of the scaled n-grams.
 RIDGE = 1.0
 
@@ -168,20 +170,20 @@ class ToxicityModel:
 def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on ``labels`` (doc_id, toxic) and the texts of ``docs`` (doc_id, text).
 
-    The sample's ids are bounded, so they are safe to broadcast.  Its texts are only read
-    where they lie: one pass sums the rates of all n-grams, a second one takes those of the
+    The sample's ids are bounded, so they are safe to broadcast.  Its texts are gathered in
+    ``FIT_TASKS`` tasks, which read them piece by piece: one pass sums the rates of all n-grams, a second one takes those of the
     ``FEATURES`` best from each text, and the fit sees that table alone.  With a single class,
     or no texts at all, every score is the share of toxic labels.
     """
     sample = (labels.filter("toxic is not null and doc_id is not null")
               .groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").cast("int").alias("_toxic"))
               .orderBy(F.xxhash64("_id"), "_id").limit(sample_rows))
-    texts = (docs.select("doc_id", "text")
-             .join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", "_toxic"))
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
+                   .select("text", "_toxic").repartition(FIT_TASKS))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
         for batch in batches:
-            for piece in tb.steps(batch, "text"):
+            for piece in tb.steps(batch, "text", STEP_BYTES):
                 yield piece.column(0), piece.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,10 +193,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
             n += np.bincount(toxic, minlength=2)[:2]
         slots = np.flatnonzero(total[2])
         values = np.column_stack([total[:, slots], [*n, 0]])
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), *map(pa.array, values)],
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), *map(pa.array, values.astype(np.float32))],
                                          ["slot", "clean", "toxic", "squares"])
 
-    rates = stored(texts.mapInArrow(sums, "slot long, clean double, toxic double, squares double")
+    rates = stored(texts.mapInArrow(sums, "slot long, clean float, toxic float, squares float")
                    .groupBy("slot").agg(*(F.sum(c).alias(c) for c in ("clean", "toxic", "squares"))))
     clean, toxic = next(((r.clean, r.toxic) for r in rates.filter("slot = -1").collect()), (0.0, 0.0))
     if not clean or not toxic:
@@ -232,7 +234,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
         for batch in batches:
-            for piece in tb.steps(batch, "text"):
+            for piece in tb.steps(batch, "text", STEP_BYTES):
                 scores = score_texts(piece.column(1), table, model.intercept)
                 yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(scores)], ["doc_id", "score"])
 
@@ -245,7 +247,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.table()
         for batch in batches:
-            for piece in tb.steps(batch, "text"):
+            for piece in tb.steps(batch, "text", STEP_BYTES):
                 texts = piece.column(piece.schema.get_field_index("text"))
                 yield piece.filter(pa.array(score_texts(texts, table, model.intercept) < threshold))
 
