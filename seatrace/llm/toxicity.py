@@ -120,16 +120,16 @@ def fit_weights(x: np.ndarray, toxic: np.ndarray, ratio: np.ndarray) -> tuple[np
     Each rate is scaled by the log-count ratio of its n-gram, so the penalty weighs least
     on the n-grams that naive Bayes trusts most.
     """
-    scaled = x * ratio.astype(np.float32)
-    size = float(np.sqrt(np.mean(scaled ** 2))) or 1.0
-    scaled /= size
+    scaled = np.ones((len(x), x.shape[1] + 1), np.float32)  # the last column is the intercept's
+    np.multiply(x, ratio.astype(np.float32), out=scaled[:, :-1])
+    size = float(np.sqrt(np.mean([np.mean(column ** 2) for column in scaled[:, :-1].T]))) or 1.0
+    scaled[:, :-1] /= size
     beta, intercept = _logistic(scaled, toxic, RIDGE)
     return beta * ratio / size, intercept
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float, rounds: int = 25):
-    """Ridge-penalised logistic regression by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    """Ridge-penalised logistic regression by Newton steps; the last column of ``x`` is all ones."""
     beta = np.zeros(x.shape[1])
     penalty = np.full(len(beta), ridge)
     penalty[-1] = 1e-6
@@ -142,7 +142,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float, rounds: int = 25):
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         weight = np.maximum(p * (1 - p), 1e-6).astype(np.float32)
-        step = np.linalg.solve((x * weight[:, None]).T @ x + np.diag(penalty),
+        bend = np.diag(penalty)
+        for rows in range(0, len(x), 1000):  # a block at a time, to hold no second table
+            part = slice(rows, rows + 1000)
+            bend += (x[part] * weight[part, None]).T @ x[part]
+        step = np.linalg.solve(bend,
                                x.T @ (y - p) - penalty * beta)
         size = 1.0
         while (now := loss(beta + size * step)) > best and size > 1e-4:
