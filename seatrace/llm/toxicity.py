@@ -131,7 +131,7 @@ def fit_weights(x: np.ndarray, toxic: np.ndarray, ratio: np.ndarray) -> tuple[np
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float, rounds: int = 25):
     """Ridge-penalised logistic regression by Newton steps; the last column of ``x`` is all ones."""
     beta = np.zeros(x.shape[1])
-    penalty = np.full(len(beta), ridge)
+    penalty = np.full(len(beta), float(ridge))
     penalty[-1] = 1e-6
 
     def loss(at: np.ndarray) -> float:
