@@ -13,7 +13,7 @@ from helpers import assert_same, spark_rows
 from seatrace.operators import decode as D
 from seatrace.operators import fleet as FL
 from seatrace.operators import var as V
-from seatrace.plans import fleet_jobs, series_jobs
+from seatrace.plans import fleet_jobs, log_jobs, series_jobs
 from seatrace.sources import files, text
 from seatrace.sources.tables import read_fleet_lists
 
@@ -98,3 +98,11 @@ def test_autoregressions_with_several_lags(spark, medium):
         assert own["best_bic"].tolist() == [i == int(np.argmin(bic)) for i in range(10)]
     short = inputs.filter(F.col("date").isNull())
     assert V.lag_order(short, cols, 10, ["fleet"]).count() == 0
+
+
+def test_activity_of_discovered_vessels_equals_that_of_their_ids(spark, small, odd):
+    columns = ["date", "avg_speed", "slow_count", "fast_count"]
+    for folder in (small, odd):
+        reports = log_jobs.raw_reports(spark, folder, ["sog"])
+        speeds = FL.daily_vessel_speed(FL.restrict_to_fleet(reports, fleet_jobs.fleet_discovery(spark, folder)))
+        assert_same(spark_rows(fleet_jobs.discovered_fleet_activity(spark, folder)), spark_rows(FL.daily_activity(speeds, 1.0)), columns)
