@@ -17,8 +17,8 @@ The stages follow the radio format:
 A bad line gets a ``reject_reason`` and never fails the job.  Every stage is
 built from native expressions, so the whole decode runs inside whole-stage
 code generation with no Python.  Single-line messages never shuffle; only
-fragments of multi-part messages are windowed, partitioned by file and
-sequence id (a file is one station-day, so no partition grows with the log).
+fragments of multi-part messages are windowed, partitioned by sequence id and
+block of lines of a file, so not even one huge file makes a large partition.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ _HEX2 = r"^[0-9A-Fa-f]{2}$"
 _UINT = r"^[0-9]+$"
 _INT = r"^[+-]?[0-9]+$"
 
+# Lines of one file whose multi-part messages are put together in one task.
+BLOCK_LINES = 100_000
+
 FRAGMENT_COLUMNS = ["tag", "total", "part", "seq_id", "channel", "payload", "pad_bits"]
 
 
@@ -184,57 +187,64 @@ def assemble_messages(frags: DataFrame, multi: DataFrame | None = None,
                       F.lit(None).cast("string").alias("reject_reason"),
                       F.array(F.struct("line_no", "value")).alias("lines")))
 
-    multi = (frags if multi is None else multi).filter(F.col("total") > 1)
-    order = ["line_no", "part", "payload", "channel", "pad_bits"]
-    w = Window.partitionBy("path", "seq_id").orderBy(*order)
-    cont = ((F.col("part") >= 2) & (F.col("part") <= F.col("total"))
-            & (F.lag("total").over(w) == F.col("total"))
-            & (F.lag("part").over(w) == F.col("part") - 1))
-    multi = multi.withColumn("_cont", F.coalesce(cont, F.lit(False)))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    multi = multi.withColumn("_seg", F.sum(F.when(F.col("_cont"), 0).otherwise(1)).over(running))
-
-    ws = Window.partitionBy("path", "seq_id", "_seg").orderBy(*order)
-    whole = ws.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    multi = multi.withColumns({
-        "_pos": F.row_number().over(ws),
-        "_first_part": F.first("part").over(whole),
-        "_last_part": F.last("part").over(whole),
-        "_n": F.count(F.lit(1)).over(whole),
-        "_payload": F.array_join(F.collect_list("payload").over(whole), ""),
-        "_channel": F.last("channel").over(whole),
-        "_pad": F.last("pad_bits").over(whole),
-        "_lines": F.collect_list(F.struct("line_no", "value")).over(whole),
-    })
+    runs = _fragment_runs((frags if multi is None else multi).filter(F.col("total") > 1), keep)
+    # A run that starts at part 1 is one row; each fragment of any other run is a stray.
+    rows = runs.select("path", F.explode(
+        F.when(F.col("_parts")[0]["part"] == 1, F.array("_parts"))
+        .otherwise(F.transform("_parts", lambda p: F.array(p)))).alias("_parts"))
+    rows = rows.select("path", F.col("_parts")[0].alias("_first"), F.element_at("_parts", -1).alias("_last"), "_parts")
+    cols = {c: F.col(f"_first.{c}") for c in keep}
     if "arrived_at" in keep:
-        multi = multi.withColumns({
-            "_arr": F.max("arrived_at").over(whole),
-            "_no_arr": F.count_if(F.col("arrived_at").isNull()).over(whole),
-        })
-    # A run that starts at part 1 is reported once, on its first fragment;
-    # every fragment of a segment that does not start at part 1 is a stray.
-    is_run = F.col("_first_part") == 1
-    multi = multi.filter(~is_run | (F.col("_pos") == 1))
-
-    def pick(run_value, own):
-        return F.when(is_run, run_value).otherwise(F.col(own))
-
-    cols = {c: F.col(c) for c in keep}
-    if "arrived_at" in keep:
-        cols["arrived_at"] = pick(F.when(F.col("_no_arr") == 0, F.col("_arr")), "arrived_at")
-    grouped = multi.select(
-        "path", "line_no", *[cols[c].alias(c) for c in keep],
-        F.when(is_run, F.col("_n").cast("int")).otherwise(1).alias("n_parts"),
-        pick(F.col("_payload"), "payload").alias("payload"),
-        pick(F.col("_channel"), "channel").alias("channel"),
-        pick(F.col("_pad"), "pad_bits").alias("pad_bits"),
-        F.when(~is_run | (F.col("_last_part") != F.col("total")), "incomplete")
-        .alias("reject_reason"),
-        F.when(is_run, F.col("_lines"))
-        .otherwise(F.array(F.struct("line_no", "value"))).alias("lines"))
+        arrivals = F.transform("_parts", lambda p: p["arrived_at"])
+        cols["arrived_at"] = F.when(~F.exists(arrivals, lambda t: t.isNull()), F.array_max(arrivals))
+    whole = (F.col("_first.part") == 1) & (F.col("_last.part") == F.col("_last.total"))
+    grouped = rows.select(
+        "path", F.col("_first.line_no").alias("line_no"), *[cols[c].alias(c) for c in keep],
+        F.size("_parts").alias("n_parts"),
+        F.array_join(F.transform("_parts", lambda p: p["payload"]), "").alias("payload"),
+        F.col("_last.channel").alias("channel"), F.col("_last.pad_bits").alias("pad_bits"),
+        F.when(~whole, "incomplete").alias("reject_reason"),
+        F.transform("_parts", lambda p: F.struct(p["line_no"].alias("line_no"), p["value"].alias("value"))).alias("lines"))
     return single.unionByName(grouped)
 
 
+def _fragment_runs(multi: DataFrame, keep: list[str]) -> DataFrame:
+    """Runs of successive parts as ``path, _parts``, the fragments in line order.
+
+    Each block of ``BLOCK_LINES`` lines of a file is cut into runs by itself, so a
+    file of any length spreads over many tasks.  Only a block's first and last run can
+    go on in another block: these two then meet those of the file's other blocks.
+    """
+    order = ["line_no", "part", "payload", "channel", "pad_bits"]
+    lane = ["path", "seq_id"]
+
+    def starts(w, last_total, last_part):
+        follows = ((F.col("part") >= 2) & (F.col("part") <= F.col("total"))
+                   & (F.lag(last_total).over(w) == F.col("total"))
+                   & (F.lag(last_part).over(w) == F.col("part") - 1))
+        return ~F.coalesce(follows, F.lit(False))
+
+    def numbered(df, w, start, name):
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn("_start", start).withColumn(name, F.sum(F.col("_start").cast("int")).over(running))
+
+    multi = multi.withColumn("_block", F.floor(F.col("line_no") / BLOCK_LINES))
+    in_block = Window.partitionBy(*lane, "_block").orderBy(*order)
+    pieces = numbered(multi, in_block, starts(in_block, "total", "part"), "_piece").groupBy(*lane, "_block", "_piece").agg(
+        F.sort_array(F.collect_list(F.struct(*order, "total", "value", *keep))).alias("_parts"))
+
+    next_piece = F.lead("_piece").over(Window.partitionBy(*lane, "_block").orderBy("_piece"))
+    pieces = pieces.withColumn("_open", (F.col("_piece") == 1) | next_piece.isNull())
+    pieces = pieces.select(
+        *lane, "_block", "_piece", "_parts", F.when(~F.col("_open"), F.col("_block")).alias("_inner"),
+        F.col("_parts")[0]["part"].alias("part"), F.col("_parts")[0]["total"].alias("total"),
+        F.element_at("_parts", -1)["part"].alias("_last_part"))
+    across = Window.partitionBy(*lane, "_inner").orderBy("_block", "_piece")
+    begins = (F.col("_piece") > 1) | starts(across, "total", "_last_part")
+    return (numbered(pieces, across, begins, "_run").groupBy(*lane, "_inner", "_run")
+            .agg(F.sort_array(F.flatten(F.collect_list("_parts"))).alias("_parts")))
+
+
 def maybe_multipart(value: Column) -> Column:
     """Cheap pre-check: the line's second comma/star field is a number above 1.
 
@@ -391,20 +401,25 @@ def decoded_positions(log: DataFrame, check_type: bool = True,
     return _accepted(decode_positions(headers, check_type, fields, null_rejected=False))
 
 
-def speeds_and_ship_types(log: DataFrame) -> DataFrame:
-    """Log to ``line_date, mmsi, sog, ship_type`` of all position and voyage reports.
+def positions_and_voyages(log: DataFrame, positions: list[str], voyages: list[str]) -> DataFrame:
+    """Log to its position and voyage reports side by side, from one decode.
 
-    A position report has a speed only, a voyage report a ship type only.  Both come
-    from one pass over the decoded headers.
+    Columns: ``path, line_no, line_date, mmsi``, then the named raw fields.  Those of
+    voyage reports are null on position reports, and the other way round.
     """
     heads = decode_headers(messages(log), null_rejected=False).filter(F.col("reject_reason").isNull())
-    speed, ship = POSITION_FIELDS["sog"], VOYAGE_FIELDS["ship_type"][:2]
-    df = with_char_values(heads, "payload", [*chars_for(*speed), *chars_for(*ship)])
+    layout = {**POSITION_FIELDS, **POSITION_SIGNED, **{f: v[:2] for f, v in VOYAGE_FIELDS.items()}}
+    numeric = [f for f in positions + voyages if f not in VOYAGE_TEXT]
+    df = with_char_values(heads, "payload", [i for f in numeric for i in chars_for(*layout[f])])
     is_position = F.col("msg_type").isin(1, 2, 3) & (F.col("bit_length") == 168)
     is_voyage = (F.col("msg_type") == 5) & (F.col("bit_length") == 424)
-    return _clean(df.withColumns({"sog": F.when(is_position, bits(*speed).cast("int")),
-                                  "ship_type": F.when(is_voyage, bits(*ship).cast("int"))})
-                  .filter(is_position | is_voyage)).select("line_date", "mmsi", "sog", "ship_type")
+    out = {f: F.when(is_position, (signed_bits if f in POSITION_SIGNED else bits)(*layout[f]).cast("int"))
+           for f in positions}
+    for f in voyages:
+        value = text_bits(F.col("payload"), *VOYAGE_TEXT[f]) if f in VOYAGE_TEXT else bits(*layout[f]).cast(VOYAGE_FIELDS[f][2])
+        out[f] = F.when(is_voyage, value)
+    return _clean(df.withColumns(out).filter(is_position | is_voyage)).select(
+        "path", "line_no", "line_date", "mmsi", *positions, *voyages)
 
 
 def decoded_voyages(log: DataFrame, fields: list[str] | None = None) -> DataFrame:

@@ -175,18 +175,23 @@ def idle_spells(speeds: DataFrame, threshold: float = 1.0) -> DataFrame:
         (F.datediff("last_date", "first_date") + 1).cast("int").alias("days"), "avg_speed")
 
 
-def available_vessel_days(reports: DataFrame) -> DataFrame:
-    """Exact sums of each vessel-day, with and without not-available codes.
+def available_sums() -> list[F.Column]:
+    """Aggregates of raw position fields, with and without not-available codes.
 
     ``sog_sum`` and ``n_reports`` hold every report; ``known_<field>`` and
     ``n_<field>`` are the sum and count of the values that are available.
     """
     codes = {"sog": SOG_NA, "lat": LAT_NA, "lng": LNG_NA}
-    aggs = [F.sum(F.col("sog").cast("long")).alias("sog_sum"), F.count(F.lit(1)).alias("n_reports")]
+    aggs = [F.sum(F.col("sog").cast("long")).alias("sog_sum"), F.count("sog").alias("n_reports")]
     for field, code in codes.items():
         known = F.when(F.col(field) != code, F.col(field).cast("long"))
         aggs += [F.sum(known).alias(f"known_{field}"), F.count(known).alias(f"n_{field}")]
-    return reports.filter(F.col("date").isNotNull()).groupBy("date", "mmsi").agg(*aggs)
+    return aggs
+
+
+def available_vessel_days(reports: DataFrame) -> DataFrame:
+    """One row per dated vessel-day with its ``available_sums``."""
+    return reports.filter(F.col("date").isNotNull()).groupBy("date", "mmsi").agg(*available_sums())
 
 
 def trips(vessel_days: DataFrame, threshold: float = 1.0) -> DataFrame:

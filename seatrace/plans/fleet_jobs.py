@@ -155,7 +155,7 @@ def _vessel_days(log: DataFrame, lo: int, hi: int) -> DataFrame:
 
     The log is decoded once; the rows are stored, as the fleet and its speeds both come from them.
     """
-    found = D.speeds_and_ship_types(log).groupBy(F.col("line_date").alias("date"), "mmsi").agg(
+    found = D.positions_and_voyages(log, ["sog"], ["ship_type"]).groupBy(F.col("line_date").alias("date"), "mmsi").agg(
         F.count("sog").alias("n_reports"), F.sum("sog").alias("sog_sum"),
         F.coalesce(F.max((F.col("ship_type") >= lo) & (F.col("ship_type") < hi)), F.lit(False)).alias("in_fleet"))
     return stored(found)
