@@ -145,14 +145,7 @@ def price_partial_autocorrelation(spark: SparkSession, tables_dir: str,
 
 def activity_autocorrelation(spark: SparkSession, tables_dir: str, nlags: int = 40) -> DataFrame:
     """ACF and PACF of each fleet's moving count; PACF is 1 at lag 0."""
-    act = activity_series_clean(spark, tables_dir)
-    acf = C.autocorrelation(act, "fast_count", nlags, ["fleet"])
-    pacf = C.partial_autocorrelation(act, "fast_count", nlags, ["fleet"]).select(
-        "fleet", "lag", "pacf")
-    out = acf.join(pacf, ["fleet", "lag"], "left")
-    pacf_col = F.when(F.col("lag") == 0, F.when(F.col("acf").isNotNull(), F.lit(1.0))) \
-        .otherwise(F.col("pacf"))
-    return out.select("fleet", "lag", "acf", pacf_col.alias("pacf"), "n")
+    return C.correlograms(activity_series_clean(spark, tables_dir), "fast_count", nlags, ["fleet"])
 
 
 def var_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
