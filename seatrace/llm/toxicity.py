@@ -17,7 +17,7 @@ of its labels says so.  Without labelled texts every score is one half.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,14 +114,17 @@ def slot_rates(texts, toxic: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_weights(x: np.ndarray, toxic: np.ndarray, ratio: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of the rates ``x`` (texts by n-grams) and the intercept.
+def fit_weights(blocks: Sequence[np.ndarray], toxic: np.ndarray, ratio: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of the rates in ``blocks`` (texts by n-grams) and the intercept.
 
     Each rate is scaled by the log-count ratio of its n-gram, so the penalty weighs least
     on the n-grams that naive Bayes trusts most.
     """
-    scaled = np.ones((len(x), x.shape[1] + 1), np.float32)  # the last column is the intercept's
-    np.multiply(x, ratio.astype(np.float32), out=scaled[:, :-1])
+    scaled = np.ones((len(toxic), len(ratio) + 1), np.float32)  # the last column is the intercept's
+    begin = 0
+    for block in blocks:
+        np.multiply(block, ratio.astype(np.float32), out=scaled[begin:begin + len(block), :-1])
+        begin += len(block)
     size = float(np.sqrt(np.mean([np.mean(column ** 2) for column in scaled[:, :-1].T]))) or 1.0
     scaled[:, :-1] /= size
     beta, intercept = _logistic(scaled, toxic, RIDGE)
@@ -223,9 +226,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
             yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in table], pa.binary()), pa.array(toxic)], ["x", "toxic"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x, toxic = zip(*((np.frombuffer(b"".join(batch.column(0).to_pylist()), np.float32), batch.column(1).to_numpy())
-                         for batch in batches))
-        weights, intercept = fit_weights(np.concatenate(x).reshape(-1, len(slots)), np.concatenate(toxic), ratio)
+        blocks, toxic = zip(*((tb.as_bytes(batch.column(0))[0].view(np.float32).reshape(-1, len(slots)),
+                               batch.column(1).to_numpy()) for batch in batches))
+        weights, intercept = fit_weights(blocks, np.concatenate(toxic), ratio)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(weights, intercept))], ["weight"])
 
     fitted = (texts.mapInArrow(features, "x binary, toxic long").repartition(1)

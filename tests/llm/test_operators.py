@@ -241,6 +241,6 @@ def test_toxicity_weights_depend_on_the_count_ratios():
     pick = np.random.default_rng(1)
     toxic = pick.integers(0, 2, 300)
     x = (pick.random((300, 4)) * (1 + toxic[:, None] * [1, 1, 0, 0])).astype(np.float32)
-    one, _ = toxicity.fit_weights(x, toxic, np.array([2.0, 0.5, 0.5, 0.5]))
-    other, _ = toxicity.fit_weights(x, toxic, np.ones(4))
+    one, _ = toxicity.fit_weights([x[:5], x[5:]], toxic, np.array([2.0, 0.5, 0.5, 0.5]))
+    other, _ = toxicity.fit_weights([x[:5], x[5:]], toxic, np.ones(4))
     assert one[0] / one[1] > 1.02 * other[0] / other[1] > 0
