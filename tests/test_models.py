@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from conftest import data_dir
-from helpers import spark_rows
+from helpers import assert_same, spark_rows
 from seatrace.operators import egarch as E
 from seatrace.operators import var as V
 from seatrace.plans import model_jobs, series_jobs
@@ -158,3 +158,45 @@ def test_var_operator_leaves_out_short_series(spark):
     rows = [("A", datetime.date(2021, 1, d), float(d), float(d * d)) for d in range(1, 4)]
     df = spark.createDataFrame(rows, "k string, date date, a double, b double")
     assert V.fit_var(df, ["a", "b"], ["k"]).count() == 0
+
+
+def fixed_parameters(monkeypatch):
+    """Let the jobs take these parameters for every fleet instead of searching for them."""
+    theta = dict(zip(E.PARAMS, (10.0, 0.5, 1.0, 0.2, 4.0, 0.1, -0.05, 0.5)))
+
+    def fit(inputs, by):
+        return inputs.select(*by).distinct().selectExpr("*", *(f"double({value}) as {p}" for p, value in theta.items()))
+
+    monkeypatch.setattr(E, "fit_arx_egarch", fit)
+    return theta
+
+
+def test_residual_job_follows_the_recursion(spark, small, monkeypatch):
+    t = fixed_parameters(monkeypatch)
+    found = {(r["fleet"], r["date"]): r for r in spark_rows(model_jobs.egarch_residuals(spark, small))}
+    inputs = pd.DataFrame(spark_rows(model_jobs.egarch_model_inputs(spark, small)))
+    assert len(found) == len(inputs) > 0
+    for fleet, g in inputs.groupby("fleet"):
+        rows = list(g.sort_values("date").itertuples())
+        assert math.isnan(found[fleet, rows[0].date]["residual"] or math.nan)
+        e = [row.y - t["c"] - t["phi"] * before.y - t["b1"] * row.price - t["b2"] * row.slow for before, row in zip(rows, rows[1:])]
+        # The variance starts from the first 75 residuals, each weighing 6 % less than the one before.
+        weights = [0.94 ** k for k in range(min(75, len(e)))]
+        h = math.log(sum(w * x ** 2 for w, x in zip(weights, e)) / sum(weights))
+        for row, x in zip(rows[1:], e):
+            assert math.isclose(found[fleet, row.date]["residual"], x, rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(found[fleet, row.date]["volatility"], math.exp(h / 2), rel_tol=1e-9)
+            z = x / math.exp(h / 2)
+            h = t["omega"] + t["alpha"] * (abs(z) - math.sqrt(2 / math.pi)) + t["gamma"] * z + t["beta"] * h
+
+
+def test_idle_forecast_is_the_moving_forecast_of_swapped_counts(spark, small, scratch, monkeypatch):
+    fixed_parameters(monkeypatch)
+    activity = pd.read_parquet(f"{small}/fleet_activity.parquet")
+    activity.rename(columns={"slow_count": "fast_count", "fast_count": "slow_count"}).to_parquet(f"{scratch}/fleet_activity.parquet")
+    pd.read_parquet(f"{small}/price_quotes.parquet").to_parquet(f"{scratch}/price_quotes.parquet")
+    idle = spark_rows(model_jobs.idle_count_forecast_job(spark, small))
+    assert idle
+    assert_same(idle, spark_rows(model_jobs.egarch_forecast_job(spark, scratch)), ["fleet", "date", "forecast", "volatility"], 6)
+    moving = spark_rows(model_jobs.egarch_forecast_job(spark, small))
+    assert {r["forecast"] for r in idle} != {r["forecast"] for r in moving}
