@@ -10,8 +10,8 @@ Model, for rows ``t = 1..N`` of one series in date order (``n = N - 1``)::
     loglik = -1/2 * sum_(t>=2) (ln 2pi + h_t + e_t^2 / s_t^2)
 
 The variance recursion is sequential within a series, so the parallelism is
-across series: ``groupBy(*by).applyInPandas`` fits each one (a few hundred
-rows, one per day) with a small quasi-Newton optimizer written in NumPy.
+across series: each one (a few hundred rows, one per day) is fitted by a small
+quasi-Newton optimizer written in NumPy, and a task fits several in step.
 Scoring the forecasts afterwards is plain Spark window arithmetic.
 """
 
@@ -37,6 +37,8 @@ CLIP = 50.0
 #: Climbs that run at once, and how far copies of the best are moved in each later round.
 STARTS, LEADERS = 128, 16
 WIDTHS = (8.0, 4.0, 2.0, 1.0, 0.5, 0.2)
+#: Series that a task fits at once.
+ABREAST = 4
 
 
 def residuals(theta: np.ndarray, y, price, slow) -> np.ndarray:
@@ -45,82 +47,151 @@ def residuals(theta: np.ndarray, y, price, slow) -> np.ndarray:
     return y[1:] - c - phi * y[:-1] - b1 * price[1:] - b2 * slow[1:]
 
 
-def log_variance_path(theta: np.ndarray, e: np.ndarray, clip: float | None = None) -> np.ndarray:
+def _start_weights(n: int) -> np.ndarray:
+    w = 0.94 ** np.arange(min(75, n))
+    return w / w.sum()
+
+
+def _half_paths(shape: np.ndarray, e: np.ndarray, start: np.ndarray, clip: float) -> np.ndarray:
+    """``-h/2`` for each row of ``e`` (one per date, a column per parameter row), from its ``start``.
+
+    A date takes few array operations on adjacent values, as this loop is nearly all of a fit.
+    """
+    omega, alpha, gamma, beta = shape.T.copy()
+    still = -0.5 * (omega - alpha * SQRT_2_OVER_PI)
+    falling, rising = 0.5 * (alpha - gamma), -0.5 * (alpha + gamma)
+    half, moved, top = np.empty_like(e), np.empty(e.shape[1]), clip / 2
+    half[0] = np.clip(start, -top, top)
+    for before, now, pushed in zip(half[:-1], half[1:], e * np.where(e < 0, falling, rising)):
+        np.exp(before, moved)
+        np.multiply(moved, pushed, moved)
+        np.multiply(before, beta, now)
+        np.add(now, moved, now)
+        np.add(now, still, now)
+        np.minimum(now, top, now)
+        np.maximum(now, -top, now)
+    return half
+
+
+def _together(searches: list, clip: float = CLIP) -> list:
+    """What each search returns.  All run in step, and the paths they ask for are computed at once."""
+    found, waiting = [None] * len(searches), {k: None for k in range(len(searches))}
+    while True:
+        asked = {}
+        for k, paths in waiting.items():
+            try:
+                asked[k] = searches[k].send(paths)
+            except StopIteration as end:
+                found[k] = end.value
+        if not asked:
+            return found
+        shapes, residual, starts = zip(*asked.values())
+        ends = np.cumsum([e.shape[1] for e in residual])
+        # Shorter series go on without residuals; nothing reads those dates.
+        e = np.zeros((max(map(len, residual)), ends[-1]))
+        own = [slice(end - part.shape[1], end) for end, part in zip(ends, residual)]
+        for columns, part in zip(own, residual):
+            e[:len(part), columns] = part
+        half = _half_paths(np.concatenate(shapes), e, np.concatenate(starts), clip)
+        waiting = {k: half[:len(part), columns] for k, columns, part in zip(asked, own, residual)}
+
+
+def _paths(theta: np.ndarray, e: np.ndarray):
+    """Ask for the paths of residuals ``e`` (one row per date)."""
+    w = _start_weights(len(e))
+    return (yield theta[:, 4:], e, -0.5 * np.log(w @ e[:len(w)] ** 2))
+
+
+def log_variance_path(theta: np.ndarray, e: np.ndarray, clip: float = math.inf) -> np.ndarray:
     """``h_2..h_N`` for each parameter row, from residuals ``e``."""
-    n = e.shape[1]
-    m = min(75, n)
-    w = 0.94 ** np.arange(m)
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        h = np.empty_like(e)
-        h[:, 0] = np.log((e[:, :m] ** 2) @ w / w.sum())
-        omega, alpha, gamma, beta = (theta[:, i] for i in range(4, 8))
-        for t in range(1, n):
-            prev = h[:, t - 1] if clip is None else np.clip(h[:, t - 1], -clip, clip)
-            z = e[:, t - 1] * np.exp(-prev / 2.0)
-            h[:, t] = omega + alpha * (np.abs(z) - SQRT_2_OVER_PI) + gamma * z + beta * prev
-        if clip is not None:
-            h = np.clip(h, -clip, clip)
-    return h
-
-
-def loglik(theta: np.ndarray, y, price, slow, clip: float | None = None) -> np.ndarray:
-    """Gaussian log-likelihood of each parameter row (``-inf`` where undefined)."""
-    theta = np.atleast_2d(theta)
-    e = residuals(theta, y, price, slow)
-    h = log_variance_path(theta, e, clip)
-    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-        ll = -0.5 * np.sum(LOG_2PI + h + e ** 2 * np.exp(-h), axis=1)
-    ll[~np.isfinite(ll)] = -np.inf
-    ll[np.abs(theta[:, 7]) >= 1.0] = -np.inf
+    with np.errstate(all="ignore"):
+        return -2 * _together([_paths(theta, e.T)], clip)[0].T
+
+
+def _by_date(theta: np.ndarray, y, price, slow) -> tuple[np.ndarray, np.ndarray]:
+    """Regressors of the mean, and its residuals with a column per parameter row."""
+    design = np.column_stack([np.ones(len(y) - 1), y[:-1], price[1:], slow[1:]])
+    return design, y[1:, None] - design @ theta[:, :4].T
+
+
+def _value(theta: np.ndarray, data):
+    _, e = _by_date(theta, *data)
+    half = yield from _paths(theta, e)
+    z = e * np.exp(half)
+    ll = half.sum(0) - 0.5 * (len(e) * LOG_2PI + np.einsum("tr,tr->r", z, z))
+    ll[~np.isfinite(ll) | (np.abs(theta[:, 7]) >= 1.0)] = -np.inf
     return ll
 
 
-def loglik_gradient(theta: np.ndarray, y, price, slow, clip: float = CLIP) -> tuple[np.ndarray, np.ndarray]:
+def loglik(theta: np.ndarray, y, price, slow, clip: float = math.inf) -> np.ndarray:
+    """Gaussian log-likelihood of each parameter row (``-inf`` where undefined)."""
+    with np.errstate(all="ignore"):
+        return _together([_value(np.atleast_2d(theta), (y, price, slow))], clip)[0]
+
+
+def _value_and_slope(theta: np.ndarray, data, clip: float = CLIP):
     """Log-likelihood of each parameter row and its derivatives by all parameters.
 
-    Derivatives run forward through the variance recursion along with its values.
+    What a date's log variance adds to the likelihood, through all later dates, is summed
+    from the last date back; the derivatives follow from it for all dates at once.
     """
-    e = residuals(theta, y, price, slow).T
-    by_mean = -np.column_stack([np.ones(len(y) - 1), y[:-1], price[1:], slow[1:]])
-    n, runs = e.shape
-    m = min(75, n)
-    w = 0.94 ** np.arange(m)
-    omega, alpha, gamma, beta = theta[:, 4:].T
-    h, dh = np.empty((n, runs)), np.zeros((n, runs, 8))
-    with np.errstate(all="ignore"):
-        weighted = w[:, None] * e[:m]
-        total = np.sum(weighted * e[:m], axis=0)
-        h[0] = np.clip(np.log(total / w.sum()), -clip, clip)
-        dh[0, :, :4] = 2 * (weighted.T @ by_mean[:m]) / total[:, None]
-        direct = np.ones((runs, 8))
-        for t in range(1, n):
-            before, slope = h[t - 1], dh[t - 1]
-            unit = np.exp(-before / 2)
-            z = e[t - 1] * unit
-            size = np.abs(z)
-            tilt = alpha * np.sign(z) + gamma
-            value = omega + alpha * (size - SQRT_2_OVER_PI) + gamma * z + beta * before
-            direct[:, :4] = (tilt * unit)[:, None] * by_mean[t - 1]
-            direct[:, 5], direct[:, 6], direct[:, 7] = size - SQRT_2_OVER_PI, z, before
-            inside = np.abs(value) < clip
-            h[t] = np.clip(value, -clip, clip)
-            dh[t] = (direct + (beta - tilt * z / 2)[:, None] * slope) * inside[:, None]
-        unit = np.exp(-h)
-        square = e ** 2 * unit
-        ll = -0.5 * np.sum(LOG_2PI + h + square, axis=0)
-        slope = -0.5 * np.einsum("tr,trk->rk", 1 - square, dh)
-        slope[:, :4] -= (e * unit).T @ by_mean
+    design, e = _by_date(theta, *data)
+    w = _start_weights(len(e))
+    alpha, gamma, beta = theta[:, 5:].T
+    half = yield from _paths(theta, e)
+    unit = np.exp(half)
+    z = e * unit
+    square = z * z
+    ll = half.sum(0) - 0.5 * (len(e) * LOG_2PI + square.sum(0))
+    tilt = np.where(e < 0, gamma - alpha, gamma + alpha)
+    inside = np.abs(half[1:]) < clip / 2
+    passed_on = (beta - 0.5 * (tilt * z)[:-1]) * inside
+    weight, carried = 0.5 * (square - 1), np.empty(len(theta))
+    for now, after, factor in zip(weight[-2::-1], weight[:0:-1], passed_on[::-1]):
+        np.multiply(after, factor, carried)
+        np.add(now, carried, now)
+    later = weight[1:] * inside
+    first = w[:, None] * e[:len(w)]
+    by_residual = -z * unit
+    by_residual[:-1] += later * (tilt * unit)[:-1]
+    by_residual[:len(w)] += weight[0] * 2 / np.sum(first * e[:len(w)], axis=0) * first
+    total = later.sum(0)
+    slope = np.column_stack([
+        -by_residual.T @ design, total, np.einsum("tr,tr->r", later, np.abs(z[:-1])) - SQRT_2_OVER_PI * total,
+        np.einsum("tr,tr->r", later, z[:-1]), -2 * np.einsum("tr,tr->r", later, half[:-1])])
     ll[~np.isfinite(ll) | (np.abs(beta) >= 1)] = -np.inf
     return ll, slope
 
 
-def _climb(theta: np.ndarray, scale: np.ndarray, data, steps: int = 40) -> tuple[np.ndarray, np.ndarray]:
+def loglik_gradient(theta: np.ndarray, y, price, slow, clip: float = CLIP) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of each parameter row and its derivatives by all parameters."""
+    with np.errstate(all="ignore"):
+        return _together([_value_and_slope(theta, (y, price, slow), clip)], clip)[0]
+
+
+def _step_lengths(theta: np.ndarray, way: np.ndarray, value: np.ndarray, gain: np.ndarray, data):
+    """The longest step along ``way`` that raises each row's likelihood enough, or 0.
+
+    Shorter steps are only tried for the rows that need them.
+    """
+    found = np.zeros(len(theta))
+    for lengths in np.split(0.5 ** np.arange(0, 16, 1.5), [1, 4]):
+        at = np.flatnonzero(found == 0)
+        if not len(at):
+            break
+        trial = theta[at, None] + lengths[:, None] * way[at, None]
+        reached = (yield from _value(trial.reshape(-1, 8), data)).reshape(len(at), -1)
+        good = reached >= value[at, None] + 1e-4 * lengths * gain[at, None]
+        found[at] = np.where(good.any(1), lengths[np.argmax(good, axis=1)], 0)
+    return found
+
+
+def _climb(theta: np.ndarray, scale: np.ndarray, data, steps: int = 40):
     """Raise the likelihood of every parameter row by BFGS steps, all rows at once."""
     runs, eye = len(theta), np.eye(8)
-    lengths = 0.5 ** np.arange(0, 16, 1.5)
     curve = np.repeat(eye[None], runs, axis=0)
     fresh = np.ones(runs, bool)
-    value, slope = loglik_gradient(theta, *data)
+    value, slope = yield from _value_and_slope(theta, data)
     active = np.isfinite(value) & np.isfinite(slope).all(1)
     for _ in range(steps):
         at = np.flatnonzero(active)
@@ -129,19 +200,17 @@ def _climb(theta: np.ndarray, scale: np.ndarray, data, steps: int = 40) -> tuple
         up = slope[at] * scale
         way = np.einsum("rij,rj->ri", curve[at], up)
         gain = np.sum(way * up, axis=1)
-        trial = theta[at, None] + lengths[:, None] * (way * scale)[:, None]
-        reached = loglik(trial.reshape(-1, 8), *data, CLIP).reshape(len(at), -1)
-        good = reached >= value[at, None] + 1e-4 * lengths * gain[:, None]
-        moved, pick = good.any(1), np.argmax(good, axis=1)
+        length = yield from _step_lengths(theta[at], way * scale, value[at], gain, data)
+        moved = length > 0
         # A row that is stuck starts again along its slope, and stops if that fails too.
         stuck = at[~moved]
         active[stuck[fresh[stuck]]] = False
         curve[stuck], fresh[stuck] = eye, True
-        at, up, rows = at[moved], up[moved], np.flatnonzero(moved)
+        at, up = at[moved], up[moved]
         if not len(at):
             continue
-        step = trial[rows, pick[moved]] - theta[at]
-        now, turned = loglik_gradient(theta[at] + step, *data)
+        step = length[moved, None] * (way[moved] * scale)
+        now, turned = yield from _value_and_slope(theta[at] + step, data)
         s, d = step / scale, up - turned * scale
         bend = np.sum(s * d, axis=1)
         sound = np.isfinite(turned).all(1)
@@ -159,8 +228,8 @@ def _climb(theta: np.ndarray, scale: np.ndarray, data, steps: int = 40) -> tuple
     return theta, value
 
 
-def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
-    """Maximum-likelihood fit of one series; see the module docstring.
+def _search(y: np.ndarray, price: np.ndarray, slow: np.ndarray):
+    """Maximum-likelihood fit of one series, as a search for ``_together``.
 
     The likelihood has kinks and many local maxima, so ``STARTS`` climbs run at once,
     first from parameters spread over the plausible range and then from changed copies
@@ -193,14 +262,14 @@ def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
     theta = np.column_stack([
         shifted + scale[:4] * pick.normal(0, 2, (STARTS, 4)), (1 - beta) * (math.log(var) + pick.normal(0, 0.3, STARTS)),
         alpha, pick.normal(0, 0.1, STARTS), beta])
-    theta, value = _climb(theta, scale, data)
+    theta, value = yield from _climb(theta, scale, data)
     for width in WIDTHS:
         # Copies are changed in some parameters each; the best rows stay as they are.
         changed = theta[np.argsort(-value)[np.arange(STARTS) % LEADERS]]
         part = pick.random((STARTS, 8)) < 0.5
         changed[LEADERS:] += (width * scale * pick.normal(0, 1, (STARTS, 8)) * part)[LEADERS:]
         changed[:, 7] = np.clip(changed[:, 7], -0.999, 0.999)
-        theta, value = _climb(changed, scale, data)
+        theta, value = yield from _climb(changed, scale, data)
     if not np.isfinite(value).any():
         return out
     best = theta[np.argmax(value)].copy()
@@ -214,6 +283,18 @@ def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
     return out
 
 
+def fit_series(y: np.ndarray, price: np.ndarray, slow: np.ndarray) -> dict:
+    """Maximum-likelihood fit of one series; see the module docstring."""
+    return fit_many([(y, price, slow)])[0]
+
+
+def fit_many(series: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list[dict]:
+    """The fit of each series of ``(y, price, slow)``; none depends on the others."""
+    with np.errstate(all="ignore"):
+        return [fit for k in range(0, len(series), ABREAST)
+                for fit in _together([_search(*one) for one in series[k:k + ABREAST]])]
+
+
 FIT_COLUMNS = [*PARAMS, "loglik", "n", "aic", "bic", "converged"]
 
 
@@ -233,12 +314,10 @@ def fit_arx_egarch(inputs: DataFrame, y: str = "y", x: tuple[str, str] = ("price
     cols = [*keys, "date", F.col(y).cast("double").alias("_y"),
             F.col(x[0]).cast("double").alias("_p"), F.col(x[1]).cast("double").alias("_s")]
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        res = fit_series(pdf["_y"].to_numpy(float), pdf["_p"].to_numpy(float),
-                         pdf["_s"].to_numpy(float))
-        row = {**{k: pdf[k].iloc[0] for k in keys}, **res}
-        return pd.DataFrame([row], columns=[*keys, *FIT_COLUMNS])
+    def fit(batches):
+        for pdf in batches:
+            fits = fit_many([tuple(np.asarray(row[c], float) for c in ("_y", "_p", "_s")) for row in pdf.to_dict("records")])
+            yield pd.concat([pdf[keys].reset_index(drop=True), pd.DataFrame(fits, columns=FIT_COLUMNS)], axis=1)
 
     rows = inputs.select(*cols)
     if keys:
@@ -247,7 +326,10 @@ def fit_arx_egarch(inputs: DataFrame, y: str = "y", x: tuple[str, str] = ("price
         spark = inputs.sparkSession
         tasks = 3 * spark.sparkContext.defaultParallelism
         rows = rows.repartition(tasks + (str(tasks) == spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-    return rows.groupBy(*keys).applyInPandas(fit, schema)
+    # One row per series, so that a task can fit several at once.
+    series = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("date", "_y", "_p", "_s"))).alias("_rows"))
+    return (series.filter(F.size("_rows") > 0).select(*keys, *(F.col(f"_rows.{c}").alias(c) for c in ("_y", "_p", "_s")))
+            .mapInPandas(fit, schema))
 
 
 def residual_paths(inputs: DataFrame, params: DataFrame, y: str = "y",

@@ -98,6 +98,23 @@ def test_egarch_recovers_parameters():
             assert E.loglik(probe, y, price, slow)[0] <= fit["loglik"] + 1e-6
 
 
+def test_series_fitted_at_once_do_not_touch_each_other():
+    series = [simulate((10, 0.4, 0.5, 0.1, 0.2, 0.15, -0.1, 0.9), n, seed=n) for n in (60, 20, 90, 45, 70)]
+    fits = E.fit_many(series)
+    assert [f["n"] for f in fits] == [59, 19, 89, 44, 69] and fits[1]["c"] is None
+    assert fits[2]["loglik"] == E.fit_series(*series[2])["loglik"]
+
+
+def test_likelihood_gradient_matches_differences():
+    series = simulate((10, 0.4, 0.5, 0.1, 0.2, 0.15, -0.1, 0.9), 150, seed=5)
+    theta = np.array([[9, 0.45, 0.4, 0.12, 0.3, 0.1, -0.05, 0.8], [11, 0.3, 0.6, 0.1, 0.1, 0.2, 0.1, 0.5]])
+    value, slope = E.loglik_gradient(theta, *series)
+    assert np.allclose(value, E.loglik(theta, *series), rtol=1e-12)
+    for k, step in enumerate(1e-6 * np.eye(8)):
+        change = E.loglik(theta + step, *series) - E.loglik(theta - step, *series)
+        assert np.allclose(slope[:, k], change / 2e-6, rtol=1e-4, atol=1e-4)
+
+
 def test_egarch_short_series_not_converged():
     y, price, slow = simulate((1, 0.5, 0, 0, 0.1, 0.1, 0, 0.5), 20, seed=1)
     fit = E.fit_series(y, price, slow)
