@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import brute
 from conftest import data_dir
 from helpers import assert_same, spark_rows
+from seatrace.functions.sixbit import char_value
 from seatrace.operators import decode as D
 
 # Made-up sentences for the test, with their checksums.
@@ -213,3 +214,11 @@ def test_decode_plan_has_no_python(spark, small):
         .executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_payload_character_is_read_once(spark):
+    """A report's decode reads some twenty characters, so each repeated read counts."""
+    payloads = spark.createDataFrame([("0Ww`",)], "payload string")
+    found = payloads.select(*(char_value(F.col("payload"), k).alias(f"v{k}") for k in range(5)))
+    assert tuple(found.first()) == (0, 39, 63, 40, 0)
+    assert str(char_value(F.col("payload"), 3)).count("substr") == 1
