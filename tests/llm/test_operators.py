@@ -244,3 +244,15 @@ def test_toxicity_weights_depend_on_the_count_ratios():
     one, _ = toxicity.fit_weights([x[:5], x[5:]], toxic, np.array([2.0, 0.5, 0.5, 0.5]))
     other, _ = toxicity.fit_weights([x[:5], x[5:]], toxic, np.ones(4))
     assert one[0] / one[1] > 1.02 * other[0] / other[1] > 0
+
+
+def test_merging_ngrams_adds_counts_and_lets_go_of_its_input():
+    def block(words, grams):
+        return {"words": np.array(words, np.uint64), "codes": np.array([g[:3] for g in grams]).T, "n": np.array([g[3] for g in grams])}
+
+    blocks = [block([5, 7, 9], [(0, 1, 2, 2), (1, 1, 0, 1)]), block([7, 9, 11], [(2, 0, 1, 4), (0, 0, 1, 3)]),
+              block([5, 7, 9], [(0, 1, 2, 5)])]
+    merged = language_model._merged(blocks)
+    assert blocks == []
+    found = [(*merged["words"][codes].tolist(), int(n)) for codes, n in zip(merged["codes"].T, merged["n"])]
+    assert found == [(7, 7, 5, 1), (5, 7, 9, 7), (7, 7, 9, 3), (11, 7, 9, 4)]
