@@ -8,6 +8,8 @@ and 200000002, an invented tanker) for the test.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
+from operator import xor
 
 import pandas as pd
 import pytest
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 import brute
 from conftest import data_dir
 from helpers import assert_same, spark_rows
+from seatrace.functions.nmea import xor_checksum
 from seatrace.functions.sixbit import char_value
 from seatrace.operators import decode as D
 
@@ -222,3 +225,17 @@ def test_payload_character_is_read_once(spark):
     found = payloads.select(*(char_value(F.col("payload"), k).alias(f"v{k}") for k in range(5)))
     assert tuple(found.first()) == (0, 39, 63, 40, 0)
     assert str(char_value(F.col("payload"), 3)).count("substr") == 1
+
+
+def test_checksum_is_the_xor_of_all_bytes(spark):
+    # Made-up texts of all lengths around the end of the blocks, one with characters of several bytes.
+    texts = ["AIVDM,1,1,,A,12vg20@01s0CM7PN2Vp2oBBV0000,0"[:n] for n in range(9)] + ["x%dé漢" % n * n for n in range(40)]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", xor_checksum(F.col("text")).alias("x"))
+    assert {r.text: r.x for r in found.collect()} == {t: reduce(xor, t.encode(), 0) for t in texts}
+
+
+def test_checksum_is_computed_once_per_line(spark, small):
+    """Within the condition that tests it, it would be computed anew for each of its bits."""
+    lines = spark.read.parquet(f"{small}/ais_log.parquet")
+    plan = D.fragments(lines, keep_rejected=True)._jdf.queryExecution().optimizedPlan()
+    assert "AS _xor" in plan.toString()
