@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 import brute
 from conftest import data_dir
 from helpers import assert_same, spark_rows
+from seatrace.functions.dates import path_date
 from seatrace.functions.nmea import xor_checksum
 from seatrace.functions.sixbit import char_value
 from seatrace.operators import decode as D
@@ -239,3 +240,11 @@ def test_checksum_is_computed_once_per_line(spark, small):
     lines = spark.read.parquet(f"{small}/ais_log.parquet")
     plan = D.fragments(lines, keep_rejected=True)._jdf.queryExecution().optimizedPlan()
     assert "AS _xor" in plan.toString()
+
+
+def test_path_is_searched_once_for_its_date(spark):
+    paths = {"a/2021/02/03/x": "2021-02-03", "2021/02/30/2021/02/28/x": "2021-02-28", "a/2021/3/7/x": None,
+             "a/2021/13/01/x": None, "2021/02/31/12/01/2020/02/29/x": "2020-02-29", "1500/02/29/x": None}
+    found = spark.createDataFrame([(p,) for p in paths], "path string").select("path", path_date(F.col("path")).alias("d"))
+    assert {r.path: r.d and str(r.d) for r in found.collect()} == paths
+    assert str(path_date(F.col("path"))).count("regexp_extract(") == 2  # the second only where the first is no date
