@@ -37,6 +37,8 @@ CLIP = 50.0
 #: Climbs that run at once, and how far copies of the best are moved in each later round.
 STARTS, LEADERS = 128, 16
 WIDTHS = (8.0, 4.0, 2.0, 1.0, 0.5, 0.2)
+#: Lengths of a step, and where those of each try begin.
+LENGTHS, TRIES = 0.5 ** np.arange(0, 16, 1.5), np.array([0, 1, 4, 11])
 #: Series that a task fits at once.
 ABREAST = 4
 
@@ -52,115 +54,142 @@ def _start_weights(n: int) -> np.ndarray:
     return w / w.sum()
 
 
-def _half_paths(shape: np.ndarray, e: np.ndarray, start: np.ndarray, clip: float) -> np.ndarray:
-    """``-h/2`` for each row of ``e`` (one per date, a column per parameter row), from its ``start``.
+def _half_paths(e: np.ndarray, shape: np.ndarray, start: np.ndarray, clip: float) -> tuple[np.ndarray, np.ndarray]:
+    """``-h/2`` and ``1/s`` for each row of ``e`` (one per date, a column per parameter row), from ``start``.
 
-    A date takes few array operations on adjacent values, as this loop is nearly all of a fit.
+    A date takes few array operations on adjacent values, as this loop is much of a fit.
     """
     omega, alpha, gamma, beta = shape.T.copy()
     still = -0.5 * (omega - alpha * SQRT_2_OVER_PI)
     falling, rising = 0.5 * (alpha - gamma), -0.5 * (alpha + gamma)
-    half, moved, top = np.empty_like(e), np.empty(e.shape[1]), clip / 2
-    half[0] = np.clip(start, -top, top)
-    for before, now, pushed in zip(half[:-1], half[1:], e * np.where(e < 0, falling, rising)):
-        np.exp(before, moved)
-        np.multiply(moved, pushed, moved)
+    half, unit, top = np.empty_like(e), np.empty_like(e), np.full(e.shape[1], clip / 2)
+    low = -top
+    half[0] = np.clip(start, low, top)
+    for before, now, scale, pushed in zip(half[:-1], half[1:], unit[:-1], e * np.where(e < 0, falling, rising)):
+        np.exp(before, scale)
+        np.multiply(scale, pushed, pushed)
         np.multiply(before, beta, now)
-        np.add(now, moved, now)
+        np.add(now, pushed, now)
         np.add(now, still, now)
         np.minimum(now, top, now)
-        np.maximum(now, -top, now)
-    return half
+        np.maximum(now, low, now)
+    np.exp(half[-1], unit[-1])
+    return half, unit
+
+
+def _sums_back(weight: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """Add to each date's row of ``weight`` what the next date passes on: ``factor`` times its own sum."""
+    carried = np.empty(weight.shape[1])
+    for now, after, passed in zip(weight[-2::-1], weight[:0:-1], factor[-2::-1]):
+        np.multiply(after, passed, carried)
+        np.add(now, carried, now)
+    return weight
+
+
+def _side_by_side(blocks: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Blocks with a row per date in one array; shorter series have zeros at the end."""
+    out = np.zeros((max(map(len, blocks)), sum(block.shape[1] for block in blocks)))
+    end = 0
+    for block in blocks:
+        out[:len(block), end:end + block.shape[1]] = block
+        end += block.shape[1]
+    return out
 
 
 def _together(searches: list, clip: float = CLIP) -> list:
-    """What each search returns.  All run in step, and the paths they ask for are computed at once."""
+    """What each search returns.  All run in step: the loops over dates that they ask for are run at once.
+
+    A search asks for the paths of residuals by ``(residuals, shapes, starts)``, and for sums
+    from the last date back by ``(weights, factors)``.
+    """
     found, waiting = [None] * len(searches), {k: None for k in range(len(searches))}
-    while True:
-        asked = {}
-        for k, paths in waiting.items():
+    while waiting:
+        asked = {2: {}, 3: {}}
+        for k, answer in waiting.items():
             try:
-                asked[k] = searches[k].send(paths)
+                wanted = searches[k].send(answer)
+                asked[len(wanted)][k] = wanted
             except StopIteration as end:
                 found[k] = end.value
-        if not asked:
-            return found
-        shapes, residual, starts = zip(*asked.values())
-        ends = np.cumsum([e.shape[1] for e in residual])
-        # Shorter series go on without residuals; nothing reads those dates.
-        e = np.zeros((max(map(len, residual)), ends[-1]))
-        own = [slice(end - part.shape[1], end) for end, part in zip(ends, residual)]
-        for columns, part in zip(own, residual):
-            e[:len(part), columns] = part
-        half = _half_paths(np.concatenate(shapes), e, np.concatenate(starts), clip)
-        waiting = {k: half[:len(part), columns] for k, columns, part in zip(asked, own, residual)}
+        waiting = {}
+        for kind, wanted in asked.items():
+            if not wanted:
+                continue
+            first, *others = zip(*wanted.values())
+            if kind == 3:
+                out = _half_paths(_side_by_side(first), *map(np.concatenate, others), clip)
+            else:
+                out = (_sums_back(_side_by_side(first), _side_by_side(others[0])),)
+            end = 0
+            for k, block in zip(wanted, first):
+                waiting[k] = tuple(part[:len(block), end:end + block.shape[1]] for part in out)
+                end += block.shape[1]
+    return found
 
 
 def _paths(theta: np.ndarray, e: np.ndarray):
     """Ask for the paths of residuals ``e`` (one row per date)."""
     w = _start_weights(len(e))
-    return (yield theta[:, 4:], e, -0.5 * np.log(w @ e[:len(w)] ** 2))
+    return (yield e, theta[:, 4:], -0.5 * np.log(w @ e[:len(w)] ** 2))
 
 
 def log_variance_path(theta: np.ndarray, e: np.ndarray, clip: float = math.inf) -> np.ndarray:
     """``h_2..h_N`` for each parameter row, from residuals ``e``."""
     with np.errstate(all="ignore"):
-        return -2 * _together([_paths(theta, e.T)], clip)[0].T
+        return -2 * _together([_paths(theta, e.T)], clip)[0][0].T
 
 
-def _by_date(theta: np.ndarray, y, price, slow) -> tuple[np.ndarray, np.ndarray]:
-    """Regressors of the mean, and its residuals with a column per parameter row."""
-    design = np.column_stack([np.ones(len(y) - 1), y[:-1], price[1:], slow[1:]])
-    return design, y[1:, None] - design @ theta[:, :4].T
+def _design(y, price, slow) -> np.ndarray:
+    """Regressors of the mean, a row per date."""
+    return np.column_stack([np.ones(len(y) - 1), y[:-1], price[1:], slow[1:]])
 
 
 def _value(theta: np.ndarray, data):
-    _, e = _by_date(theta, *data)
-    half = yield from _paths(theta, e)
-    z = e * np.exp(half)
+    """Log-likelihood of each parameter row, and the residuals, ``-h/2`` and ``1/s`` that it comes from."""
+    e = data[0][1:, None] - _design(*data) @ theta[:, :4].T
+    half, unit = yield from _paths(theta, e)
+    z = e * unit
     ll = half.sum(0) - 0.5 * (len(e) * LOG_2PI + np.einsum("tr,tr->r", z, z))
     ll[~np.isfinite(ll) | (np.abs(theta[:, 7]) >= 1.0)] = -np.inf
-    return ll
+    return ll, (e, half, unit)
 
 
 def loglik(theta: np.ndarray, y, price, slow, clip: float = math.inf) -> np.ndarray:
     """Gaussian log-likelihood of each parameter row (``-inf`` where undefined)."""
     with np.errstate(all="ignore"):
-        return _together([_value(np.atleast_2d(theta), (y, price, slow))], clip)[0]
+        return _together([_value(np.atleast_2d(theta), (y, price, slow))], clip)[0][0]
 
 
-def _value_and_slope(theta: np.ndarray, data, clip: float = CLIP):
-    """Log-likelihood of each parameter row and its derivatives by all parameters.
+def _slope(theta: np.ndarray, path: tuple[np.ndarray, ...], data, clip: float = CLIP):
+    """Derivatives of each row's log-likelihood by all parameters, from what ``_value`` found along its path.
 
     What a date's log variance adds to the likelihood, through all later dates, is summed
     from the last date back; the derivatives follow from it for all dates at once.
     """
-    design, e = _by_date(theta, *data)
+    e, half, unit = path
     w = _start_weights(len(e))
     alpha, gamma, beta = theta[:, 5:].T
-    half = yield from _paths(theta, e)
-    unit = np.exp(half)
     z = e * unit
-    square = z * z
-    ll = half.sum(0) - 0.5 * (len(e) * LOG_2PI + square.sum(0))
     tilt = np.where(e < 0, gamma - alpha, gamma + alpha)
     inside = np.abs(half[1:]) < clip / 2
-    passed_on = (beta - 0.5 * (tilt * z)[:-1]) * inside
-    weight, carried = 0.5 * (square - 1), np.empty(len(theta))
-    for now, after, factor in zip(weight[-2::-1], weight[:0:-1], passed_on[::-1]):
-        np.multiply(after, factor, carried)
-        np.add(now, carried, now)
+    factor = np.zeros_like(e)
+    factor[:-1] = (beta - 0.5 * (tilt * z)[:-1]) * inside
+    weight, = yield 0.5 * (z * z - 1), factor
     later = weight[1:] * inside
     first = w[:, None] * e[:len(w)]
     by_residual = -z * unit
     by_residual[:-1] += later * (tilt * unit)[:-1]
     by_residual[:len(w)] += weight[0] * 2 / np.sum(first * e[:len(w)], axis=0) * first
     total = later.sum(0)
-    slope = np.column_stack([
-        -by_residual.T @ design, total, np.einsum("tr,tr->r", later, np.abs(z[:-1])) - SQRT_2_OVER_PI * total,
+    return np.column_stack([
+        -by_residual.T @ _design(*data), total, np.einsum("tr,tr->r", later, np.abs(z[:-1])) - SQRT_2_OVER_PI * total,
         np.einsum("tr,tr->r", later, z[:-1]), -2 * np.einsum("tr,tr->r", later, half[:-1])])
-    ll[~np.isfinite(ll) | (np.abs(beta) >= 1)] = -np.inf
-    return ll, slope
+
+
+def _value_and_slope(theta: np.ndarray, data, clip: float = CLIP):
+    """Log-likelihood of each parameter row and its derivatives by all parameters."""
+    value, path = yield from _value(theta, data)
+    return value, (yield from _slope(theta, path, data, clip))
 
 
 def loglik_gradient(theta: np.ndarray, y, price, slow, clip: float = CLIP) -> tuple[np.ndarray, np.ndarray]:
@@ -169,60 +198,54 @@ def loglik_gradient(theta: np.ndarray, y, price, slow, clip: float = CLIP) -> tu
         return _together([_value_and_slope(theta, (y, price, slow), clip)], clip)[0]
 
 
-def _step_lengths(theta: np.ndarray, way: np.ndarray, value: np.ndarray, gain: np.ndarray, data):
-    """The longest step along ``way`` that raises each row's likelihood enough, or 0.
+def _climb(theta: np.ndarray, scale: np.ndarray, data, steps: int = 40):
+    """Raise the likelihood of every parameter row by up to ``steps`` BFGS steps.
 
-    Shorter steps are only tried for the rows that need them.
+    A row takes the longest step along its way that raises its likelihood enough.  Shorter
+    ones are tried only if longer ones fail, while the other rows go on with their next step.
     """
-    found = np.zeros(len(theta))
-    for lengths in np.split(0.5 ** np.arange(0, 16, 1.5), [1, 4]):
-        at = np.flatnonzero(found == 0)
-        if not len(at):
-            break
-        trial = theta[at, None] + lengths[:, None] * way[at, None]
-        reached = (yield from _value(trial.reshape(-1, 8), data)).reshape(len(at), -1)
-        good = reached >= value[at, None] + 1e-4 * lengths * gain[at, None]
-        found[at] = np.where(good.any(1), lengths[np.argmax(good, axis=1)], 0)
-    return found
-
-
-def _climb(theta: np.ndarray, scale: np.ndarray, data, steps: int = 40):
-    """Raise the likelihood of every parameter row by BFGS steps, all rows at once."""
     runs, eye = len(theta), np.eye(8)
     curve = np.repeat(eye[None], runs, axis=0)
     fresh = np.ones(runs, bool)
     value, slope = yield from _value_and_slope(theta, data)
-    active = np.isfinite(value) & np.isfinite(slope).all(1)
-    for _ in range(steps):
-        at = np.flatnonzero(active)
-        if not len(at):
-            break
-        up = slope[at] * scale
-        way = np.einsum("rij,rj->ri", curve[at], up)
-        gain = np.sum(way * up, axis=1)
-        length = yield from _step_lengths(theta[at], way * scale, value[at], gain, data)
-        moved = length > 0
+    left = np.where(np.isfinite(value) & np.isfinite(slope).all(1), steps, 0)
+    tries, way, gain = np.zeros(runs, int), np.zeros((runs, 8)), np.zeros(runs)
+    while len(at := np.flatnonzero(left)):
+        new = at[tries[at] == 0]
+        up = slope[new] * scale
+        way[new] = np.einsum("rij,rj->ri", curve[new], up)
+        gain[new] = np.sum(way[new] * up, axis=1)
+        n_lengths = np.diff(TRIES)[tries[at]]
+        row = np.repeat(at, n_lengths)
+        length = LENGTHS[np.arange(len(row)) + np.repeat(TRIES[tries[at]] - np.cumsum(n_lengths) + n_lengths, n_lengths)]
+        step = length[:, None] * (way[row] * scale)
+        reached, path = yield from _value(theta[row] + step, data)
+        good = np.flatnonzero(reached >= value[row] + 1e-4 * length * gain[row])
+        moved, longest = np.unique(row[good], return_index=True)
+        good = good[longest]
+        tries[at] += 1
+        tries[moved] = 0
         # A row that is stuck starts again along its slope, and stops if that fails too.
-        stuck = at[~moved]
-        active[stuck[fresh[stuck]]] = False
-        curve[stuck], fresh[stuck] = eye, True
-        at, up = at[moved], up[moved]
-        if not len(at):
-            continue
-        step = length[moved, None] * (way[moved] * scale)
-        now, turned = yield from _value_and_slope(theta[at] + step, data)
-        s, d = step / scale, up - turned * scale
+        stuck = at[tries[at] == len(TRIES) - 1]
+        left[moved] -= 1
+        left[stuck] = np.where(fresh[stuck], 0, left[stuck] - 1)
+        curve[stuck], fresh[stuck], tries[stuck] = eye, True, 0
+
+        at, step, now = moved, step[good], reached[good]
+        turned = yield from _slope(theta[at] + step, tuple(part.take(good, 1) for part in path), data)
+        s, d = step / scale, (slope[at] - turned) * scale
         bend = np.sum(s * d, axis=1)
         sound = np.isfinite(turned).all(1)
         curved = sound & (bend > 1e-12)
-        r = np.where(curved, 1 / np.where(curved, bend, 1), 0)[:, None, None]
-        turn = eye - r * s[:, :, None] * d[:, None, :]
-        curve[at] = np.where(curved[:, None, None],
-                             turn @ curve[at] @ turn.transpose(0, 2, 1) + r * s[:, :, None] * s[:, None, :], curve[at])
+        r = np.where(curved, 1 / np.where(curved, bend, 1), 0)[:, None]
+        turn = np.einsum("rij,rj->ri", curve[at], np.where(curved[:, None], d, 0))
+        bent = 0.5 * r * (1 + r * np.sum(turn * d, axis=1)[:, None]) * s - r * turn
+        outer = s[:, :, None] * bent[:, None, :]
+        curve[at] += outer + outer.transpose(0, 2, 1)
         fresh[at] = False
         small = now - value[at] < 1e-7
         theta[at], value[at], slope[at] = theta[at] + step, now, turned
-        active[at[small & ~sound]] = False
+        left[at[small & ~sound]] = 0
         again = at[small & sound]
         curve[again], fresh[again] = eye, True
     return theta, value
