@@ -342,17 +342,13 @@ def fit_arx_egarch(inputs: DataFrame, y: str = "y", x: tuple[str, str] = ("price
             fits = fit_many([tuple(np.asarray(row[c], float) for c in ("_y", "_p", "_s")) for row in pdf.to_dict("records")])
             yield pd.concat([pdf[keys].reset_index(drop=True), pd.DataFrame(fits, columns=FIT_COLUMNS)], axis=1)
 
-    rows = inputs.select(*cols)
-    if keys:
-        # The input is tiny but each fit is slow, so series are dealt over all task
-        # slots.  A count equal to the default would be merged into one task again.
-        spark = inputs.sparkSession
-        tasks = 3 * spark.sparkContext.defaultParallelism
-        rows = rows.repartition(tasks + (str(tasks) == spark.conf.get("spark.sql.shuffle.partitions")), *keys)
     # One row per series, so that a task can fit several at once.
-    series = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("date", "_y", "_p", "_s"))).alias("_rows"))
-    return (series.filter(F.size("_rows") > 0).select(*keys, *(F.col(f"_rows.{c}").alias(c) for c in ("_y", "_p", "_s")))
-            .mapInPandas(fit, schema))
+    series = (inputs.select(*cols).groupBy(*keys)
+              .agg(F.sort_array(F.collect_list(F.struct("date", "_y", "_p", "_s"))).alias("_rows")).filter(F.size("_rows") > 0))
+    if keys:
+        # The input is tiny but each fit is slow, so series are dealt evenly over all task slots.
+        series = series.repartition(3 * inputs.sparkSession.sparkContext.defaultParallelism)
+    return series.select(*keys, *(F.col(f"_rows.{c}").alias(c) for c in ("_y", "_p", "_s"))).mapInPandas(fit, schema)
 
 
 def residual_paths(inputs: DataFrame, params: DataFrame, y: str = "y",

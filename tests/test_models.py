@@ -9,6 +9,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same, spark_rows
@@ -217,3 +218,10 @@ def test_idle_forecast_is_the_moving_forecast_of_swapped_counts(spark, small, sc
     assert_same(idle, spark_rows(model_jobs.egarch_forecast_job(spark, scratch)), ["fleet", "date", "forecast", "volatility"], 6)
     moving = spark_rows(model_jobs.egarch_forecast_job(spark, small))
     assert {r["forecast"] for r in idle} != {r["forecast"] for r in moving}
+
+
+def test_fits_are_dealt_evenly_over_tasks(spark):
+    rows = spark.range(120).selectExpr("'fleet ' || id AS fleet", "date'2021-01-01' AS date", "id AS y", "1.0 AS price", "id AS slow")
+    fits = E.fit_arx_egarch(rows, by=["fleet"]).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    slots = 3 * spark.sparkContext.defaultParallelism
+    assert fits.sum() == 120 and len(fits) == slots and fits.max() <= 120 / slots + 2
