@@ -40,7 +40,7 @@ WIDTHS = (8.0, 4.0, 2.0, 1.0, 0.5, 0.2)
 #: Lengths of a step, and where those of each try begin.
 LENGTHS, TRIES = 0.5 ** np.arange(0, 16, 1.5), np.array([0, 1, 4, 11])
 #: Series that a task fits at once.
-ABREAST = 4
+ABREAST = 8
 
 
 def residuals(theta: np.ndarray, y, price, slow) -> np.ndarray:
