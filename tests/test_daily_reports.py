@@ -13,6 +13,7 @@ import pytest
 import brute
 from conftest import data_dir
 from helpers import assert_same, spark_rows
+from seatrace.operators import decode as D
 from seatrace.plans import fleet_jobs, log_jobs, series_jobs, vessel_jobs
 
 FOLDERS = ["sf0.001", "odd"]
@@ -120,6 +121,13 @@ def test_activity_by_ship_type(spark, folder):
                 ["type_group", "date", "n_vessels", "slow_count", "fast_count"])
 
 
+def test_activity_by_ship_type_decodes_the_log_once(spark, monkeypatch):
+    decodes, messages = [], D.messages
+    monkeypatch.setattr(D, "messages", lambda log: decodes.append(log) or messages(log))
+    fleet_jobs.ship_type_daily_activity(spark, data_dir(FOLDERS[0]))
+    assert len(decodes) == 1
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_destinations(spark, folder):
     tankers = [v for v in decoded(folder)["voyages"] if v["date"] and 80 <= v["ship_type"] < 90]
