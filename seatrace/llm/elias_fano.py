@@ -65,23 +65,26 @@ class EliasFano:
 
     def successor(self, x: np.ndarray) -> np.ndarray:
         """Index of the first value that is at least ``x`` and shares its high part, or the next after those."""
-        x = np.asarray(x, np.int64)
+        return self._successor(np.asarray(x, np.int64))[0]
+
+    def _successor(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What ``successor`` returns, and where the values end that share the high part."""
         high, wanted = x >> self.low_bits, x & ((1 << self.low_bits) - 1)
-        low, up = self._begin(high), self._begin(high + 1)
+        low, end = self._begin(high), self._begin(high + 1)
+        up = end
         while (open_range := low < up).any():
             middle = (low + up) >> 1
             right = open_range & (self._low(np.minimum(middle, self.size - 1)) < wanted)
             low = np.where(right, middle + 1, low)
             up = np.where(open_range & ~right, middle, up)
-        return low
+        return low, end
 
     def find(self, x: np.ndarray) -> np.ndarray:
         """Index of ``x`` in the sequence, or -1."""
         x = np.asarray(x, np.int64)
         if not self.size or not len(x):
             return np.full(len(x), -1)
-        at = self.successor(x)
-        end = self._begin((x >> self.low_bits) + 1)
+        at, end = self._successor(x)
         same = (at < end) & (self._low(np.minimum(at, self.size - 1)) == (x & ((1 << self.low_bits) - 1)))
         return np.where(same, at, -1)
 

@@ -256,3 +256,11 @@ def test_merging_ngrams_adds_counts_and_lets_go_of_its_input():
     assert blocks == []
     found = [(*merged["words"][codes].tolist(), int(n)) for codes, n in zip(merged["codes"].T, merged["n"])]
     assert found == [(7, 7, 5, 1), (5, 7, 9, 7), (7, 7, 9, 3), (11, 7, 9, 4)]
+
+
+def test_ngrams_of_one_block_are_counted_like_merged_ones():
+    pick = np.random.default_rng(1)
+    block = {"words": np.arange(9, dtype=np.uint64), "codes": pick.integers(0, 9, (3, 2000))}
+    counted = language_model._counted(block)
+    merged = language_model._merged([block | {"n": np.ones(2000, np.int64)}])
+    assert counted["n"].sum() == 2000 and all((counted[name] == merged[name]).all() for name in merged)
