@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 
@@ -55,13 +57,15 @@ class EliasFano:
             words = np.where(up, words >> np.uint64(width), words)
         return at
 
-    def _select_zero(self, k: np.ndarray) -> np.ndarray:
-        word = np.searchsorted(self.zeros, k, "right") - 1
-        return word * 64 + self._select(~self.high[word], k - self.zeros[word].astype(np.int64))
+    @cached_property
+    def _begins(self) -> np.ndarray:
+        """Index of the first value of each high part, from the places of the zeros in the bit vector."""
+        zeros = np.flatnonzero(np.unpackbits(self.high.astype("<u8").view(np.uint8), bitorder="little") == 0)
+        return np.append(0, zeros - np.arange(len(zeros))).astype(np.uint32)
 
     def _begin(self, high: np.ndarray) -> np.ndarray:
         """Index of the first value whose high part is at least ``high``."""
-        return np.where(high > 0, self._select_zero(np.maximum(high - 1, 0)) - np.maximum(high - 1, 0), 0)
+        return self._begins[high].astype(np.int64)
 
     def successor(self, x: np.ndarray) -> np.ndarray:
         """Index of the first value that is at least ``x`` and shares its high part, or the next after those."""
@@ -70,14 +74,17 @@ class EliasFano:
     def _successor(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What ``successor`` returns, and where the values end that share the high part."""
         high, wanted = x >> self.low_bits, x & ((1 << self.low_bits) - 1)
-        low, end = self._begin(high), self._begin(high + 1)
-        up = end
-        while (open_range := low < up).any():
+        at, end = self._begin(high), self._begin(high + 1)
+        live = np.flatnonzero(at < end)
+        low, up, wanted = at[live], end[live], wanted[live]
+        while len(live):
             middle = (low + up) >> 1
-            right = open_range & (self._low(np.minimum(middle, self.size - 1)) < wanted)
-            low = np.where(right, middle + 1, low)
-            up = np.where(open_range & ~right, middle, up)
-        return low, end
+            right = self._low(middle) < wanted
+            low, up = np.where(right, middle + 1, low), np.where(right, up, middle)
+            at[live] = low
+            more = np.flatnonzero(low < up)
+            live, low, up, wanted = live[more], low[more], up[more], wanted[more]
+        return at, end
 
     def find(self, x: np.ndarray) -> np.ndarray:
         """Index of ``x`` in the sequence, or -1."""

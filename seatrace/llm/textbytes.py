@@ -18,6 +18,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Masks for the first 0 to 8 bytes of a little-endian number.
+_FIRST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,6 +106,22 @@ def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix(sums + lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, longest: int = 64) -> np.ndarray:
+    """Hash of each word, eight bytes at a time; words over ``longest`` bytes take ``segment_hashes``."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    left = ends - starts
+    out = left.astype(np.uint64)
+    large = np.flatnonzero(left > longest)
+    out[large] = segment_hashes(data, starts[large], ends[large])
+    live = np.flatnonzero(left <= longest) if len(large) else np.arange(len(left))
+    at, left = starts[live], left[live]
+    while len(live):
+        out[live] = mix(out[live] * BASE + (eights[at] & _FIRST[np.minimum(left, 8)]))
+        more = np.flatnonzero(left > 8)
+        live, at, left = live[more], at[more] + 8, left[more] - 8
+    return out
+
+
 def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE):
     """Start and end of every word, and the ``len + 1`` word offsets of the texts.
 

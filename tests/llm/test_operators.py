@@ -7,10 +7,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seatrace.llm import (hamming_search, html_text, jaccard_join, language_model, mixing, packing, quality, repeats,
-                          toxicity, url_trust)
+                          textbytes, toxicity, url_trust)
 from seatrace.llm.elias_fano import EliasFano
 
 DOCS = "doc_id long, text string, source string, score string"
@@ -264,3 +265,44 @@ def test_ngrams_of_one_block_are_counted_like_merged_ones():
     counted = language_model._counted(block)
     merged = language_model._merged([block | {"n": np.ones(2000, np.int64)}])
     assert counted["n"].sum() == 2000 and all((counted[name] == merged[name]).all() for name in merged)
+
+
+def test_blocks_name_frequent_words_by_their_place():
+    pick = np.random.default_rng(1)
+    words = np.unique(pick.integers(1, 1 << 63, 4000, dtype=np.uint64))
+    frequent = words[::2]
+    sent = language_model._sent_words(words, language_model.look_up(frequent, words))
+    assert (language_model._received_words(sent, frequent) == words).all()
+    assert len(language_model._packed(**sent)) < 0.7 * words.nbytes
+    none = np.zeros(0, np.uint64)
+    assert (language_model._received_words(language_model._sent_words(words, language_model.look_up(none, words)), none) == words).all()
+
+
+def test_ngrams_reach_the_model_in_batches_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setitem(language_model.SETTINGS, language_model.BATCH_BYTES, str(1 << 16))
+    blocks = spark.range(0, 64, 1, 1).selectExpr("id", "repeat('x', 10000) as data")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    found = [r["size"] for r in language_model._kept(blocks.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) >= 640_000 and max(found) < 100_000
+
+
+def test_sums_of_texts_sent_together_make_one_row_each(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_TOKENS", 500)
+    docs = spark.createDataFrame([(k, " ".join(f"w{(k + j * j) % 50}" for j in range(60))) for k in range(100)], "doc_id long, text string")
+    trie, _ = language_model.train_model(docs)
+    assert trie.n_parts > 10
+    assert language_model._part_gains(docs.coalesce(1), trie).count() == 100
+
+
+def test_word_hashes_depend_on_the_bytes_of_the_word_alone():
+    found = {}
+    for text in ("a ab abcdefgh abcdefghi " + "x" * 70, "x" * 70 + " abcdefghi b abcdefgh ab a", "abcdefgh" * 2 + " abcdefgh"):
+        data, offsets = textbytes.as_bytes(pa.array([text]))
+        starts, ends, _ = textbytes.words(data, offsets)
+        for word, value in zip(text.split(), textbytes.word_hashes(data, starts, ends).tolist()):
+            assert found.setdefault(word, value) == value
+    assert len(set(found.values())) == len(found) == 7
